@@ -98,3 +98,59 @@ def size_order(bucket: Column) -> Column:
     for i, label in enumerate(SIZE_BUCKETS, start=1):
         expr = expr.when(bucket == label, F.lit(i))
     return expr.otherwise(F.lit(6))
+
+
+# Reference SQL (DuckDB) of the per-row derivations, used by the tests. Rounding is done on
+# integers: for a / b with b > 0, sign(a) * ((2|a| + b) // 2b) rounds half away from zero.
+DURATION_SQL_EXPR = (
+    "CAST(CAST(sign(date_diff('microsecond', data_criacao, data_atualizacao)) * "
+    "((2 * abs(date_diff('microsecond', data_criacao, data_atualizacao)) + 600000) // 1200000) "
+    "AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2))"
+)
+PER_CONTACT_SQL_EXPR = (
+    "CASE WHEN total_contatos > 0 THEN CAST(CAST(sign(date_diff('microsecond', data_criacao, data_atualizacao)) * "
+    "((2 * abs(date_diff('microsecond', data_criacao, data_atualizacao)) + 6000 * CAST(total_contatos AS BIGINT)) "
+    "// (12000 * CAST(total_contatos AS BIGINT))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) "
+    "ELSE CAST(0 AS DECIMAL(10,4)) END"
+)
+CONTACT_TYPE_SQL_EXPR = "CASE tipo_contato WHEN 'PERSON' THEN 'PESSOA' WHEN 'COMPANY' THEN 'EMPRESA' ELSE tipo_contato END"
+STATUS_SQL_EXPR = (
+    "CASE status_processamento WHEN 'PROCESSING' THEN 'EM_PROCESSAMENTO' WHEN 'COMPLETED' THEN 'CONCLUIDO' "
+    "WHEN 'FAILED' THEN 'FALHOU' WHEN 'CANCELED' THEN 'CANCELADO' ELSE status_processamento END"
+)
+CANONICAL_SIZE_SQL_EXPR = (
+    "CASE WHEN total_contatos < 100 THEN 'PEQUENO' WHEN total_contatos BETWEEN 100 AND 500 THEN 'MEDIO' "
+    "WHEN total_contatos BETWEEN 501 AND 1000 THEN 'GRANDE' ELSE 'MUITO_GRANDE' END"
+)
+NULL_PRESERVING_SIZE_SQL_EXPR = f"CASE WHEN total_contatos IS NULL THEN NULL ELSE {CANONICAL_SIZE_SQL_EXPR} END"
+HALF_OPEN_SIZE_SQL_EXPR = (
+    "CASE WHEN total_contatos < 100 THEN 'PEQUENO' WHEN total_contatos BETWEEN 100 AND 499 THEN 'MEDIO' "
+    "WHEN total_contatos BETWEEN 500 AND 999 THEN 'GRANDE' ELSE 'MUITO_GRANDE' END"
+)
+
+TRANSLATE_CONTACT_TYPE_SQL = f"SELECT id_enriquecimento, tipo_contato, {CONTACT_TYPE_SQL_EXPR} AS tipo_traduzido FROM bronze_jobs"
+TRANSLATE_STATUS_SQL = f"SELECT id_enriquecimento, status_processamento, {STATUS_SQL_EXPR} AS status_traduzido FROM bronze_jobs"
+DURATION_MINUTES_SQL = f"SELECT id_enriquecimento, {DURATION_SQL_EXPR} AS duracao_processamento_minutos FROM bronze_jobs"
+MINUTES_PER_CONTACT_SQL = f"SELECT id_enriquecimento, {PER_CONTACT_SQL_EXPR} AS tempo_por_contato_minutos FROM bronze_jobs"
+SUCCESS_FLAG_SQL = "SELECT id_enriquecimento, status_processamento = 'COMPLETED' AS processamento_sucesso FROM bronze_jobs"
+REPROCESS_FLAG_SQL = (
+    "SELECT id_enriquecimento, status_processamento IN ('FAILED', 'CANCELED') AS necessita_reprocessamento FROM bronze_jobs"
+)
+SIZE_CATEGORIES_SQL = (
+    f"SELECT id_enriquecimento, total_contatos, {CANONICAL_SIZE_SQL_EXPR} AS canonical, "
+    f"{NULL_PRESERVING_SIZE_SQL_EXPR} AS null_preserving, {HALF_OPEN_SIZE_SQL_EXPR} AS half_open FROM bronze_jobs"
+)
+
+
+def gold_projection_sql(now_literal: str, size_expr: str = CANONICAL_SIZE_SQL_EXPR) -> str:
+    """SELECT list of the gold projection of bronze columns, for reference SQL."""
+    return (
+        "id_enriquecimento, id_workspace, nome_workspace, total_contatos, "
+        f"{CONTACT_TYPE_SQL_EXPR} AS tipo_contato, {STATUS_SQL_EXPR} AS status_processamento, "
+        "data_criacao, data_atualizacao, "
+        f"{DURATION_SQL_EXPR} AS duracao_processamento_minutos, {PER_CONTACT_SQL_EXPR} AS tempo_por_contato_minutos, "
+        "status_processamento = 'COMPLETED' AS processamento_sucesso, "
+        f"{size_expr} AS categoria_tamanho_job, "
+        "status_processamento IN ('FAILED', 'CANCELED') AS necessita_reprocessamento, "
+        f"{now_literal} AS data_atualizacao_dw"
+    )

@@ -186,3 +186,40 @@ def retry_queue(gold: DataFrame, bucket_seconds: int = DAY) -> DataFrame:
     order = [F.col("data_atualizacao").asc_nulls_last(), F.col(KEY).asc()]
     ranked = with_position(rows, ["id_workspace"], order, time_bucket(F.col("data_atualizacao"), bucket_seconds), "queue_position")
     return ranked.select(KEY, "id_workspace", "status_processamento", "total_contatos", "data_atualizacao", "queue_position")
+
+
+# --- Reference SQL (DuckDB), used by the tests ---------------------------------------------------
+
+KEY_VIOLATIONS_SQL = """
+SELECT 'duplicate_bronze' AS kind, id_enriquecimento, count(*) AS n FROM bronze_jobs GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'duplicate_gold', id_enriquecimento, count(*) FROM gold_jobs GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'orphan_gold', id_enriquecimento, count(*) FROM gold_jobs
+WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM bronze_jobs) GROUP BY 2
+"""
+
+BRONZE_GOLD_RECONCILIATION_SQL = """
+WITH j AS (
+  SELECT coalesce(b.id_workspace, g.id_workspace) AS id_workspace,
+         b.id_enriquecimento IS NOT NULL AS in_b, g.id_enriquecimento IS NOT NULL AS in_g,
+         coalesce(b.data_atualizacao > g.data_atualizacao, false) AS newer
+  FROM bronze_jobs b FULL OUTER JOIN gold_jobs g USING (id_enriquecimento)
+)
+SELECT id_workspace, count(*) FILTER (WHERE in_b) AS bronze_rows, count(*) FILTER (WHERE in_b AND in_g) AS in_gold,
+       count(*) FILTER (WHERE in_b) - count(*) FILTER (WHERE in_b AND in_g) AS missing_in_gold,
+       count(*) FILTER (WHERE in_b AND in_g AND newer) AS stale, count(*) FILTER (WHERE in_g AND NOT in_b) AS orphans
+FROM j GROUP BY id_workspace
+"""
+
+GOLD_FRESHNESS_LAG_SQL = """
+WITH behind AS (
+  SELECT b.id_workspace, date_diff('microsecond', g.data_atualizacao_dw, b.dw_updated_at) AS us
+  FROM bronze_jobs b JOIN gold_jobs g USING (id_enriquecimento) WHERE b.dw_updated_at > g.data_atualizacao_dw
+)
+SELECT id_workspace, count(*) AS rows_behind,
+       CAST(CAST((2 * max(us) + 600000) // 1200000 AS DECIMAL(18,0)) * 0.01 AS DECIMAL(14,2)) AS max_lag_minutes,
+       CAST(CAST((2 * sum(CAST(us AS HUGEINT)) + 600000 * count(*)) // (1200000 * count(*)) AS DECIMAL(18,0)) * 0.01
+            AS DECIMAL(14,2)) AS mean_lag_minutes
+FROM behind GROUP BY id_workspace
+"""

@@ -116,3 +116,24 @@ def ingest_lag_quantiles(checked_valid: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.percentile_approx(lag, [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("q")
     )
     return agg.select("dia", "records", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
+
+
+# --- Reference SQL (DuckDB), used by the tests ---------------------------------------------------
+
+FEED_FETCH_HEALTH_SQL = """
+SELECT batch_id, count(*) FILTER (WHERE http_status = 200) AS pages_ok,
+       count(*) FILTER (WHERE http_status = 429) AS throttled,
+       count(*) FILTER (WHERE http_status IN (400, 500)) AS failed,
+       coalesce(bool_or(http_status = 500), false) AS server_error,
+       CAST(coalesce(sum(CASE WHEN http_status = 200 THEN coalesce(len(data), 0) ELSE 0 END), 0) AS BIGINT) AS records,
+       count(*) FILTER (WHERE http_status = 200 AND coalesce(len(data), 0) = 0) AS empty_pages,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
+       list_sort(list_distinct(list(fetcher))) AS fetchers
+FROM feed_pages GROUP BY batch_id
+"""
+
+UNNEST_FEED_PAGES_SQL = """
+SELECT fetch_id, batch_id, fetched_at, coalesce(meta.page, request_page) AS page,
+       CAST(generate_subscripts(data, 1) - 1 AS INTEGER) AS pos, unnest(data) AS record
+FROM feed_pages WHERE http_status = 200 AND data IS NOT NULL
+"""

@@ -45,6 +45,9 @@ def upsert(
     through ``changed(name)`` and to target columns by name. The result has ``columns`` plus
     ``_action``: 'insert', 'update', or NULL for untouched rows.
     """
+    # The change set is read twice (size check, then merge): materialise it once in the shared
+    # checkpoint folder instead of recomputing its parse and aggregation.
+    changes = changes.checkpoint(eager=True)
     change_cols = [c for c in changes.columns if c != key]
     prefixed = changes.select(
         key, *[F.col(c).alias(CHANGE_PREFIX + c) for c in change_cols], F.lit(True).alias("_hit")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import (
     is_js_falsy,
-    is_json_object,
     is_uuid,
     json_field,
     parse_int32,
@@ -56,8 +55,22 @@ def _reason_checks() -> list[tuple[str, Column]]:
 
 
 def _with_doc(records: DataFrame) -> DataFrame:
+    # Valid JSON whose first non-blank character is '{' is an object.
     doc = F.try_parse_json("record")
-    return records.withColumn("_doc", doc).withColumn("_obj", is_json_object(F.col("_doc")))
+    return records.withColumn("_doc", doc).withColumn(
+        "_obj", F.col("_doc").isNotNull() & F.col("record").rlike(r"^\s*\{")
+    )
+
+
+def _fields_once(df: DataFrame, fields: dict) -> DataFrame:
+    """Add computed fields through a one-row generator.
+
+    Filters on the fields (valid or rejected) cannot be pushed beneath a generator, so the record
+    is parsed once per row instead of once per reference in the filter.
+    """
+    keep = [c for c in df.columns if c not in ("_doc", "_obj", *fields)]
+    packed = F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in fields.items()])))
+    return df.select(*keep, packed)
 
 
 def extract_fields(records: DataFrame) -> DataFrame:
@@ -74,7 +87,8 @@ def extract_fields(records: DataFrame) -> DataFrame:
         if name == "total_contatos":
             text = F.when(value.isNull(), F.lit("0")).otherwise(text)
         fields[name] = F.when(F.col("_obj"), text)
-    return df.withColumns(fields).withColumn("payload_original", F.col("record")).drop("_doc", "_obj")
+    fields["payload_original"] = F.col("record")
+    return _fields_once(df, fields)
 
 
 def resolve_aliases(records: DataFrame) -> DataFrame:
@@ -93,13 +107,22 @@ def resolve_aliases(records: DataFrame) -> DataFrame:
         else:
             text = variant_text(primary)
         fields[name] = F.when(F.col("_obj"), text)
-    return df.withColumns(fields).drop("_doc", "_obj")
+    return _fields_once(df, fields)
 
 
 def with_reasons(extracted: DataFrame) -> DataFrame:
-    """Add ``reasons``: every failed bronze constraint, each once, in report order."""
+    """Add ``reasons`` (every failed bronze constraint, each once, in report order) and the typed
+    count and timestamps, computed once per row."""
     checks = [F.when(failed, F.lit(reason)) for reason, failed in _reason_checks()]
-    return extracted.withColumn("reasons", F.array_compact(F.array(*checks)))
+    return _fields_once(
+        extracted,
+        {
+            "reasons": F.array_compact(F.array(*checks)),
+            "_count": parse_int32(F.col("total_contatos")),
+            "_created": parse_wall_clock(F.col("data_criacao")),
+            "_updated": parse_wall_clock(F.col("data_atualizacao")),
+        },
+    )
 
 
 def typed_valid(checked: DataFrame) -> DataFrame:
@@ -107,16 +130,16 @@ def typed_valid(checked: DataFrame) -> DataFrame:
     return checked.where(F.size("reasons") == 0).withColumns(
         {
             "id_enriquecimento": F.lower("id_enriquecimento"),
-            "total_contatos": parse_int32(F.col("total_contatos")),
-            "data_criacao": parse_wall_clock(F.col("data_criacao")),
-            "data_atualizacao": parse_wall_clock(F.col("data_atualizacao")),
+            "total_contatos": F.col("_count"),
+            "data_criacao": F.col("_created"),
+            "data_atualizacao": F.col("_updated"),
         }
-    )
+    ).drop("_count", "_created", "_updated")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """Rows with at least one reason."""
-    return checked.where(F.size("reasons") > 0)
+    return checked.where(F.size("reasons") > 0).drop("_count", "_created", "_updated")
 
 
 def stamp_defaults(valid: DataFrame, now) -> DataFrame:

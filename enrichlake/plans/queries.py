@@ -46,7 +46,8 @@ def _logs(spark, folder):
 
 
 def _checked(spark, folder):
-    return records.parse_feed(_pages(spark, folder))
+    # Parsed once and checkpointed: several branches of a plan read the checked records.
+    return records.parse_feed(_pages(spark, folder)).checkpoint(eager=True)
 
 
 def _valid(spark, folder):
@@ -430,3 +431,142 @@ def persist_layer_tables(spark, folder):
     out = new_output_folder(spark, "persist_layer_tables")
     tables = {n: _t(spark, folder, n) for n in ("bronze_jobs", "gold_jobs", "run_log")}
     return cycles.persist_layer_tables(tables, out)["gold_jobs"]
+
+
+# --- Reference SQL (DuckDB) for the bound jobs above, used by the tests ---------------------------
+# Views are named after the source tables. ``now`` is NOW; the filters and paging are the ones the
+# functions above pass.
+
+from ..functions.derive import (  # noqa: E402
+    HALF_OPEN_SIZE_SQL_EXPR,
+    NULL_PRESERVING_SIZE_SQL_EXPR,
+    gold_projection_sql,
+)
+
+NOW_SQL = "TIMESTAMP '2026-12-08 00:00:00'"
+
+GOLD_COLS_SQL = (
+    "id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_contato, status_processamento, "
+    "data_criacao, data_atualizacao, duracao_processamento_minutos, tempo_por_contato_minutos, "
+    "processamento_sucesso, categoria_tamanho_job, necessita_reprocessamento, data_atualizacao_dw"
+)
+
+BRONZE_TO_GOLD_SQL = f"SELECT {gold_projection_sql(NOW_SQL)} FROM bronze_jobs"
+
+CHANGED_BY_EVENT_TIME_SQL = """
+SELECT b.* FROM bronze_jobs b LEFT JOIN gold_jobs g USING (id_enriquecimento)
+WHERE g.id_enriquecimento IS NULL OR b.data_atualizacao > g.data_atualizacao
+"""
+
+CHANGED_BY_LOAD_TIME_SQL = """
+SELECT b.* FROM bronze_jobs b LEFT JOIN gold_jobs g USING (id_enriquecimento)
+WHERE g.id_enriquecimento IS NULL OR b.dw_updated_at > g.data_atualizacao_dw
+"""
+
+BRONZE_MARK_PROCESSED_SQL = f"""
+SELECT id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_contato, status_processamento,
+       data_criacao, data_atualizacao, payload_original, true AS processado_gold, dw_ingested_at, {NOW_SQL} AS dw_updated_at
+FROM bronze_jobs
+"""
+
+GOLD_UPSERT_EVENT_TIME_SQL = f"""
+WITH changes AS ({CHANGED_BY_EVENT_TIME_SQL})
+SELECT {GOLD_COLS_SQL} FROM gold_jobs WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM changes)
+UNION ALL
+SELECT {gold_projection_sql(NOW_SQL)} FROM changes
+"""
+
+GOLD_UPSERT_LOAD_TIME_SQL = f"""
+WITH changes AS ({CHANGED_BY_LOAD_TIME_SQL}),
+proj AS (SELECT {gold_projection_sql(NOW_SQL, NULL_PRESERVING_SIZE_SQL_EXPR)} FROM changes)
+SELECT {GOLD_COLS_SQL} FROM gold_jobs WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM changes)
+UNION ALL
+SELECT p.id_enriquecimento, coalesce(g.id_workspace, p.id_workspace),
+       CASE WHEN g.id_enriquecimento IS NULL THEN p.nome_workspace ELSE g.nome_workspace END,
+       p.total_contatos, p.tipo_contato, p.status_processamento, p.data_criacao, p.data_atualizacao,
+       p.duracao_processamento_minutos, p.tempo_por_contato_minutos, p.processamento_sucesso,
+       p.categoria_tamanho_job, p.necessita_reprocessamento, p.data_atualizacao_dw
+FROM proj p LEFT JOIN gold_jobs g USING (id_enriquecimento)
+"""
+
+GOLD_FORCE_COMPLETE_SQL = f"""
+WITH p AS (SELECT * FROM bronze_jobs WHERE status_processamento = 'PROCESSING')
+SELECT g.id_enriquecimento, g.id_workspace, g.nome_workspace, g.total_contatos, g.tipo_contato,
+       CASE WHEN p.id_enriquecimento IS NULL THEN g.status_processamento ELSE 'CONCLUIDO' END,
+       g.data_criacao, g.data_atualizacao, g.duracao_processamento_minutos, g.tempo_por_contato_minutos,
+       g.processamento_sucesso, g.categoria_tamanho_job, g.necessita_reprocessamento, g.data_atualizacao_dw
+FROM gold_jobs g LEFT JOIN p USING (id_enriquecimento)
+UNION ALL
+SELECT id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_contato, 'CONCLUIDO',
+       data_criacao, data_atualizacao, CAST(0 AS DECIMAL(10,2)), CAST(0 AS DECIMAL(10,4)), true,
+       {HALF_OPEN_SIZE_SQL_EXPR}, false, {NOW_SQL}
+FROM p WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM gold_jobs)
+"""
+
+_NEEDS_REPAIR_SQL = (
+    "(g.duracao_processamento_minutos IS NULL OR g.tempo_por_contato_minutos IS NULL "
+    "OR g.categoria_tamanho_job IS NULL OR g.tipo_contato IS NULL OR g.status_processamento = '')"
+)
+
+GOLD_REPAIR_SQL = f"""
+WITH fresh AS (SELECT {gold_projection_sql(NOW_SQL, NULL_PRESERVING_SIZE_SQL_EXPR)} FROM bronze_jobs)
+SELECT g.id_enriquecimento, g.id_workspace, g.nome_workspace, g.total_contatos,
+       CASE WHEN r THEN f.tipo_contato ELSE g.tipo_contato END,
+       CASE WHEN r THEN f.status_processamento ELSE g.status_processamento END,
+       g.data_criacao, g.data_atualizacao,
+       CASE WHEN r THEN f.duracao_processamento_minutos ELSE g.duracao_processamento_minutos END,
+       CASE WHEN r THEN f.tempo_por_contato_minutos ELSE g.tempo_por_contato_minutos END,
+       CASE WHEN r THEN f.processamento_sucesso ELSE g.processamento_sucesso END,
+       CASE WHEN r THEN f.categoria_tamanho_job ELSE g.categoria_tamanho_job END,
+       CASE WHEN r THEN f.necessita_reprocessamento ELSE g.necessita_reprocessamento END,
+       CASE WHEN r THEN f.data_atualizacao_dw ELSE g.data_atualizacao_dw END
+FROM (SELECT g.*, {_NEEDS_REPAIR_SQL} AND EXISTS (SELECT 1 FROM bronze_jobs b WHERE b.id_enriquecimento = g.id_enriquecimento) AS r
+      FROM gold_jobs g) g
+LEFT JOIN fresh f USING (id_enriquecimento)
+"""
+
+GOLD_BACKFILL_SQL = f"""
+SELECT {GOLD_COLS_SQL} FROM gold_jobs
+UNION ALL
+SELECT {gold_projection_sql(NOW_SQL, NULL_PRESERVING_SIZE_SQL_EXPR)} FROM bronze_jobs
+WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM gold_jobs)
+"""
+
+CASCADE_DELETE_SQL = f"""
+SELECT {GOLD_COLS_SQL} FROM gold_jobs
+WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM bronze_jobs WHERE id_workspace = '{CASCADE_WORKSPACE}')
+"""
+
+STUCK_JOBS_SQL = f"""
+SELECT id_enriquecimento, id_workspace, data_criacao, data_atualizacao,
+       CAST(CAST(sign(date_diff('microsecond', data_criacao, {NOW_SQL})) *
+            ((2 * abs(date_diff('microsecond', data_criacao, {NOW_SQL})) + 600000) // 1200000) AS DECIMAL(18,0)) * 0.01
+            AS DECIMAL(14,2)) AS age_minutes
+FROM gold_jobs
+WHERE status_processamento = 'EM_PROCESSAMENTO' AND data_criacao <= {NOW_SQL} - INTERVAL 6 HOUR
+"""
+
+RETRY_QUEUE_SQL = """
+SELECT id_enriquecimento, id_workspace, status_processamento, total_contatos, data_atualizacao,
+       CAST(row_number() OVER (PARTITION BY id_workspace ORDER BY data_atualizacao ASC NULLS LAST, id_enriquecimento)
+            AS INTEGER) AS queue_position
+FROM gold_jobs WHERE necessita_reprocessamento
+"""
+
+FILTER_JOBS_SQL = """
+SELECT * FROM gold_jobs WHERE status_processamento = 'CONCLUIDO'
+  AND data_atualizacao_dw >= TIMESTAMP '2026-11-01 00:00:00' AND data_atualizacao_dw <= TIMESTAMP '2026-12-01 00:00:00'
+"""
+
+PAGE_META_SQL = """
+SELECT 2 AS page, 20 AS "limit", count(*) AS total_items, CAST(ceil(count(*) / 20) AS INTEGER) AS total_pages,
+       2 < CAST(ceil(count(*) / 20) AS INTEGER) AS has_next, true AS has_previous
+FROM gold_jobs WHERE status_processamento = 'CONCLUIDO'
+"""
+
+LIST_JOBS_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (ORDER BY data_atualizacao_dw DESC, id_enriquecimento) AS posicao
+  FROM gold_jobs WHERE status_processamento = 'CONCLUIDO'
+) WHERE posicao BETWEEN 21 AND 40
+"""

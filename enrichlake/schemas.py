@@ -3,7 +3,17 @@
 Column names and label values are Portuguese, as in the source system; they are the data contract.
 """
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 KEY = "id_enriquecimento"
 
@@ -55,15 +65,36 @@ QUARANTINE_DDL = (
 )
 
 
-def struct_of(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+_S, _I, _L, _B, _TS = StringType(), IntegerType(), LongType(), BooleanType(), TimestampNTZType()
+
 
+def _fields(*pairs) -> StructType:
+    return StructType([StructField(name, kind, True) for name, kind in pairs])
 
-FEED_PAGES = struct_of(FEED_PAGES_DDL)
-BRONZE = struct_of(BRONZE_DDL)
-GOLD = struct_of(GOLD_DDL)
-RUN_LOG = struct_of(RUN_LOG_DDL)
-QUARANTINE = struct_of(QUARANTINE_DDL)
+
+FEED_PAGES = _fields(
+    ("fetch_id", _L), ("batch_id", _L), ("fetcher", _S), ("fetched_at", _TS),
+    ("request_page", _I), ("request_limit", _I), ("http_status", _I),
+    ("meta", _fields(("page", _I), ("limit", _I), ("total_items", _L), ("total_pages", _I),
+                     ("has_next", _B), ("has_previous", _B))),
+    ("data", ArrayType(_S, True)), ("error_body", _S),
+)
+_JOB = [
+    ("id_enriquecimento", _S), ("id_workspace", _S), ("nome_workspace", _S), ("total_contatos", _I),
+    ("tipo_contato", _S), ("status_processamento", _S), ("data_criacao", _TS), ("data_atualizacao", _TS),
+]
+BRONZE = _fields(*_JOB, ("payload_original", _S), ("processado_gold", _B), ("dw_ingested_at", _TS), ("dw_updated_at", _TS))
+GOLD = _fields(
+    *_JOB,
+    ("duracao_processamento_minutos", DecimalType(10, 2)), ("tempo_por_contato_minutos", DecimalType(10, 4)),
+    ("processamento_sucesso", _B), ("categoria_tamanho_job", _S), ("necessita_reprocessamento", _B),
+    ("data_atualizacao_dw", _TS),
+)
+RUN_LOG = _fields(
+    ("id", _S), ("workflow_name", _S), ("status", _S), ("timestamp_inicio", _TS), ("timestamp_fim", _TS),
+    ("quantidade_processada", _I), ("quantidade_erros", _I), ("mensagem_erro", _S), ("detalhes", _S),
+)
+QUARANTINE = _fields(("fetch_id", _L), ("pos", _I), ("batch_id", _L), ("payload_original", _S), ("reasons", ArrayType(_S, True)))
 
 BRONZE_COLUMNS = BRONZE.fieldNames()
 GOLD_COLUMNS = GOLD.fieldNames()
