@@ -570,3 +570,13 @@ SELECT * FROM (
   FROM gold_jobs WHERE status_processamento = 'CONCLUIDO'
 ) WHERE posicao BETWEEN 21 AND 40
 """
+
+
+def recent_bronze_preview(spark, folder):
+    """The workflow's preview: the latest 1,000 bronze rows by load time with derived metrics."""
+    return listing.recent_bronze_preview(_bronze(spark, folder), 1000)
+
+
+def latest_gold_sample(spark, folder):
+    """The repair's sample: the ten latest-loaded gold rows."""
+    return listing.latest_gold_sample(_gold(spark, folder), 10)

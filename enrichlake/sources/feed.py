@@ -156,6 +156,11 @@ class PagedFeedDataSource(DataSource):
 def read_paged_source(spark: SparkSession, url: str, token: str, limit: int = 100, max_pages: int | None = None,
                       batch_id: int = 0) -> DataFrame:
     """Fetch pages 1..total_pages of the feed in parallel; the polling script asks ``max_pages=1``."""
+    # The reader runs in Python workers; ship it by value so they need no install of this package.
+    from pyspark import cloudpickle
+    import sys
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(PagedFeedDataSource)
     reader = (
         spark.read.format("paged_feed")
