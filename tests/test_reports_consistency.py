@@ -151,3 +151,13 @@ def test_approximate_reports_within_bounds(spark, scale):
             lo = sum(1 for v in values if v < r[name])
             hi = sum(1 for v in values if v <= r[name])
             assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1, (name, r)
+
+
+def test_deep_pages_match_top_k(spark):
+    from enrichlake.operators.listing import list_jobs
+
+    gold = read_layer(spark, scale_folder("odd"), "gold_jobs")
+    for page in (1, 7, 40):
+        shallow = [tuple(r) for r in list_jobs(gold, page, 100).collect()]
+        deep = [tuple(r) for r in list_jobs(gold, page, 100, top_k_rows=0).collect()]
+        assert sorted(shallow, key=lambda r: r[-1]) == sorted(deep, key=lambda r: r[-1])
