@@ -580,3 +580,26 @@ def recent_bronze_preview(spark, folder):
 def latest_gold_sample(spark, folder):
     """The repair's sample: the ten latest-loaded gold rows."""
     return listing.latest_gold_sample(_gold(spark, folder), 10)
+
+
+_DRIFT_COLUMNS = [
+    "id_workspace", "nome_workspace", "total_contatos", "tipo_contato", "status_processamento", "data_criacao",
+    "data_atualizacao", "duracao_processamento_minutos", "tempo_por_contato_minutos", "processamento_sucesso",
+    "categoria_tamanho_job", "necessita_reprocessamento",
+]
+
+GOLD_DRIFT_AUDIT_SQL = f"""
+WITH fresh AS (
+  SELECT {gold_projection_sql(NOW_SQL)}, {NULL_PRESERVING_SIZE_SQL_EXPR} AS categoria_nula FROM bronze_jobs
+), d AS (
+  SELECT g.id_enriquecimento, list_filter([
+    {", ".join(
+        f"CASE WHEN g.{c} IS DISTINCT FROM f.{c}"
+        + (" AND g.categoria_tamanho_job IS DISTINCT FROM f.categoria_nula" if c == "categoria_tamanho_job" else "")
+        + f" THEN '{c}' END"
+        for c in _DRIFT_COLUMNS
+    )}], lambda x: x IS NOT NULL) AS differing
+  FROM gold_jobs g JOIN fresh f USING (id_enriquecimento)
+)
+SELECT id_enriquecimento, differing, CAST(len(differing) AS INTEGER) AS n_differing FROM d WHERE len(differing) > 0
+"""

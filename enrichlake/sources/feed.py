@@ -70,19 +70,24 @@ def _fetch(url: str, token: str, page: int, limit: int, timeout: float, retries:
     import urllib.error
     import urllib.request
 
-    request = urllib.request.Request(
-        f"{url}?page={page}&limit={limit}", headers={"Authorization": f"Bearer {token}"}
-    )
+    # A URL with a {page} placeholder (a mirrored or file-backed feed) names each page itself.
+    target = url.format(page=page, limit=limit) if "{page}" in url else f"{url}?page={page}&limit={limit}"
+    request = urllib.request.Request(target, headers={"Authorization": f"Bearer {token}"})
     for attempt in range(retries + 1):
         try:
             with urllib.request.urlopen(request, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8")
+                return resp.status or 200, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             body = err.read().decode("utf-8", errors="replace")
             if err.code == 429 and attempt < retries:
                 time.sleep(wait)
                 continue
             return err.code, body
+        except urllib.error.URLError as err:
+            if attempt < retries and not target.startswith("file:"):
+                time.sleep(wait)
+                continue
+            return 400, json.dumps({"error": str(err.reason)})
     raise RuntimeError("unreachable")
 
 

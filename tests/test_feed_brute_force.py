@@ -164,3 +164,48 @@ def test_sessions(feed):
             session.append(cur)
         want[(ws, session[0][0])] = (session[-1][0], len(session), len({k for _, k in session}))
     assert got == want
+
+
+def _typed(v):
+    return {
+        "total_contatos": None if v["total_contatos"] is None else int(v["total_contatos"]),
+        "data_criacao": _ts(v["data_criacao"]) if v["data_criacao"] else None,
+    }
+
+
+@pytest.mark.parametrize("mode", ["upsert", "insert_new"])
+def test_bronze_merges_match_python(feed, mode):
+    from enrichlake.operators import bronze as bronze_ops
+
+    now = dt.datetime(2026, 12, 8)
+    spark = feed["spark"]
+    bronze = read_layer(spark, scale_folder(feed["folder"]), "bronze_jobs")
+    before = {r["id_enriquecimento"]: r.asDict() for r in bronze.collect()}
+    valid_df = records.typed_valid(feed["checked"])
+    merge = bronze_ops.bronze_upsert if mode == "upsert" else bronze_ops.bronze_insert_new
+    got = {r["id_enriquecimento"]: r.asDict() for r in merge(bronze, valid_df, now).drop("_action").collect()}
+    want = {k: dict(v) for k, v in before.items()}
+    per_key = defaultdict(list)
+    for v in feed["valid"]:
+        per_key[v["id_enriquecimento"]].append(v)
+    for key, recs in per_key.items():
+        first, last = recs[0], recs[-1]
+        if mode == "insert_new":
+            if key not in want:
+                want[key] = {"id_enriquecimento": key, "id_workspace": first["id_workspace"],
+                             "nome_workspace": first["nome_workspace"], "tipo_contato": first["tipo_contato"],
+                             "status_processamento": first["status_processamento"],
+                             "data_atualizacao": first["data_atualizacao"], "payload_original": first["record"],
+                             "processado_gold": False, "dw_ingested_at": now, "dw_updated_at": now, **_typed(first)}
+            continue
+        row = want.get(key)
+        tail = {"nome_workspace": last["nome_workspace"], "total_contatos": _typed(last)["total_contatos"],
+                "tipo_contato": last["tipo_contato"], "status_processamento": last["status_processamento"],
+                "data_atualizacao": last["data_atualizacao"], "dw_updated_at": now}
+        if row is None:
+            want[key] = {"id_enriquecimento": key, "id_workspace": first["id_workspace"],
+                         "data_criacao": _typed(first)["data_criacao"], "payload_original": None,
+                         "processado_gold": False, "dw_ingested_at": now, **tail}
+        else:
+            row.update(tail)
+    assert got == want

@@ -161,3 +161,50 @@ def test_deep_pages_match_top_k(spark):
         shallow = [tuple(r) for r in list_jobs(gold, page, 100).collect()]
         deep = [tuple(r) for r in list_jobs(gold, page, 100, top_k_rows=0).collect()]
         assert sorted(shallow, key=lambda r: r[-1]) == sorted(deep, key=lambda r: r[-1])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_lag_quantiles_within_bounds(spark, scale):
+    import datetime as dt
+
+    folder = scale_folder(scale)
+    valid = Q.validate_records(spark, folder)
+    pages = read_layer(spark, folder, "feed_pages").select("fetch_id", "fetched_at")
+    lags = defaultdict(list)
+    for r in valid.join(pages, "fetch_id").where("data_atualizacao IS NOT NULL").collect():
+        lags[r["fetched_at"].date()].append((r["fetched_at"] - r["data_atualizacao"]) / dt.timedelta(minutes=1))
+    for r in Q.ingest_lag_quantiles(spark, folder).collect():
+        values = sorted(lags[r["dia"]])
+        n = len(values)
+        assert r["records"] == n
+        for q, name in [(0.5, "p50"), (0.95, "p95"), (0.99, "p99")]:
+            lo = sum(1 for v in values if v < r[name] - 1e-9)
+            hi = sum(1 for v in values if v <= r[name] + 1e-9)
+            assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1, (name, r)
+
+
+def test_absent_table_reads_as_empty(spark):
+    import tempfile
+
+    from enrichlake.schemas import GOLD
+    from enrichlake.sources.tables import read_table
+
+    df = read_table(spark, tempfile.mkdtemp(prefix="absent-") + "/gold", GOLD)
+    assert df.count() == 0 and df.schema == GOLD
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_run_log_rows_per_cycle(spark, scale):
+    folder = scale_folder(scale)
+    logs = {r["batch_id"]: r for r in Q.append_run_log(spark, folder).collect()}
+    health = {r["batch_id"]: r for r in Q.feed_fetch_health(spark, folder).collect()}
+    assert set(logs) == set(health)
+    for b, h in health.items():
+        ok = h["pages_ok"] > 0 and not h["server_error"]
+        assert logs[b]["status"] == ("SUCESSO" if ok else "ERRO")
+        assert logs[b]["timestamp_inicio"] == h["first_fetch"]
+        detail = json.loads(logs[b]["detalhes"])
+        assert set(detail) == {"timestamp_inicio", "ingestao", "processamento", "timestamp_fim"}
+    # Every rebuilt gold row was written at least once by some cycle.
+    rebuilt = Q.rebuild_from_landing(spark, folder).count()
+    assert sum(r["quantidade_processada"] for r in logs.values()) >= rebuilt
