@@ -97,15 +97,37 @@ def changed_by_load_time(bronze: DataFrame, gold: DataFrame) -> DataFrame:
     return joined.where(F.col("_in_gold").isNull() | newer).select(*bronze.columns)
 
 
-def _full_merge(bronze: DataFrame, gold: DataFrame, take: Column, projection: dict[str, Column], now) -> DataFrame:
-    """Full outer join of bronze and gold; rows where ``take`` holds get ``projection``.
+def _bronze_side(bronze: DataFrame) -> DataFrame:
+    cols = SOURCE_COLUMNS + ["dw_updated_at"]
+    return bronze.select(*[F.col(c).alias("b_" + c) if c != KEY else F.col(c) for c in cols]) \
+        .withColumn("_in_bronze", F.lit(True))
+
+
+def _joined(bronze: DataFrame, gold: DataFrame, touched: DataFrame | None, max_broadcast_rows: int) -> DataFrame:
+    """Gold beside its bronze row: a full outer join, or, when only ``touched`` keys can change and
+    they are few, a map-side join of gold with those bronze rows broadcast."""
+    g = gold.withColumn("_in_gold", F.lit(True))
+    if touched is None:
+        return g.join(_bronze_side(bronze), KEY, "full")
+    keys = touched.select(KEY).distinct().checkpoint(eager=True)
+    if not has_at_most(keys, max_broadcast_rows):
+        return g.join(_bronze_side(bronze.join(keys, KEY, "left_semi")), KEY, "full")
+    small = _bronze_side(bronze.join(F.broadcast(keys), KEY, "left_semi")).checkpoint(eager=True)
+    matched = g.join(F.broadcast(small), KEY, "left")
+    existing = gold.select(KEY).join(F.broadcast(keys), KEY, "left_semi")
+    missing = small.join(existing, KEY, "left_anti")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in gold.schema.fields if f.name != KEY]
+    added = missing.select(KEY, *nulls, F.lit(None).cast("boolean").alias("_in_gold"), *[c for c in small.columns if c != KEY])
+    return matched.unionByName(added)
+
+
+def _full_merge(bronze: DataFrame, gold: DataFrame, take: Column, projection: dict[str, Column], now,
+                touched: DataFrame | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Bronze beside gold on the key; rows where ``take`` holds get ``projection``.
 
     Returns gold's columns plus ``_action`` ('insert', 'update' or NULL).
     """
-    b = bronze.select(*[F.col(c).alias("b_" + c) if c != KEY else F.col(c) for c in SOURCE_COLUMNS + ["dw_updated_at"]]) \
-        .withColumn("_in_bronze", F.lit(True))
-    g = gold.withColumn("_in_gold", F.lit(True))
-    joined = g.join(b, KEY, "full")
+    joined = _joined(bronze, gold, touched, max_broadcast_rows)
     in_gold, in_bronze = F.col("_in_gold").isNotNull(), F.col("_in_bronze").isNotNull()
     write = in_bronze & (~in_gold | F.coalesce(take, F.lit(False)))
     ts = _now(now)
@@ -120,13 +142,16 @@ def _full_merge(bronze: DataFrame, gold: DataFrame, take: Column, projection: di
     return joined.select(*cols, action.alias("_action"))
 
 
-def gold_upsert_event_time(bronze: DataFrame, gold: DataFrame, now) -> DataFrame:
+def gold_upsert_event_time(bronze: DataFrame, gold: DataFrame, now, touched: DataFrame | None = None,
+                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Rewrite gold rows of new or source-updated bronze jobs with their fresh projection.
 
-    Returns the new gold plus ``_action``; the rows written are those with an action.
+    ``touched`` (rows with a key column) limits the comparison to those keys. That is exact when
+    every other bronze row was already compared with this gold by an earlier merge, as in a
+    continuous pipeline after its first cycle. Returns the new gold plus ``_action``.
     """
     take = F.col("b_data_atualizacao") > F.col("data_atualizacao")
-    return _full_merge(bronze, gold, take, gold_projection("b_", "canonical"), now)
+    return _full_merge(bronze, gold, take, gold_projection("b_", "canonical"), now, touched, max_broadcast_rows)
 
 
 def gold_upsert_load_time(bronze: DataFrame, gold: DataFrame, now) -> DataFrame:

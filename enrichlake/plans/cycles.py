@@ -101,9 +101,13 @@ def ingest_feed_to_bronze(pages: DataFrame, bronze: DataFrame, now, out: str) ->
     return CycleResult(gold=None, bronze=new_bronze, counts=counts, extras={"checked": checked})
 
 
-def promote_bronze_to_gold(bronze: DataFrame, gold: DataFrame, now, out: str) -> CycleResult:
-    """Event-time gold merge, then every bronze row flagged promoted; gold is written first."""
-    new_gold, counts = write_with_actions(gold_upsert_event_time(bronze, gold, now), f"{out}/gold", GOLD, "gold")
+def promote_bronze_to_gold(bronze: DataFrame, gold: DataFrame, now, out: str, touched: DataFrame | None = None) -> CycleResult:
+    """Event-time gold merge, then every bronze row flagged promoted; gold is written first.
+
+    ``touched`` limits the merge to the keys a cycle loaded (see ``gold_upsert_event_time``).
+    """
+    merged = gold_upsert_event_time(bronze, gold, now, touched)
+    new_gold, counts = write_with_actions(merged, f"{out}/gold", GOLD, "gold")
     flagged = bronze_mark_processed(bronze, now)
     write_table(flagged, f"{out}/bronze_promoted")
     new_bronze = read_table(_spark(bronze), f"{out}/bronze_promoted", BRONZE)
@@ -125,10 +129,16 @@ def _facts_for(pages: DataFrame, checked: DataFrame, gold_rows: int) -> DataFram
     return run.withColumn("gold_rows", F.lit(gold_rows).cast("bigint")).where(F.col("batch_id").isNotNull())
 
 
-def canonical_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str) -> CycleResult:
-    """Default mode: P1 extraction, last-arrival bronze upsert, event-time gold merge, flag, log, serve."""
+def canonical_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str,
+                    incremental: bool = False) -> CycleResult:
+    """Default mode: extraction, last-arrival bronze upsert, event-time gold merge, flag, log, serve.
+
+    With ``incremental`` (bronze and gold left by an earlier cycle of the same pipeline) the gold
+    merge compares only the keys this cycle loaded.
+    """
     ingested = ingest_feed_to_bronze(pages, bronze, now, out)
-    promoted = promote_bronze_to_gold(ingested.bronze, gold, now, out)
+    touched = typed_valid(ingested.extras["checked"]).select("id_enriquecimento") if incremental else None
+    promoted = promote_bronze_to_gold(ingested.bronze, gold, now, out, touched)
     facts = _facts_for(pages, ingested.extras["checked"], promoted.counts["gold_written"])
     append_log(f"{out}/run_log", facts)
     serving = refresh_serving_tables(promoted.gold, f"{out}/serving")

@@ -146,3 +146,20 @@ def test_backfill_is_idempotent(spark):
     once = gold_backfill(base, gold, NOW).drop("_action")
     twice = gold_backfill(base, once, NOW).drop("_action")
     assert once.count() == 3 and twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+@pytest.mark.parametrize("max_rows", [0, 1000])
+def test_touched_keys_merge_equals_full_merge(spark, max_rows):
+    # Gold already reflects bronze except for the touched keys, as after an earlier cycle.
+    base = spark.createDataFrame([_bronze_row(k) for k in K[:6]], BRONZE)
+    gold = _gold_from(base)
+    later = T0 + dt.timedelta(hours=1)
+    bronze = spark.createDataFrame(
+        [_bronze_row(K[0], "B", "COMPLETED", later), _bronze_row(K[1], "B", "FAILED", T0 - dt.timedelta(hours=1))]
+        + [_bronze_row(k) for k in K[2:6]] + [_bronze_row(K[7], "new")],
+        BRONZE,
+    )
+    touched = spark.createDataFrame([(K[0],), (K[1],), (K[7],), (K[7],)], "id_enriquecimento string")
+    full = gold_upsert_event_time(bronze, gold, NOW)
+    narrow = gold_upsert_event_time(bronze, gold, NOW, touched, max_rows)
+    assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0
