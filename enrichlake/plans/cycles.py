@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.analytics import gold_completeness, kpi_summary, stats_by_size, stats_by_status, top_workspaces
+from ..operators.analytics import gold_completeness, serving_measures, serving_tables
 from ..operators.bronze import bronze_insert_new, bronze_mark_processed, bronze_upsert
 from ..operators.gold import gold_backfill, gold_force_complete, gold_repair, gold_upsert_event_time, gold_upsert_load_time
 from ..operators.listing import latest_gold_sample, recent_bronze_preview
@@ -71,12 +71,10 @@ def refresh_serving_tables(gold: DataFrame, out: str, limit: int = 10) -> DataFr
     Returns one row per table written with its row count.
     """
     spark = _spark(gold)
-    tables = {
-        "kpis": kpi_summary(gold),
-        "status": stats_by_status(gold),
-        "categoria": stats_by_size(gold),
-        "workspaces": top_workspaces(gold, limit),
-    }
+    # One scan of the snapshot; the grouped measures (a few rows per status, bucket and
+    # workspace) are checkpointed and every table is finished from them.
+    measures = serving_measures(gold).checkpoint(eager=True)
+    tables = serving_tables(measures, limit)
     counts = []
     for name, df in tables.items():
         obs = Observation(f"serving_{name}")

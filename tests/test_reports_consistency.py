@@ -208,3 +208,23 @@ def test_run_log_rows_per_cycle(spark, scale):
     # Every rebuilt gold row was written at least once by some cycle.
     rebuilt = Q.rebuild_from_landing(spark, folder).count()
     assert sum(r["quantidade_processada"] for r in logs.values()) >= rebuilt
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_serving_tables_equal_the_reports(spark, scale):
+    from enrichlake.operators import analytics
+
+    gold = read_layer(spark, scale_folder(scale), "gold_jobs")
+    for g in (gold, gold.limit(0)):
+        tables = analytics.serving_tables(analytics.serving_measures(g))
+        reports = {
+            "kpis": analytics.kpi_summary(g),
+            "status": analytics.stats_by_status(g),
+            "categoria": analytics.stats_by_size(g),
+            "workspaces": analytics.top_workspaces(g),
+        }
+        for name, report in reports.items():
+            assert tables[name].columns == report.columns, name
+            assert [tuple(r) for r in tables[name].collect()] == [tuple(r) for r in report.collect()] or (
+                sorted(map(tuple, tables[name].collect()), key=str) == sorted(map(tuple, report.collect()), key=str)
+            ), name
