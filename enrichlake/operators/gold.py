@@ -27,6 +27,7 @@ from ..functions.derive import (
     translate_status,
 )
 from ..schemas import GOLD_COLUMNS, KEY
+from ..sources.tables import materialize
 from .merge import DEFAULT_BROADCAST_ROWS, has_at_most
 
 SOURCE_COLUMNS = [
@@ -109,10 +110,10 @@ def _joined(bronze: DataFrame, gold: DataFrame, touched: DataFrame | None, max_b
     g = gold.withColumn("_in_gold", F.lit(True))
     if touched is None:
         return g.join(_bronze_side(bronze), KEY, "full")
-    keys = touched.select(KEY).distinct().checkpoint(eager=True)
+    keys = materialize(touched.select(KEY).distinct())
     if not has_at_most(keys, max_broadcast_rows):
         return g.join(_bronze_side(bronze.join(keys, KEY, "left_semi")), KEY, "full")
-    small = _bronze_side(bronze.join(F.broadcast(keys), KEY, "left_semi")).checkpoint(eager=True)
+    small = materialize(_bronze_side(bronze.join(F.broadcast(keys), KEY, "left_semi")))
     matched = g.join(F.broadcast(small), KEY, "left")
     existing = gold.select(KEY).join(F.broadcast(keys), KEY, "left_semi")
     missing = small.join(existing, KEY, "left_anti")

@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
+
 # Change sets up to this many rows are broadcast to the executors.
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -47,7 +49,7 @@ def upsert(
     """
     # The change set is read twice (size check, then merge): materialise it once in the shared
     # checkpoint folder instead of recomputing its parse and aggregation.
-    changes = changes.checkpoint(eager=True)
+    changes = materialize(changes)
     change_cols = [c for c in changes.columns if c != key]
     prefixed = changes.select(
         key, *[F.col(c).alias(CHANGE_PREFIX + c) for c in change_cols], F.lit(True).alias("_hit")

@@ -20,7 +20,7 @@ from ..operators.records import parse_feed, rejected, typed_valid
 from ..operators.replay import cycle_facts, replay_cycles
 from ..operators.runlog import run_log_rows
 from ..schemas import BRONZE, BRONZE_COLUMNS, GOLD, GOLD_COLUMNS, QUARANTINE, RUN_LOG_COLUMNS
-from ..sources.tables import read_table, write_table
+from ..sources.tables import materialize, read_table, write_table
 
 
 @dataclass
@@ -62,7 +62,7 @@ def checked_batch(pages: DataFrame, aliases: bool = False, script_only: bool = F
     """Parse and check the batch once, then checkpoint it, so valid and rejected rows share one parse."""
     if script_only:
         pages = pages.where(F.col("fetcher") == "script")
-    return parse_feed(pages, aliases=aliases).checkpoint(eager=True)
+    return materialize(parse_feed(pages, aliases=aliases))
 
 
 def refresh_serving_tables(gold: DataFrame, out: str, limit: int = 10) -> DataFrame:
@@ -73,7 +73,7 @@ def refresh_serving_tables(gold: DataFrame, out: str, limit: int = 10) -> DataFr
     spark = _spark(gold)
     # One scan of the snapshot; the grouped measures (a few rows per status, bucket and
     # workspace) are checkpointed and every table is finished from them.
-    measures = serving_measures(gold).checkpoint(eager=True)
+    measures = materialize(serving_measures(gold))
     tables = serving_tables(measures, limit)
     counts = []
     for name, df in tables.items():
@@ -179,7 +179,7 @@ def repair_and_backfill_gold(bronze: DataFrame, gold: DataFrame, now, out: str)
 
 def rebuild_from_landing(pages: DataFrame, out: str) -> CycleResult:
     """Rebuild bronze and gold from empty by replaying every landed cycle in batch order."""
-    checked = parse_feed(pages).checkpoint(eager=True)
+    checked = materialize(parse_feed(pages))
     rejects = quarantine(checked, f"{out}/quarantine")
     replay = replay_cycles(pages, checked)
     spark = _spark(pages)

@@ -18,7 +18,7 @@ from ..operators import analytics, audits, bronze as bronze_ops, feed_audits, go
 from ..operators.replay import cycle_facts, replay_cycles
 from ..schemas import BRONZE, GOLD, RUN_LOG_COLUMNS
 from ..sources.feed import unnest_feed_pages as _unnest
-from ..sources.tables import new_output_folder, read_layer, read_table, write_table
+from ..sources.tables import materialize, new_output_folder, read_layer, read_table, write_table
 from . import cycles
 
 NOW = dt.datetime(2026, 12, 8, 0, 0, 0)
@@ -47,7 +47,7 @@ def _logs(spark, folder):
 
 def _checked(spark, folder):
     # Parsed once and checkpointed: several branches of a plan read the checked records.
-    return records.parse_feed(_pages(spark, folder)).checkpoint(eager=True)
+    return materialize(records.parse_feed(_pages(spark, folder)))
 
 
 def _valid(spark, folder):
@@ -388,7 +388,7 @@ def run_gaps(spark, folder):
 def append_run_log(spark, folder):
     """The run-log rows a replay of every landed cycle appends, one per fetch cycle."""
     pages = _pages(spark, folder)
-    checked = records.parse_feed(pages).checkpoint(eager=True)
+    checked = materialize(records.parse_feed(pages))
     writes = replay_cycles(pages, checked)["writes"]
     out = new_output_folder(spark, "append_run_log")
     cycles.append_log(f"{out}/run_log", cycle_facts(pages, checked, writes))

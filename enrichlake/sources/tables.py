@@ -55,3 +55,15 @@ def shared_folder(spark: SparkSession) -> str:
 def new_output_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/enrichlake/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Cuts the lineage (a lost executor does not recompute the upstream plan) and lets a result that
+    is read more than once be computed once. The folder is the cluster's ``spark.checkpoint.dir``.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint(eager=True)
