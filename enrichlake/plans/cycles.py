@@ -131,18 +131,26 @@ def canonical_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, o
                     incremental: bool = False) -> CycleResult:
     """Default mode: extraction, last-arrival bronze upsert, event-time gold merge, flag, log, serve.
 
+    The upserted bronze is not written on its own: the gold merge reads it from its lineage (its
+    change set is already checkpointed), gold is written, and then bronze is written once, flagged.
     With ``incremental`` (bronze and gold left by an earlier cycle of the same pipeline) the gold
     merge compares only the keys this cycle loaded.
     """
-    ingested = ingest_feed_to_bronze(pages, bronze, now, out)
-    touched = typed_valid(ingested.extras["checked"]).select("id_enriquecimento") if incremental else None
-    promoted = promote_bronze_to_gold(ingested.bronze, gold, now, out, touched)
-    facts = _facts_for(pages, ingested.extras["checked"], promoted.counts["gold_written"])
-    append_log(f"{out}/run_log", facts)
-    serving = refresh_serving_tables(promoted.gold, f"{out}/serving")
-    counts = {"bronze_" + k: v for k, v in ingested.counts.items()}
-    counts.update({"gold_" + k: v for k, v in promoted.counts.items()})
-    return CycleResult(gold=promoted.gold, bronze=promoted.bronze, counts=counts, extras={"serving": serving})
+    checked = checked_batch(pages)
+    rejects = quarantine(checked, f"{out}/quarantine")
+    valid = typed_valid(checked)
+    upserted = bronze_upsert(bronze, valid, now)
+    touched = valid.select("id_enriquecimento") if incremental else None
+    merged = gold_upsert_event_time(upserted.drop("_action"), gold, now, touched)
+    new_gold, gcounts = write_with_actions(merged, f"{out}/gold", GOLD, "gold")
+    flagged = bronze_mark_processed(upserted, now)
+    new_bronze, bcounts = write_with_actions(flagged, f"{out}/bronze_promoted", BRONZE, "bronze")
+    written = gcounts["inserted"] + gcounts["updated"]
+    append_log(f"{out}/run_log", _facts_for(pages, checked, written))
+    serving = refresh_serving_tables(new_gold, f"{out}/serving")
+    counts = {"rejected": rejects, "bronze_inserted": bcounts["inserted"], "bronze_updated": bcounts["updated"],
+              "gold_inserted": gcounts["inserted"], "gold_updated": gcounts["updated"], "gold_written": written}
+    return CycleResult(gold=new_gold, bronze=new_bronze, counts=counts, extras={"serving": serving})
 
 
 def workflow_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str) -> CycleResult:
