@@ -209,3 +209,19 @@ def test_bronze_merges_match_python(feed, mode):
         else:
             row.update(tail)
     assert got == want
+
+
+def test_late_updates_match_python(feed):
+    from enrichlake.operators.bronze import late_updates
+
+    bronze = read_layer(feed["spark"], scale_folder(feed["folder"]), "bronze_jobs")
+    state = {r["id_enriquecimento"]: (r["data_atualizacao"], r["status_processamento"]) for r in bronze.collect()}
+    want = set()
+    for v in feed["valid"]:
+        b = state.get(v["id_enriquecimento"])
+        if b and b[0] is not None and v["data_atualizacao"] is not None and v["data_atualizacao"] < b[0]:
+            want.add((v["fetch_id"], v["pos"], v["status_processamento"], b[1]))
+    for max_rows in (0, 10**6):
+        got = {(r["fetch_id"], r["pos"], r["record_status"], r["bronze_status"])
+               for r in late_updates(bronze, records.typed_valid(feed["checked"]), max_rows).collect()}
+        assert got == want
