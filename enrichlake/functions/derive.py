@@ -100,7 +100,7 @@ def size_order(bucket: Column) -> Column:
     return expr.otherwise(F.lit(6))
 
 
-# Reference SQL (DuckDB) of the per-row derivations, used by the tests. Rounding is done on
+# Expected-result SQL (DuckDB) of the per-row derivations, used by the tests. Rounding is done on
 # integers: for a / b with b > 0, sign(a) * ((2|a| + b) // 2b) rounds half away from zero.
 DURATION_SQL_EXPR = (
     "CAST(CAST(sign(date_diff('microsecond', data_criacao, data_atualizacao)) * "
@@ -143,7 +143,7 @@ SIZE_CATEGORIES_SQL = (
 
 
 def gold_projection_sql(now_literal: str, size_expr: str = CANONICAL_SIZE_SQL_EXPR) -> str:
-    """SELECT list of the gold projection of bronze columns, for reference SQL."""
+    """SELECT list of the gold projection of bronze columns, for expected-result SQL."""
     return (
         "id_enriquecimento, id_workspace, nome_workspace, total_contatos, "
         f"{CONTACT_TYPE_SQL_EXPR} AS tipo_contato, {STATUS_SQL_EXPR} AS status_processamento, "

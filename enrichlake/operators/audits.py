@@ -188,7 +188,7 @@ def retry_queue(gold: DataFrame, bucket_seconds: int = DAY) -> DataFrame:
     return ranked.select(KEY, "id_workspace", "status_processamento", "total_contatos", "data_atualizacao", "queue_position")
 
 
-# --- Reference SQL (DuckDB), used by the tests ---------------------------------------------------
+# --- Expected-result SQL (DuckDB), used by the tests ---------------------------------------------------
 
 KEY_VIOLATIONS_SQL = """
 SELECT 'duplicate_bronze' AS kind, id_enriquecimento, count(*) AS n FROM bronze_jobs GROUP BY 2 HAVING count(*) > 1

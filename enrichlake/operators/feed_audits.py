@@ -118,7 +118,7 @@ def ingest_lag_quantiles(checked_valid: DataFrame) -> DataFrame:
     return agg.select("dia", "records", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
 
 
-# --- Reference SQL (DuckDB), used by the tests ---------------------------------------------------
+# --- Expected-result SQL (DuckDB), used by the tests ---------------------------------------------------
 
 FEED_FETCH_HEALTH_SQL = """
 SELECT batch_id, count(*) FILTER (WHERE http_status = 200) AS pages_ok,

@@ -433,7 +433,7 @@ def persist_layer_tables(spark, folder):
     return cycles.persist_layer_tables(tables, out)["gold_jobs"]
 
 
-# --- Reference SQL (DuckDB) for the bound jobs above, used by the tests ---------------------------
+# --- Expected-result SQL (DuckDB) for the bound jobs above, used by the tests ---------------------------
 # Views are named after the source tables. ``now`` is NOW; the filters and paging are the ones the
 # functions above pass.
 

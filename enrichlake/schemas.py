@@ -1,6 +1,6 @@
 """Fixed schemas of the warehouse tables and of the landed feed pages.
 
-Column names and label values are Portuguese, as in the source system; they are the data contract.
+Column names and label values are Portuguese, as in the source system, whose names the tables keep.
 """
 
 from pyspark.sql.types import (

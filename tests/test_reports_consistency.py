@@ -1,4 +1,4 @@
-"""Reports without reference SQL: checked against each other, brute force, or their stated bounds."""
+"""Reports without expected-result SQL: checked against each other, brute force, or their stated bounds."""
 
 import json
 import math
