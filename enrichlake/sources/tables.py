@@ -67,3 +67,26 @@ def materialize(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, schema: StructType, user: str | None = None,
+                    password: str | None = None, partition_column: str | None = None, lower=None, upper=None,
+                    partitions: int | None = None) -> DataFrame:
+    """Read an existing relational table (for example the bronze or gold table of a running
+    warehouse) with the built-in ``jdbc`` source, cast to ``schema``.
+
+    Credentials are passed in, never stored. With ``partition_column`` and its bounds the read is
+    split into ``partitions`` parallel range queries instead of one connection.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    if user is not None:
+        reader = reader.option("user", user)
+    if password is not None:
+        reader = reader.option("password", password)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(partitions or 8)))
+    df = reader.load()
+    from pyspark.sql import functions as F
+
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
