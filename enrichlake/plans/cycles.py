@@ -7,6 +7,7 @@ promotion flag, so a cycle that dies between the two is replayed without double
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -75,11 +76,15 @@ def refresh_serving_tables(gold: DataFrame, out: str, limit: int = 10) -> DataFr
     # workspace) are checkpointed and every table is finished from them.
     measures = materialize(serving_measures(gold))
     tables = serving_tables(measures, limit)
-    counts = []
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, int]:
         obs = Observation(f"serving_{name}")
         write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{out}/{name}")
-        counts.append((name, int(obs.get["n"])))
+        return name, int(obs.get["n"])
+
+    # The four writes are independent small jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        counts = list(pool.map(lambda item: write(*item), tables.items()))
     return spark.createDataFrame(counts, "serving_table string, linhas bigint")
 
 
