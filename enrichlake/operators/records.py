@@ -48,9 +48,9 @@ def _reason_checks() -> list[tuple[str, Column]]:
         ("name_too_long", F.char_length(name) > MAX_NAME),
         ("type_too_long", F.char_length(kind) > MAX_LABEL),
         ("status_too_long", F.char_length(status) > MAX_LABEL),
-        ("count_invalid", count.isNotNull() & parse_int32(count).isNull()),
-        ("created_invalid", created.isNotNull() & parse_wall_clock(created).isNull()),
-        ("updated_invalid", updated.isNotNull() & parse_wall_clock(updated).isNull()),
+        ("count_invalid", count.isNotNull() & F.col("_count").isNull()),
+        ("created_invalid", created.isNotNull() & F.col("_created").isNull()),
+        ("updated_invalid", updated.isNotNull() & F.col("_updated").isNull()),
     ]
 
 
@@ -82,10 +82,12 @@ def extract_fields(records: DataFrame) -> DataFrame:
     df = _with_doc(records)
     fields = {}
     for name in JOB_FIELDS:
-        value = json_field(F.col("_doc"), name)
-        text = variant_text(value)
         if name == "total_contatos":
-            text = F.when(value.isNull(), F.lit("0")).otherwise(text)
+            # Only the count tells an absent field ('0') from an explicit null (NULL).
+            value = json_field(F.col("_doc"), name)
+            text = F.when(value.isNull(), F.lit("0")).otherwise(variant_text(value))
+        else:
+            text = F.try_variant_get(F.col("_doc"), f"$.{name}", "string")
         fields[name] = F.when(F.col("_obj"), text)
     fields["payload_original"] = F.col("record")
     return _fields_once(df, fields)
@@ -113,16 +115,16 @@ def resolve_aliases(records: DataFrame) -> DataFrame:
 def with_reasons(extracted: DataFrame) -> DataFrame:
     """Add ``reasons`` (every failed bronze constraint, each once, in report order) and the typed
     count and timestamps, computed once per row."""
-    checks = [F.when(failed, F.lit(reason)) for reason, failed in _reason_checks()]
-    return _fields_once(
+    typed = _fields_once(
         extracted,
         {
-            "reasons": F.array_compact(F.array(*checks)),
             "_count": parse_int32(F.col("total_contatos")),
             "_created": parse_wall_clock(F.col("data_criacao")),
             "_updated": parse_wall_clock(F.col("data_atualizacao")),
         },
     )
+    checks = [F.when(failed, F.lit(reason)) for reason, failed in _reason_checks()]
+    return _fields_once(typed, {"reasons": F.array_compact(F.array(*checks))})
 
 
 def typed_valid(checked: DataFrame) -> DataFrame:
