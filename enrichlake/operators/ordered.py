@@ -60,19 +60,35 @@ def with_session_start(df: DataFrame, groups: list[str], ts: str, gap_seconds: i
 
     Within a group, sorted times form one session while consecutive times are at most
     ``gap_seconds`` apart. Rows with a NULL ``ts`` are not expected.
+
+    One pass: inside each (group, bucket) the gaps to the previous row mark session starts; a small
+    per-bucket table tells whether each bucket's first row starts a session (its gap to the previous
+    bucket's last time) and carries the latest start of earlier buckets.
     """
-    bucket = time_bucket(F.col(ts), bucket_seconds)
-    prev = with_previous(df, groups, ts, bucket, "_prev")
-    gap = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col(ts))
-    starts = prev.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds * 1_000_000), F.col(ts))
-    ).withColumn("_bucket", bucket)
-    upto = Window.partitionBy(*groups, "_bucket").orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = starts.withColumn("_local_start", F.max("_start").over(upto))
-    last_start = starts.groupBy(*groups, "_bucket").agg(F.max("_start").alias("_bucket_start"))
-    earlier = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    last_start = last_start.withColumn("_carry", F.max("_bucket_start").over(earlier)).drop("_bucket_start")
-    joined = starts.join(last_start, [*groups, "_bucket"], "left")
-    return joined.withColumn(out, F.coalesce("_local_start", "_carry")).drop(
-        "_prev", "_start", "_bucket", "_local_start", "_carry"
+    gap = F.lit(gap_seconds * 1_000_000)
+    b = df.withColumn("_bucket", time_bucket(F.col(ts), bucket_seconds))
+    local = Window.partitionBy(*groups, "_bucket").orderBy(ts)
+    b = b.withColumn("_lprev", F.lag(ts).over(local))
+    b = b.withColumn(
+        "_lstart", F.when(F.timestamp_diff("MICROSECOND", F.col("_lprev"), F.col(ts)) > gap, F.col(ts))
+    )
+    per = b.groupBy(*groups, "_bucket").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_lstart").alias("_last_lstart")
+    )
+    across = Window.partitionBy(*groups).orderBy("_bucket")
+    per = per.withColumn("_prev_last", F.lag("_last").over(across))
+    per = per.withColumn(
+        "_first_starts",
+        F.col("_prev_last").isNull() | (F.timestamp_diff("MICROSECOND", F.col("_prev_last"), F.col("_first")) > gap),
+    )
+    per = per.withColumn("_bucket_start", F.greatest("_last_lstart", F.when(F.col("_first_starts"), F.col("_first"))))
+    per = per.withColumn(
+        "_carry", F.max("_bucket_start").over(across.rowsBetween(Window.unboundedPreceding, -1))
+    ).select(*groups, "_bucket", "_first_starts", "_carry")
+    joined = b.join(per, [*groups, "_bucket"], "left")
+    start = F.coalesce(F.col("_lstart"), F.when(F.col("_lprev").isNull() & F.col("_first_starts"), F.col(ts)))
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = joined.withColumn("_start", start).withColumn("_running", F.max("_start").over(upto))
+    return joined.withColumn(out, F.coalesce("_running", "_carry")).drop(
+        "_bucket", "_lprev", "_lstart", "_first_starts", "_carry", "_start", "_running"
     )
