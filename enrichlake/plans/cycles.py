@@ -7,6 +7,7 @@ promotion flag, so a cycle that dies between the two is replayed without double
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -24,6 +25,9 @@ from ..schemas import BRONZE, BRONZE_COLUMNS, GOLD, GOLD_COLUMNS, QUARANTINE, RU
 from ..sources.tables import materialize, read_table, write_table
 
 
+LOG = logging.getLogger("enrichlake")
+
+
 @dataclass
 class CycleResult:
     """Tables a cycle left behind, and the counts it reports."""
@@ -48,7 +52,10 @@ def write_with_actions(df: DataFrame, path: str, schema, name: str) -> tuple[Dat
         F.count(F.lit(1)).alias("rows"),
     )
     write_table(observed.drop("_action"), path)
-    return read_table(_spark(df), path, schema), dict(obs.get)
+    counts = dict(obs.get)
+    LOG.info("%s: wrote %s rows to %s (%s inserted, %s updated)", name, counts["rows"], path,
+             counts["inserted"], counts["updated"])
+    return read_table(_spark(df), path, schema), counts
 
 
 def quarantine(checked: DataFrame, path: str) -> int:
@@ -56,6 +63,7 @@ def quarantine(checked: DataFrame, path: str) -> int:
     obs = Observation("quarantine")
     rows = rejected(checked).select("fetch_id", "pos", "batch_id", "payload_original", "reasons")
     write_table(rows.observe(obs, F.count(F.lit(1)).alias("n")), path, mode="append")
+    LOG.info("quarantine: %s rejected records appended to %s", obs.get["n"], path)
     return int(obs.get["n"])
 
 

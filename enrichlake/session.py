@@ -3,7 +3,8 @@
 Timestamps are wall-clock values without zone, so the session zone is pinned to UTC; ANSI mode
 stays on (bad casts and overflows raise instead of turning into NULLs silently, which is why the
 parsers use ``try_cast``); adaptive execution re-plans joins and coalesces shuffle partitions at
-run time and splits skewed join partitions.
+run time and splits skewed join partitions; streaming state is kept in RocksDB so millions of jobs'
+latest states do not sit on the executors' heaps.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Per-job streaming state (latest record of every job) lives off-heap in RocksDB, not in memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
