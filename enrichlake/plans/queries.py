@@ -61,86 +61,107 @@ def _drop_action(df: DataFrame) -> DataFrame:
 # --- Reports over gold --------------------------------------------------------------------------
 
 def kpi_summary(spark, folder):
+    """Headline KPIs over all gold jobs: volume, success rate, duration statistics, contacts."""
     return analytics.kpi_summary(_gold(spark, folder))
 
 
 def stats_by_status(spark, folder):
+    """Gold jobs per processing status with share, contacts and mean duration."""
     return analytics.stats_by_status(_gold(spark, folder))
 
 
 def stats_by_size(spark, folder):
+    """Gold jobs per size bucket, in bucket order, with share, contacts and mean duration."""
     return analytics.stats_by_size(_gold(spark, folder))
 
 
 def overview_document(spark, folder):
+    """The dashboard overview: KPIs and both distributions from one gold snapshot."""
     return analytics.overview_document(_gold(spark, folder))
 
 
 def top_workspaces(spark, folder):
+    """The ten workspaces with the most contacts, with job count, success rate and mean duration."""
     return analytics.top_workspaces(_gold(spark, folder), 10)
 
 
 def gold_completeness(spark, folder):
+    """How many gold rows carry a size category and a per-contact time."""
     return analytics.gold_completeness(_gold(spark, folder))
 
 
 def layer_counts_wide(spark, folder):
+    """Row counts of bronze, gold and the run log side by side."""
     return analytics.layer_counts_wide(_bronze(spark, folder), _gold(spark, folder), _logs(spark, folder))
 
 
 def layer_counts_long(spark, folder):
+    """Row counts of bronze, gold and the run log as three labelled rows."""
     return analytics.layer_counts_long(_bronze(spark, folder), _gold(spark, folder), _logs(spark, folder))
 
 
 def status_size_matrix(spark, folder):
+    """Gold jobs by status and size bucket with per-status, per-bucket and overall subtotals."""
     return analytics.status_size_matrix(_gold(spark, folder))
 
 
 def workspace_type_rollup(spark, folder):
+    """Gold jobs per workspace and contact type, with workspace subtotals and a grand total."""
     return analytics.workspace_type_rollup(_gold(spark, folder))
 
 
 def workspace_daily_stats(spark, folder):
+    """Per workspace and creation day: jobs, successes, contacts and mean duration."""
     return analytics.workspace_daily_stats(_gold(spark, folder))
 
 
 def contact_volume_by_day(spark, folder):
+    """Daily contacts of successful jobs with a running total."""
     return analytics.contact_volume_by_day(_gold(spark, folder))
 
 
 def workspace_success_trend(spark, folder):
+    """Each workspace's success rate over a sliding seven-day window of creation dates."""
     return analytics.workspace_success_trend(_gold(spark, folder))
 
 
 def approx_duration_quantiles(spark, folder):
+    """Approximate median and tail durations of gold jobs per status."""
     return analytics.approx_duration_quantiles(_gold(spark, folder))
 
 
 def approx_distinct_workspaces_daily(spark, folder):
+    """Approximate distinct workspaces and jobs created per day in bronze."""
     return analytics.approx_distinct_workspaces_daily(_bronze(spark, folder))
 
 
 def heavy_workspaces_approx(spark, folder):
+    """Workspaces holding at least 1% of bronze jobs, found in one pass."""
     return analytics.heavy_workspaces(_bronze(spark, folder), 1.0)
 
 
 def stuck_jobs(spark, folder):
+    """Gold jobs still in processing six hours or more after creation, as of NOW."""
     return audits.stuck_jobs(_gold(spark, folder), NOW, 6)
 
 
 def retry_queue(spark, folder):
+    """Jobs needing reprocessing, numbered per workspace oldest update first."""
     return audits.retry_queue(_gold(spark, folder))
 
 
 def filter_jobs(spark, folder):
+    """Completed gold jobs loaded during November 2026 (filters on status and load time)."""
     return listing.filter_jobs(_gold(spark, folder), status="CONCLUIDO", start="2026-11-01", end="2026-12-01")
 
 
 def page_meta(spark, folder):
+    """Paging metadata for page 2 of the completed-jobs listing, 20 per page."""
     return listing.page_meta(listing.filter_jobs(_gold(spark, folder), status="CONCLUIDO"), page=2, limit=20)
 
 
 def list_jobs(spark, folder):
+    """Page 2 of the completed-jobs listing, latest load first, 20 per page."""
     return listing.list_jobs(listing.filter_jobs(_gold(spark, folder), status="CONCLUIDO"), page=2, limit=20)
 
 
@@ -151,12 +172,14 @@ def _per_bronze(spark, folder, **cols):
 
 
 def translate_contact_type(spark, folder):
+    """Each bronze job's contact type and its gold label."""
     from ..functions.derive import translate_contact_type as t
 
     return _bronze(spark, folder).select("id_enriquecimento", "tipo_contato", t(F.col("tipo_contato")).alias("tipo_traduzido"))
 
 
 def translate_status(spark, folder):
+    """Each bronze job's status and its gold label."""
     from ..functions.derive import translate_status as t
 
     return _bronze(spark, folder).select(
@@ -165,12 +188,14 @@ def translate_status(spark, folder):
 
 
 def duration_minutes(spark, folder):
+    """Each bronze job's duration in minutes, exact to two places."""
     from ..functions.derive import duration_minutes as d
 
     return _per_bronze(spark, folder, duracao_processamento_minutos=d(F.col("data_criacao"), F.col("data_atualizacao")))
 
 
 def minutes_per_contact(spark, folder):
+    """Each bronze job's minutes per contact, exact to four places."""
     from ..functions.derive import minutes_per_contact as m
 
     return _per_bronze(
@@ -180,18 +205,21 @@ def minutes_per_contact(spark, folder):
 
 
 def success_flag(spark, folder):
+    """Whether each bronze job completed successfully."""
     from ..functions.derive import success_flag as s
 
     return _per_bronze(spark, folder, processamento_sucesso=s(F.col("status_processamento")))
 
 
 def reprocess_flag(spark, folder):
+    """Whether each bronze job failed or was canceled and needs a retry."""
     from ..functions.derive import reprocess_flag as r
 
     return _per_bronze(spark, folder, necessita_reprocessamento=r(F.col("status_processamento")))
 
 
 def size_categories(spark, folder):
+    """Each bronze job's size bucket under the three sizing rules."""
     from ..functions.derive import size_category
 
     n = F.col("total_contatos")
@@ -204,16 +232,19 @@ def size_categories(spark, folder):
 
 
 def bronze_to_gold(spark, folder):
+    """Every bronze row projected to the gold shape, loaded at NOW."""
     return gold_ops.bronze_to_gold(_bronze(spark, folder), NOW)
 
 
 # --- Change detection and merges ------------------------------------------------------------------
 
 def changed_by_event_time(spark, folder):
+    """Bronze rows gold lacks or holds in an older source state."""
     return gold_ops.changed_by_event_time(_bronze(spark, folder), _gold(spark, folder))
 
 
 def changed_by_load_time(spark, folder):
+    """Bronze rows gold lacks or that were loaded after gold's copy."""
     return gold_ops.changed_by_load_time(_bronze(spark, folder), _gold(spark, folder))
 
 
@@ -230,48 +261,59 @@ def _write_bronze(spark, merged: DataFrame, job: str) -> DataFrame:
 
 
 def bronze_insert_new(spark, folder):
+    """Bronze after inserting the first valid feed record of each new key; writes bronze."""
     return _write_bronze(spark, bronze_ops.bronze_insert_new(_bronze(spark, folder), _valid(spark, folder), NOW), "bronze_insert_new")
 
 
 def bronze_upsert(spark, folder):
+    """Bronze after merging every valid feed record, last arrival wins; writes bronze."""
     return _write_bronze(spark, bronze_ops.bronze_upsert(_bronze(spark, folder), _valid(spark, folder), NOW), "bronze_upsert")
 
 
 def bronze_mark_processed(spark, folder):
+    """Bronze with every row flagged promoted at NOW."""
     return bronze_ops.bronze_mark_processed(_bronze(spark, folder), NOW)
 
 
 def gold_upsert_event_time(spark, folder):
+    """Default promotion: gold after merging new or source-updated jobs; writes gold, then flagged bronze."""
     out = new_output_folder(spark, "gold_upsert_event_time")
     return cycles.promote_bronze_to_gold(_bronze(spark, folder), _gold(spark, folder), NOW, out).gold
 
 
 def promote_bronze_to_gold(spark, folder):
+    """The canonical promotion job: event-time gold merge, then the bronze promotion flag."""
     return gold_upsert_event_time(spark, folder)
 
 
 def gold_upsert_load_time(spark, folder):
+    """Workflow promotion: gold after merging jobs loaded after gold's copy; writes gold."""
     return _write_gold(spark, gold_ops.gold_upsert_load_time(_bronze(spark, folder), _gold(spark, folder), NOW), "gold_upsert_load_time")
 
 
 def gold_force_complete(spark, folder):
+    """Polling-script promotion: PROCESSING jobs become completed placeholders; writes gold."""
     return _write_gold(spark, gold_ops.gold_force_complete(_bronze(spark, folder), _gold(spark, folder), NOW), "gold_force_complete")
 
 
 def gold_repair(spark, folder):
+    """Gold with incomplete rows recomputed from bronze; writes gold."""
     return _write_gold(spark, gold_ops.gold_repair(_bronze(spark, folder), _gold(spark, folder), NOW), "gold_repair")
 
 
 def gold_backfill(spark, folder):
+    """Gold with every missing bronze job added; writes gold."""
     return _write_gold(spark, gold_ops.gold_backfill(_bronze(spark, folder), _gold(spark, folder), NOW), "gold_backfill")
 
 
 def repair_and_backfill_gold(spark, folder):
+    """The manual fix-up: repair, then backfill, then audit; writes gold."""
     out = new_output_folder(spark, "repair_and_backfill_gold")
     return cycles.repair_and_backfill_gold(_bronze(spark, folder), _gold(spark, folder), NOW, out).gold
 
 
 def cascade_delete(spark, folder):
+    """Gold after deleting one workspace's jobs from bronze and, by key, from gold; writes both."""
     out = new_output_folder(spark, "cascade_delete")
     bronze, gold = gold_ops.cascade_delete(_bronze(spark, folder), _gold(spark, folder), CASCADE_WORKSPACE)
     write_table(bronze, f"{out}/bronze")
@@ -282,56 +324,69 @@ def cascade_delete(spark, folder):
 # --- Audits -----------------------------------------------------------------------------------
 
 def key_violations(spark, folder):
+    """Duplicate job keys in either table and gold rows with no bronze parent."""
     return audits.key_violations(_bronze(spark, folder), _gold(spark, folder))
 
 
 def bronze_gold_reconciliation(spark, folder):
+    """Per workspace: jobs missing from gold, stale gold rows and orphans."""
     return audits.bronze_gold_reconciliation(_bronze(spark, folder), _gold(spark, folder))
 
 
 def gold_freshness_lag(spark, folder):
+    """Per workspace: how far gold's copies trail bronze's latest loads."""
     return audits.gold_freshness_lag(_bronze(spark, folder), _gold(spark, folder))
 
 
 def gold_drift_audit(spark, folder):
+    """Gold rows that differ from a fresh projection of their bronze row, and where."""
     return audits.gold_drift_audit(_bronze(spark, folder), _gold(spark, folder))
 
 
 def workspace_renames(spark, folder):
+    """Workspace ids seen under two or more names across bronze, gold and the feed."""
     return audits.workspace_renames(_bronze(spark, folder), _gold(spark, folder), _valid(spark, folder))
 
 
 def job_status_history(spark, folder):
+    """Each job's timeline of distinct states with validity intervals."""
     return audits.job_status_history(_bronze(spark, folder), _valid(spark, folder))
 
 
 def status_transitions(spark, folder):
+    """How often jobs move from one status to the next."""
     return audits.status_transitions(job_status_history(spark, folder))
 
 
 def late_updates(spark, folder):
+    """Feed records older than the state bronze already holds."""
     return bronze_ops.late_updates(_bronze(spark, folder), _valid(spark, folder))
 
 
 # --- Feed records and monitoring ----------------------------------------------------------------
 
 def unnest_feed_pages(spark, folder):
+    """One row per record of every landed 200 page, in arrival order."""
     return _unnest(_pages(spark, folder))
 
 
 def extract_records(spark, folder):
+    """The eight job fields of every feed record, read under their Portuguese names."""
     return records.extract_records(_pages(spark, folder))
 
 
 def resolve_field_aliases(spark, folder):
+    """The eight job fields with the workflow's English-alias fallback."""
     return records.resolve_field_aliases(_pages(spark, folder))
 
 
 def validate_records(spark, folder):
+    """The feed records the bronze constraints accept, typed."""
     return records.validate_records(_pages(spark, folder))
 
 
 def quarantine_rejects(spark, folder):
+    """The feed records that fail validation, with every reason; writes the quarantine."""
     out = new_output_folder(spark, "quarantine_rejects")
     cycles.quarantine(_checked(spark, folder), f"{out}/quarantine")
     from ..schemas import QUARANTINE
@@ -340,48 +395,59 @@ def quarantine_rejects(spark, folder):
 
 
 def stamp_bronze_defaults(spark, folder):
+    """Valid feed records with the control columns of a fresh bronze insert."""
     return records.stamp_bronze_defaults(_pages(spark, folder), NOW)
 
 
 def feed_fetch_health(spark, folder):
+    """Per fetch cycle: pages fetched, throttled and failed, records and empty pages."""
     return feed_audits.feed_fetch_health(_pages(spark, folder))
 
 
 def duplicate_feed_records(spark, folder):
+    """Jobs delivered more than once, split into exact repeats and changed states."""
     return feed_audits.duplicate_feed_records(_valid(spark, folder), _bronze(spark, folder))
 
 
 def payload_field_drift(spark, folder):
+    """Top-level field names of feed records, how often each occurs, and their kind."""
     return feed_audits.payload_field_drift(_unnest(_pages(spark, folder)))
 
 
 def latest_feed_state(spark, folder):
+    """Each job's last valid delivered record."""
     return feed_audits.latest_feed_state(_valid(spark, folder))
 
 
 def workspace_activity_sessions(spark, folder):
+    """Per workspace, runs of feed activity with no 30-minute gap."""
     return feed_audits.workspace_activity_sessions(_valid(spark, folder))
 
 
 def reject_reason_summary(spark, folder):
+    """Per fetch cycle and reason, rejected records and their share."""
     return feed_audits.reject_reason_summary(_checked(spark, folder))
 
 
 def ingest_lag_quantiles(spark, folder):
+    """Per landing day, approximate quantiles of update-to-landing lag."""
     return feed_audits.ingest_lag_quantiles(_valid(spark, folder))
 
 
 # --- Run log ------------------------------------------------------------------------------------
 
 def run_summary(spark, folder):
+    """Per logged run: rows ingested and promoted, duration and finish time from its details."""
     return runlog.run_summary(_logs(spark, folder))
 
 
 def run_log_health(spark, folder):
+    """Per day: runs by outcome, unfinished runs, mean duration and gold rows."""
     return runlog.run_log_health(_logs(spark, folder))
 
 
 def run_gaps(spark, folder):
+    """Stretches with no run started for more than two 5-minute cycles."""
     return runlog.run_gaps(_logs(spark, folder))
 
 
@@ -398,36 +464,43 @@ def append_run_log(spark, folder):
 # --- Cycles -------------------------------------------------------------------------------------
 
 def ingest_feed_to_bronze(spark, folder):
+    """The canonical landing job: parse, validate, quarantine and upsert into bronze."""
     out = new_output_folder(spark, "ingest_feed_to_bronze")
     return cycles.ingest_feed_to_bronze(_pages(spark, folder), _bronze(spark, folder), NOW, out).bronze
 
 
 def canonical_cycle(spark, folder):
+    """One default-mode cycle over all landed pages: bronze, gold, run log, serving tables."""
     out = new_output_folder(spark, "canonical_cycle")
     return cycles.canonical_cycle(_pages(spark, folder), _bronze(spark, folder), _gold(spark, folder), NOW, out).gold
 
 
 def workflow_cycle(spark, folder):
+    """One cycle as the orchestrated workflow runs it."""
     out = new_output_folder(spark, "workflow_cycle")
     return cycles.workflow_cycle(_pages(spark, folder), _bronze(spark, folder), _gold(spark, folder), NOW, out).gold
 
 
 def script_cycle(spark, folder):
+    """One cycle as the polling script runs it."""
     out = new_output_folder(spark, "script_cycle")
     return cycles.script_cycle(_pages(spark, folder), _bronze(spark, folder), _gold(spark, folder), NOW, out).gold
 
 
 def rebuild_from_landing(spark, folder):
+    """Bronze and gold rebuilt from empty by replaying every landed cycle in order."""
     out = new_output_folder(spark, "rebuild_from_landing")
     return cycles.rebuild_from_landing(_pages(spark, folder), out).gold
 
 
 def refresh_serving_tables(spark, folder):
+    """The four dashboard tables recomputed from one gold snapshot; writes them."""
     out = new_output_folder(spark, "refresh_serving_tables")
     return cycles.refresh_serving_tables(_gold(spark, folder), out)
 
 
 def persist_layer_tables(spark, folder):
+    """Bronze, gold and the run log written and read back under their fixed schemas."""
     out = new_output_folder(spark, "persist_layer_tables")
     tables = {n: _t(spark, folder, n) for n in ("bronze_jobs", "gold_jobs", "run_log")}
     return cycles.persist_layer_tables(tables, out)["gold_jobs"]
