@@ -63,11 +63,6 @@ def variant_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_json_object(doc: Column) -> Column:
-    """Whether a parsed JSON document is an object."""
-    return F.coalesce(variant_type(doc).startswith("OBJECT"), F.lit(False))
-
-
 def is_js_falsy(value: Column) -> Column:
     """Whether a JSON value is falsy in JavaScript: absent, null, false, numeric zero or ''."""
     kind = variant_type(value)

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.derive import HALF_OPEN_SIZE_SQL_EXPR, NULL_PRESERVING_SIZE_SQL_EXPR, gold_projection_sql
 from ..operators import analytics, audits, bronze as bronze_ops, feed_audits, gold as gold_ops, listing, records, runlog
 from ..operators.replay import cycle_facts, replay_cycles
 from ..schemas import BRONZE, GOLD, RUN_LOG_COLUMNS
@@ -510,12 +511,6 @@ def persist_layer_tables(spark, folder):
 # Views are named after the source tables. ``now`` is NOW; the filters and paging are the ones the
 # functions above pass.
 
-from ..functions.derive import (  # noqa: E402
-    HALF_OPEN_SIZE_SQL_EXPR,
-    NULL_PRESERVING_SIZE_SQL_EXPR,
-    gold_projection_sql,
-)
-
 NOW_SQL = "TIMESTAMP '2026-12-08 00:00:00'"
 
 GOLD_COLS_SQL = (

@@ -25,7 +25,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.records import parse_feed, typed_valid
 from ..schemas import FEED_PAGES, KEY
-from ..sources.feed import unnest_feed_pages
 
 LATEST_STATE = "fetched_at timestamp_ntz, fetch_id bigint, pos int, status string"
 MOVE = "id_enriquecimento string, old_status string, old_known boolean, new_status string"

@@ -21,7 +21,8 @@ from enrichlake.schemas import BRONZE
 
 CREATED = dt.datetime(2026, 1, 1, 10, 0, 0)
 
-# (name, count, type, status, seconds or None, T3, T4, T5, T6, canonical, null_preserving, half_open)
+# Edge rows made up for the test: (name, count, type, status, seconds or None, T3, T4, T5, T6,
+# canonical, null_preserving, half_open)
 EDGE_ROWS = [
     ("e1", 99, "PERSON", "COMPLETED", 1800, D("30.00"), D("0.3030"), True, False, "PEQUENO", "PEQUENO", "PEQUENO"),
     ("e2", 100, "COMPANY", "FAILED", 90, D("1.50"), D("0.0150"), False, True, "MEDIO", "MEDIO", "MEDIO"),

@@ -16,8 +16,9 @@ from enrichlake.operators.gold import (
     gold_upsert_load_time,
 )
 from enrichlake.operators.audits import key_violations
-from enrichlake.schemas import BRONZE, GOLD
+from enrichlake.schemas import BRONZE
 
+# Keys, names and times below are made up for the test.
 T0 = dt.datetime(2024, 2, 1)
 NOW = dt.datetime(2024, 2, 1, 0, 5)
 K = [f"00000000-0000-0000-0000-{i:012d}" for i in range(10)]

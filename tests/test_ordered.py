@@ -11,6 +11,7 @@ T0 = dt.datetime(2026, 12, 1)
 
 
 def _rows(n=400, seed=7):
+    """Random rows made up for the test."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):

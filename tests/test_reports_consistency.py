@@ -1,7 +1,6 @@
 """Reports without expected-result SQL: checked against each other, brute force, or their stated bounds."""
 
 import json
-import math
 from collections import Counter, defaultdict
 from decimal import Decimal, ROUND_HALF_UP
 
