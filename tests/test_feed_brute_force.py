@@ -225,3 +225,36 @@ def test_late_updates_match_python(feed):
         got = {(r["fetch_id"], r["pos"], r["record_status"], r["bronze_status"])
                for r in late_updates(bronze, records.typed_valid(feed["checked"]), max_rows).collect()}
         assert got == want
+
+
+ALIASES = {"id_enriquecimento": "id", "nome_workspace": "workspace_name", "total_contatos": "total_contacts",
+           "tipo_contato": "contact_type", "status_processamento": "status", "data_criacao": "created_at",
+           "data_atualizacao": "updated_at"}
+
+
+def _js_falsy(doc, name):
+    if name not in doc:
+        return True
+    v = doc[name]
+    return v is None or v is False or v == "" or (isinstance(v, (int, float)) and not isinstance(v, bool) and v == 0)
+
+
+def test_alias_fallback_matches_python(feed):
+    got = {(r["fetch_id"], r["pos"]): tuple(r[f] for f in FIELDS)
+           for r in records.resolve_field_aliases(feed["pages"]).collect()}
+    for fetch_id, _, _, pos, rec in feed["raw"]:
+        try:
+            doc = json.loads(rec) if rec is not None else None
+        except ValueError:
+            doc = None
+        if not isinstance(doc, dict):
+            want = (None,) * len(FIELDS)
+        else:
+            values = []
+            for f in FIELDS:
+                if f in ALIASES and _js_falsy(doc, f):
+                    values.append(_text(doc.get(ALIASES[f])))
+                else:
+                    values.append(_text(doc.get(f)))
+            want = tuple(values)
+        assert got[(fetch_id, pos)] == want, rec
