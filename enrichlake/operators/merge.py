@@ -15,15 +15,35 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
 
-# Change sets up to this many rows are broadcast to the executors.
+# Change sets up to this many rows and this many bytes are broadcast to the executors.
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 CHANGE_PREFIX = "c_"
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _approx_bytes(df: DataFrame):
+    """Per-row size estimate: string and binary lengths plus 8 bytes for every other column."""
+    parts = []
+    for field in df.schema.fields:
+        kind = field.dataType.typeName()
+        if kind in ("string", "binary"):
+            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    total = parts[0] if parts else F.lit(0)
+    for p in parts[1:]:
+        total = total + p
+    return total.cast("long")
+
+
+def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
+
+    One job over at most ``max_rows + 1`` rows, so the check itself stays bounded.
+    """
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_approx_bytes(df)).alias("b")).collect()[0]
+    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
 def changed(name: str) -> Column:

@@ -671,3 +671,12 @@ WITH fresh AS (
 )
 SELECT id_enriquecimento, differing, CAST(len(differing) AS INTEGER) AS n_differing FROM d WHERE len(differing) > 0
 """
+
+
+REPAIR_AND_BACKFILL_GOLD_SQL = f"""
+WITH repaired AS ({GOLD_REPAIR_SQL})
+SELECT * FROM repaired
+UNION ALL
+SELECT {gold_projection_sql(NOW_SQL, NULL_PRESERVING_SIZE_SQL_EXPR)} FROM bronze_jobs
+WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM repaired)
+"""
