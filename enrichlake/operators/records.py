@@ -295,8 +295,9 @@ SELECT id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_con
 FROM firsts WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM bronze_jobs)
 """
 
-BRONZE_UPSERT_SQL = f"""
-WITH {CHECKED_RECORDS_SQL}, ordered AS (
+# CTEs after ``CHECKED_RECORDS_SQL`` ending in ``bronze_after``: bronze after the last-arrival upsert.
+BRONZE_UPSERT_CTE_SQL = f"""
+ordered AS (
   SELECT *, row_number() OVER (PARTITION BY id_enriquecimento ORDER BY {_ARRIVAL_SQL}) AS r_first,
          row_number() OVER (PARTITION BY id_enriquecimento ORDER BY {_ARRIVAL_DESC_SQL}) AS r_last
   FROM valid
@@ -304,23 +305,26 @@ WITH {CHECKED_RECORDS_SQL}, ordered AS (
 lasts AS (
   SELECT id_enriquecimento, nome_workspace, total_contatos, tipo_contato, status_processamento, data_atualizacao
   FROM ordered WHERE r_last = 1
-)
-SELECT b.id_enriquecimento, b.id_workspace,
-       CASE WHEN l.id_enriquecimento IS NULL THEN b.nome_workspace ELSE l.nome_workspace END,
-       CASE WHEN l.id_enriquecimento IS NULL THEN b.total_contatos ELSE l.total_contatos END,
-       CASE WHEN l.id_enriquecimento IS NULL THEN b.tipo_contato ELSE l.tipo_contato END,
-       CASE WHEN l.id_enriquecimento IS NULL THEN b.status_processamento ELSE l.status_processamento END,
-       b.data_criacao,
-       CASE WHEN l.id_enriquecimento IS NULL THEN b.data_atualizacao ELSE l.data_atualizacao END,
-       b.payload_original, b.processado_gold, b.dw_ingested_at,
-       CASE WHEN l.id_enriquecimento IS NULL THEN b.dw_updated_at ELSE {_NOW_SQL} END
-FROM bronze_jobs b LEFT JOIN lasts l USING (id_enriquecimento)
-UNION ALL
-SELECT l.id_enriquecimento, f.id_workspace, l.nome_workspace, l.total_contatos, l.tipo_contato, l.status_processamento,
-       f.data_criacao, l.data_atualizacao, NULL, false, {_NOW_SQL}, {_NOW_SQL}
-FROM lasts l JOIN firsts f USING (id_enriquecimento)
-WHERE l.id_enriquecimento NOT IN (SELECT id_enriquecimento FROM bronze_jobs)
-"""
+), bronze_after AS (
+  SELECT b.id_enriquecimento, b.id_workspace,
+         CASE WHEN l.id_enriquecimento IS NULL THEN b.nome_workspace ELSE l.nome_workspace END AS nome_workspace,
+         CASE WHEN l.id_enriquecimento IS NULL THEN b.total_contatos ELSE l.total_contatos END AS total_contatos,
+         CASE WHEN l.id_enriquecimento IS NULL THEN b.tipo_contato ELSE l.tipo_contato END AS tipo_contato,
+         CASE WHEN l.id_enriquecimento IS NULL THEN b.status_processamento ELSE l.status_processamento END
+           AS status_processamento,
+         b.data_criacao,
+         CASE WHEN l.id_enriquecimento IS NULL THEN b.data_atualizacao ELSE l.data_atualizacao END AS data_atualizacao,
+         b.payload_original, b.processado_gold, b.dw_ingested_at,
+         CASE WHEN l.id_enriquecimento IS NULL THEN b.dw_updated_at ELSE {_NOW_SQL} END AS dw_updated_at
+  FROM bronze_jobs b LEFT JOIN lasts l USING (id_enriquecimento)
+  UNION ALL
+  SELECT l.id_enriquecimento, f.id_workspace, l.nome_workspace, l.total_contatos, l.tipo_contato,
+         l.status_processamento, f.data_criacao, l.data_atualizacao, NULL, false, {_NOW_SQL}, {_NOW_SQL}
+  FROM lasts l JOIN firsts f USING (id_enriquecimento)
+  WHERE l.id_enriquecimento NOT IN (SELECT id_enriquecimento FROM bronze_jobs)
+)"""
+
+BRONZE_UPSERT_SQL = f"WITH {CHECKED_RECORDS_SQL}, {BRONZE_UPSERT_CTE_SQL} SELECT * FROM bronze_after"
 
 LATE_UPDATES_SQL = f"""
 WITH {CHECKED_RECORDS_SQL}

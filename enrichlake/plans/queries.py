@@ -680,3 +680,22 @@ UNION ALL
 SELECT {gold_projection_sql(NOW_SQL, NULL_PRESERVING_SIZE_SQL_EXPR)} FROM bronze_jobs
 WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM repaired)
 """
+
+
+# The default cycle over all landed pages: last-arrival bronze upsert, then the event-time gold merge.
+CANONICAL_CYCLE_SQL = f"""
+WITH {records.CHECKED_RECORDS_SQL}, {records.BRONZE_UPSERT_CTE_SQL}, changes AS (
+  SELECT b.* FROM bronze_after b LEFT JOIN gold_jobs g USING (id_enriquecimento)
+  WHERE g.id_enriquecimento IS NULL OR b.data_atualizacao > g.data_atualizacao
+)
+SELECT {GOLD_COLS_SQL} FROM gold_jobs WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM changes)
+UNION ALL
+SELECT {gold_projection_sql(NOW_SQL)} FROM changes
+"""
+
+REFRESH_SERVING_TABLES_SQL = """
+SELECT 'kpis' AS serving_table, CAST(1 AS BIGINT) AS linhas
+UNION ALL SELECT 'status', count(*) FROM (SELECT DISTINCT status_processamento FROM gold_jobs)
+UNION ALL SELECT 'categoria', count(*) FROM (SELECT DISTINCT categoria_tamanho_job FROM gold_jobs)
+UNION ALL SELECT 'workspaces', least(10, count(*)) FROM (SELECT DISTINCT id_workspace, nome_workspace FROM gold_jobs)
+"""
