@@ -445,3 +445,23 @@ SELECT field, count(*) AS records,
             ELSE 'extra' END AS kind
 FROM field_names, total GROUP BY field
 """
+
+
+def _alias_field_sql(field: str, alias: str | None) -> str:
+    value = f"json_extract_string(doc, '$.{field}')"
+    if alias is None:
+        return f"{value} AS {field}"
+    kind = f"json_type(doc, '$.{field}')"
+    falsy = (
+        f"(NOT coalesce(json_exists(doc, '$.{field}'), false) OR {kind} = 'NULL' "
+        f"OR ({kind} = 'BOOLEAN' AND {value} = 'false') OR ({kind} = 'VARCHAR' AND {value} = '') "
+        f"OR ({kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST({value} AS DOUBLE) = 0))"
+    )
+    return f"CASE WHEN {falsy} THEN json_extract_string(doc, '$.{alias}') ELSE {value} END AS {field}"
+
+
+RESOLVE_FIELD_ALIASES_SQL = f"""
+WITH {CHECKED_RECORDS_SQL}
+SELECT fetch_id, pos, {", ".join(_alias_field_sql(f, FIELD_ALIASES.get(f)) for f in JOB_FIELDS)}
+FROM parsed
+"""

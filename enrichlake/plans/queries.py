@@ -14,7 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.derive import HALF_OPEN_SIZE_SQL_EXPR, NULL_PRESERVING_SIZE_SQL_EXPR, gold_projection_sql
+from ..functions.derive import (
+    DURATION_SQL_EXPR,
+    HALF_OPEN_SIZE_SQL_EXPR,
+    NULL_PRESERVING_SIZE_SQL_EXPR,
+    PER_CONTACT_SQL_EXPR,
+    gold_projection_sql,
+)
 from ..operators import analytics, audits, bronze as bronze_ops, feed_audits, gold as gold_ops, listing, records, runlog
 from ..operators.replay import cycle_facts, replay_cycles
 from ..schemas import BRONZE, GOLD, RUN_LOG_COLUMNS
@@ -699,3 +705,11 @@ UNION ALL SELECT 'status', count(*) FROM (SELECT DISTINCT status_processamento F
 UNION ALL SELECT 'categoria', count(*) FROM (SELECT DISTINCT categoria_tamanho_job FROM gold_jobs)
 UNION ALL SELECT 'workspaces', least(10, count(*)) FROM (SELECT DISTINCT id_workspace, nome_workspace FROM gold_jobs)
 """
+
+
+RECENT_BRONZE_PREVIEW_SQL = f"""
+SELECT id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_contato, status_processamento,
+       data_criacao, data_atualizacao, {DURATION_SQL_EXPR} AS "Duração (min)",
+       {PER_CONTACT_SQL_EXPR} AS "Tempo por Contato (min)", {NULL_PRESERVING_SIZE_SQL_EXPR} AS "Categoria"
+FROM bronze_jobs ORDER BY dw_updated_at DESC, id_enriquecimento LIMIT 1000
+"""
