@@ -206,13 +206,7 @@ _TS_SQL = (
     "THEN TRY_CAST(regexp_replace(replace({c}, 'T', ' '), '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '') AS TIMESTAMP) END"
 )
 
-CHECKED_RECORDS_SQL = f"""
-raw AS (
-  SELECT fetch_id, batch_id, fetched_at, CAST(generate_subscripts(data, 1) - 1 AS INTEGER) AS pos, unnest(data) AS rec
-  FROM feed_pages WHERE http_status = 200 AND data IS NOT NULL
-), parsed AS (
-  SELECT *, CASE WHEN json_type(CASE WHEN json_valid(rec) THEN rec END) = 'OBJECT' THEN rec END AS doc FROM raw
-), fields AS (
+_FIELDS_SQL = f"""
   SELECT fetch_id, batch_id, fetched_at, pos, rec,
          {_FIELD_SQL.format(f="id_enriquecimento")}, {_FIELD_SQL.format(f="id_workspace")},
          {_FIELD_SQL.format(f="nome_workspace")},
@@ -221,7 +215,37 @@ raw AS (
          {_FIELD_SQL.format(f="tipo_contato")}, {_FIELD_SQL.format(f="status_processamento")},
          {_FIELD_SQL.format(f="data_criacao")}, {_FIELD_SQL.format(f="data_atualizacao")}
   FROM parsed
-), typed AS (
+"""
+
+def _alias_field_sql(field: str, alias: str | None) -> str:
+    value = f"json_extract_string(doc, '$.{field}')"
+    if alias is None:
+        return f"{value} AS {field}"
+    kind = f"json_type(doc, '$.{field}')"
+    falsy = (
+        f"(NOT coalesce(json_exists(doc, '$.{field}'), false) OR {kind} = 'NULL' "
+        f"OR ({kind} = 'BOOLEAN' AND {value} = 'false') OR ({kind} = 'VARCHAR' AND {value} = '') "
+        f"OR ({kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST({value} AS DOUBLE) = 0))"
+    )
+    return f"CASE WHEN {falsy} THEN json_extract_string(doc, '$.{alias}') ELSE {value} END AS {field}"
+
+
+_ALIAS_FIELDS_SQL = f"""
+  SELECT fetch_id, batch_id, fetched_at, pos, rec,
+         {", ".join(_alias_field_sql(f, FIELD_ALIASES.get(f)) for f in JOB_FIELDS)}
+  FROM parsed
+"""
+
+def checked_records_sql(page_filter: str = "", aliases: bool = False) -> str:
+    """CTEs ending in ``checked`` and ``valid`` for the 200 pages matching ``page_filter``."""
+    fields = _ALIAS_FIELDS_SQL if aliases else _FIELDS_SQL
+    return f"""
+raw AS (
+  SELECT fetch_id, batch_id, fetched_at, CAST(generate_subscripts(data, 1) - 1 AS INTEGER) AS pos, unnest(data) AS rec
+  FROM feed_pages WHERE http_status = 200 AND data IS NOT NULL {page_filter}
+), parsed AS (
+  SELECT *, CASE WHEN json_type(CASE WHEN json_valid(rec) THEN rec END) = 'OBJECT' THEN rec END AS doc FROM raw
+), fields AS ({fields}), typed AS (
   SELECT *,
          CASE WHEN regexp_full_match(total_contatos, '[+-]?[0-9]+') THEN TRY_CAST(total_contatos AS INTEGER) END AS n,
          {_TS_SQL.format(c="data_criacao")} AS created, {_TS_SQL.format(c="data_atualizacao")} AS updated
@@ -244,10 +268,14 @@ raw AS (
 ), valid AS (
   SELECT fetch_id, batch_id, fetched_at, pos, lower(id_enriquecimento) AS id_enriquecimento, id_workspace,
          nome_workspace, n AS total_contatos, tipo_contato, status_processamento, created AS data_criacao,
-         updated AS data_atualizacao, rec AS payload_original
+         updated AS data_atualizacao,
+         {'NULL' if aliases else 'rec'} AS payload_original
   FROM checked WHERE len(reasons) = 0
 )"""
 
+
+CHECKED_RECORDS_SQL = checked_records_sql()
+
 EXTRACT_RECORDS_SQL = f"""
 WITH {CHECKED_RECORDS_SQL}
 SELECT fetch_id, pos, id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_contato,
@@ -447,18 +475,6 @@ FROM field_names, total GROUP BY field
 """
 
 
-def _alias_field_sql(field: str, alias: str | None) -> str:
-    value = f"json_extract_string(doc, '$.{field}')"
-    if alias is None:
-        return f"{value} AS {field}"
-    kind = f"json_type(doc, '$.{field}')"
-    falsy = (
-        f"(NOT coalesce(json_exists(doc, '$.{field}'), false) OR {kind} = 'NULL' "
-        f"OR ({kind} = 'BOOLEAN' AND {value} = 'false') OR ({kind} = 'VARCHAR' AND {value} = '') "
-        f"OR ({kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST({value} AS DOUBLE) = 0))"
-    )
-    return f"CASE WHEN {falsy} THEN json_extract_string(doc, '$.{alias}') ELSE {value} END AS {field}"
-
 
 RESOLVE_FIELD_ALIASES_SQL = f"""
 WITH {CHECKED_RECORDS_SQL}

@@ -713,3 +713,61 @@ SELECT id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_con
        {PER_CONTACT_SQL_EXPR} AS "Tempo por Contato (min)", {NULL_PRESERVING_SIZE_SQL_EXPR} AS "Categoria"
 FROM bronze_jobs ORDER BY dw_updated_at DESC, id_enriquecimento LIMIT 1000
 """
+
+
+
+def _load_time_merge_sql(bronze: str) -> str:
+    """The load-time gold merge of ``bronze`` (a relation name) into gold_jobs."""
+    return f"""changes AS (
+  SELECT b.* FROM {bronze} b LEFT JOIN gold_jobs g USING (id_enriquecimento)
+  WHERE g.id_enriquecimento IS NULL OR b.dw_updated_at > g.data_atualizacao_dw
+), proj AS (SELECT {gold_projection_sql(NOW_SQL, NULL_PRESERVING_SIZE_SQL_EXPR)} FROM changes)
+SELECT {GOLD_COLS_SQL} FROM gold_jobs WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM changes)
+UNION ALL
+SELECT p.id_enriquecimento, coalesce(g.id_workspace, p.id_workspace),
+       CASE WHEN g.id_enriquecimento IS NULL THEN p.nome_workspace ELSE g.nome_workspace END,
+       p.total_contatos, p.tipo_contato, p.status_processamento, p.data_criacao, p.data_atualizacao,
+       p.duracao_processamento_minutos, p.tempo_por_contato_minutos, p.processamento_sucesso,
+       p.categoria_tamanho_job, p.necessita_reprocessamento, p.data_atualizacao_dw
+FROM proj p LEFT JOIN gold_jobs g USING (id_enriquecimento)"""
+
+
+def _force_complete_sql(bronze: str) -> str:
+    """The placeholder completion of ``bronze``'s PROCESSING jobs into gold_jobs."""
+    return f"""processing AS (SELECT * FROM {bronze} WHERE status_processamento = 'PROCESSING')
+SELECT g.id_enriquecimento, g.id_workspace, g.nome_workspace, g.total_contatos, g.tipo_contato,
+       CASE WHEN p.id_enriquecimento IS NULL THEN g.status_processamento ELSE 'CONCLUIDO' END,
+       g.data_criacao, g.data_atualizacao, g.duracao_processamento_minutos, g.tempo_por_contato_minutos,
+       g.processamento_sucesso, g.categoria_tamanho_job, g.necessita_reprocessamento, g.data_atualizacao_dw
+FROM gold_jobs g LEFT JOIN processing p USING (id_enriquecimento)
+UNION ALL
+SELECT id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_contato, 'CONCLUIDO',
+       data_criacao, data_atualizacao, CAST(0 AS DECIMAL(10,2)), CAST(0 AS DECIMAL(10,4)), true,
+       {HALF_OPEN_SIZE_SQL_EXPR}, false, {NOW_SQL}
+FROM processing WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM gold_jobs)"""
+
+
+# The workflow's cycle: alias-aware parsing, last-arrival bronze upsert, load-time gold merge.
+WORKFLOW_CYCLE_SQL = (
+    f"WITH {records.checked_records_sql(aliases=True)}, {records.BRONZE_UPSERT_CTE_SQL}, "
+    + _load_time_merge_sql("bronze_after")
+)
+
+# The polling script's cycle: its own fetches only, first-write-wins insert, placeholder completion.
+SCRIPT_CYCLE_SQL = f"""
+WITH {records.checked_records_sql("AND fetcher = 'script'")}, firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_enriquecimento ORDER BY fetched_at, fetch_id, pos) AS rn
+                 FROM valid) WHERE rn = 1
+), bronze_after AS (
+  SELECT id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_contato, status_processamento,
+         data_criacao, data_atualizacao FROM bronze_jobs
+  UNION ALL
+  SELECT id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_contato, status_processamento,
+         data_criacao, data_atualizacao
+  FROM firsts WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM bronze_jobs)
+), {_force_complete_sql("bronze_after")}
+"""
+
+
+# Tables written and read back are the tables given.
+PERSIST_LAYER_TABLES_SQL = "SELECT * FROM gold_jobs"
