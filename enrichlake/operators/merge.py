@@ -23,12 +23,15 @@ CHANGE_PREFIX = "c_"
 
 
 def _approx_bytes(df: DataFrame):
-    """Per-row size estimate: string and binary lengths plus 8 bytes for every other column."""
+    """Per-row size estimate: string and binary lengths, the JSON length of nested values, and
+    8 bytes for every other column."""
     parts = []
     for field in df.schema.fields:
         kind = field.dataType.typeName()
         if kind in ("string", "binary"):
             parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        elif kind in ("struct", "array", "map"):
+            parts.append(F.coalesce(F.octet_length(F.to_json(F.col(field.name))), F.lit(0)))
         else:
             parts.append(F.lit(8))
     total = parts[0] if parts else F.lit(0)

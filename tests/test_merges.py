@@ -164,3 +164,13 @@ def test_touched_keys_merge_equals_full_merge(spark, max_rows):
     full = gold_upsert_event_time(bronze, gold, NOW)
     narrow = gold_upsert_event_time(bronze, gold, NOW, touched, max_rows)
     assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0
+
+
+def test_size_check_counts_nested_text(spark):
+    from enrichlake.operators.merge import has_at_most
+
+    # Made-up rows: a short key with a long text nested in a struct.
+    df = spark.createDataFrame([("k", ("x" * 5000,))], "k string, s struct<t:string>")
+    assert has_at_most(df, 10, max_bytes=100_000)
+    assert not has_at_most(df, 10, max_bytes=1_000)
+    assert not has_at_most(df.unionByName(df), 1)
