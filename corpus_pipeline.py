@@ -7,9 +7,8 @@ next stage's ``docs``. All stages but the last return the columns of ``documents
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from enrichlake.llm import exact_dedup, packing, quality_rules
+from enrichlake.llm import exact_dedup, mixing, near_duplicates, packing, quality_rules
 from enrichlake.llm.queries import read, word_tokenizer
 from enrichlake.llm.text import written
 
@@ -17,7 +16,7 @@ from enrichlake.llm.text import written
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     labels = read(spark, folder, "labels", "doc_id", "quality")
-    return quality_rules.judge_quality(docs, labels).where(F.col("kept")).select("doc.*")
+    return quality_rules.keep_good(docs, labels)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,6 +24,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return exact_dedup.deduplicate(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.keep_one(docs)
+
+
+def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Sample documents so that sources, languages and topics are evener."""
+    return mixing.sample_mix(docs)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and cut them into sequences."""
     return packing.pack(docs, word_tokenizer())
@@ -33,6 +42,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 STAGES = [
     ("quality rules", keep_good_documents),
     ("exact dedup", drop_exact_copies),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("mixing sources", mix_to_targets),
     ("packing", pack_sequences),
 ]
 

@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import new_output_folder
-from .text import address, stored, written
+from .text import address, stored, without, written
 
 BLANK = r"[\x20\x09-\x0D]+"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition claims megabytes up front
+}
 
 
 def without_blanks(text: Column) -> Column:
@@ -42,8 +44,9 @@ def update_state(spark: SparkSession, fingerprints: str, checkpoint: str) -> Dat
 
     Returns the whole state: digest, copies, best.
     """
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_CONF}
+    for k, v in STATE_CONF.items():
+        spark.conf.set(k, v)
     try:
         rows = spark.readStream.schema(spark.read.parquet(fingerprints).schema).parquet(fingerprints)
         state = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min(preference()).alias("best"))
@@ -54,10 +57,11 @@ def update_state(spark: SparkSession, fingerprints: str, checkpoint: str) -> Dat
         return stored_state.select(F.col("key.digest").alias("digest"), F.col(f"value.{copies}").alias("copies"),
                                    F.col(f"value.{best}").alias("best"))
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def find_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256, id_col: str = "doc_id",
@@ -98,6 +102,4 @@ def find_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256
 def deduplicate(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts, with the columns of ``docs``."""
     docs, verdicts = find_duplicates(docs)
-    rows = docs.select(F.struct("*").alias("doc"), address().alias("at"))
-    dropped = verdicts.where(~F.col("kept")).select("at")
-    return rows.join(dropped.hint("shuffle_hash"), "at", "left_anti").select("doc.*")
+    return without(docs, verdicts.where(~F.col("kept")))

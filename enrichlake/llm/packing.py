@@ -27,13 +27,15 @@ ENCODED_AT_ONCE = 20_000
 
 
 class WordTokens:
-    """Token ids of words, for tokenizers in which no token spans ASCII blanks.
+    """Token ids of words, for tokenizers that fold case, drop blanks and end each run of letters with ``</w>``.
 
     Keeps the ids of up to ``CACHED_WORDS`` words; when full, it starts again.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
+        self.closes = np.zeros(1 + max(self.tokenizer.get_vocab().values()), dtype=bool)
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.clear()
 
     def clear(self):
@@ -42,18 +44,35 @@ class WordTokens:
         self.ids = np.zeros(0, np.uint32)
 
     def add(self, words: list[str]) -> None:
+        """Words of letters only are encoded together: each gives one closing token, its last."""
+        letters = [w for w in words if w.isalpha()]
+        others = [w for w in words if not w.isalpha()]
         lengths, ids = [self.lengths], [self.ids]
-        for i in range(0, len(words), ENCODED_AT_ONCE):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[i : i + ENCODED_AT_ONCE], add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter((x for f in found for x in f), np.uint32, int(lengths[-1].sum())))
-        for w in words:
+        for i in range(0, len(letters), ENCODED_AT_ONCE):
+            part = letters[i : i + ENCODED_AT_ONCE]
+            found = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(self.closes[found]) + 1
+            if len(ends) == len(part):
+                ids.append(found)
+                lengths.append(np.diff(ends, prepend=0))
+            else:
+                self._encode_each(part, lengths, ids)
+        self._encode_each(others, lengths, ids)
+        for w in letters + others:
             self.number[w] = len(self.number)
         self.lengths, self.ids = np.concatenate(lengths), np.concatenate(ids)
         self.starts = np.cumsum(self.lengths) - self.lengths
 
+    def _encode_each(self, words: list[str], lengths: list, ids: list) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths.append(np.array([len(f) for f in found], np.int64))
+        ids.append(np.array([x for f in found for x in f], np.uint32))
+
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, each closed by ``end``; offsets of each text in them)."""
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # a special token is told by its case
+            # Neither changes a token, and both leave fewer distinct words.
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,!])", r"\1 \2")
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()

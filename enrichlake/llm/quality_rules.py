@@ -7,7 +7,8 @@ rejects at most ``max_rejected / number of rules`` of the good documents of that
 strictest is taken. So with probability ``1 - delta`` no language loses more than ``max_rejected`` of its
 good documents. Where labels are too few to show that, the rule is off.
 
-Everything runs as Spark expressions inside one scan; a text is never exploded or shuffled.
+Everything runs as Spark expressions. Texts are read and counted in one scan, never exploded or shuffled; labels
+and cutoffs then meet the counts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators.merge import has_at_most
 from ..sources.tables import materialize
+from .text import address, stored, without, written
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -110,45 +112,50 @@ def at_most_tail(n: Column, k: Column, p: float) -> Column:
     return F.exp(F.aggregate(steps, start, add, lambda acc: acc["sum"]))
 
 
-def learn_cutoffs(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.025, delta: float = 0.05) -> DataFrame:
+def learn_cutoffs(counted: DataFrame, labels: DataFrame, max_rejected: float = 0.025, delta: float = 0.05) -> DataFrame:
     """One row per language with a cutoff for each rule (null: the rule is off there).
 
-    ``docs`` has doc_id, text and lang; ``labels`` has doc_id and quality (1 is good). A document with
+    ``counted`` has id, lang and stats; ``labels`` has doc_id and quality (1 is good). A document with
     several labels is good if any of them says so; a null label or key counts for nothing.
     """
-    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    stats = (docs.select("doc_id", "text", "lang").join(good, "doc_id", "left_semi")
-             .select("lang", text_stats(F.col("text")).alias("stats")).where(~base_failed(F.col("stats"))))
+    good = labels.where(F.col("quality") == 1).select(F.col("doc_id").alias("id"))
+    stats = counted.join(good, "id", "left_semi").where(~base_failed(F.col("stats")))
     shares = F.array(*[F.struct(F.lit(name).alias("rule"), share(F.col("stats")).alias("share"))
                        for name, share in RULES.items()])
     limit = max_rejected / len(RULES)
-    counted = materialize(
+    strata = materialize(
         stats.select("lang", F.explode(shares).alias("r")).groupBy("lang", "r.rule")
         .agg(F.count(F.lit(1)).alias("n"),
              F.array(*[F.struct(F.lit(c).alias("cutoff"), F.count_if(F.col("r.share") > c).alias("k"))
                        for c in CUTOFFS]).alias("tests")))
-    tests = max(1, counted.count()) * len(CUTOFFS)
+    tests = max(1, strata.count()) * len(CUTOFFS)
     tested = (
-        counted.select("lang", "rule", "n", F.explode("tests").alias("t"))
+        strata.select("lang", "rule", "n", F.explode("tests").alias("t"))
         .where(F.col("t.k") <= F.col("n") * limit)
         .where(at_most_tail(F.col("n"), F.col("t.k"), limit) <= delta / tests))
     return tested.groupBy("lang").agg(*[
         F.min(F.when(F.col("rule") == name, F.col("t.cutoff"))).alias(name) for name in RULES])
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, **risk) -> DataFrame:
-    """Rows (doc, stats, base_failed, kept): ``doc`` holds all columns of the input row.
+def judge_quality(docs: DataFrame, labels: DataFrame, **risk) -> tuple[DataFrame, DataFrame]:
+    """(``docs`` as a stored scan, one verdict per row of it): at (the row's address), id, stats, base_failed, kept.
 
     A document that fails the base rules is not kept. An empty or null text has zero counts and fails.
     """
-    cutoffs = materialize(learn_cutoffs(docs, labels, **risk))
+    docs = stored(docs)
+    counted = written(docs.select(address().alias("at"), F.col("doc_id").alias("id"), "lang",
+                                  text_stats(F.col("text")).alias("stats")), "text-stats")
+    cutoffs = materialize(learn_cutoffs(counted, labels, **risk))
     few = F.broadcast if has_at_most(cutoffs, 10_000) else (lambda df: df)
-    limits = few(cutoffs.select(F.col("lang").alias("_lang"), F.struct(*RULES).alias("_limits")))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("lang").alias("_of"), text_stats(F.col("text")).alias("stats"))
-    judged = rows.join(limits, F.col("_of").eqNullSafe(F.col("_lang")), "left")
-    over = [F.coalesce(share(F.col("stats")) > F.col(f"_limits.{name}"), F.lit(False)) for name, share in RULES.items()]
-    rejected = over[0]
-    for o in over[1:]:
-        rejected = rejected | o
-    return judged.select("doc", "stats", base_failed(F.col("stats")).alias("base_failed"),
-                         (~base_failed(F.col("stats")) & ~rejected).alias("kept"))
+    limits = few(cutoffs.select(F.col("lang").alias("_lang"), F.struct(*RULES).alias("limits")))
+    stats = F.col("stats")
+    over = [F.coalesce(share(stats) > F.col(f"limits.{name}"), F.lit(False)) for name, share in RULES.items()]
+    judged = counted.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    return docs, judged.select("at", "id", "stats", base_failed(stats).alias("base_failed"),
+                               (~base_failed(stats) & ~F.array_contains(F.array(*over), True)).alias("kept"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, **risk) -> DataFrame:
+    """Rows of ``docs`` that the rules keep, with its columns."""
+    docs, verdicts = judge_quality(docs, labels, **risk)
+    return without(docs, verdicts.where(~F.col("kept")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import exact_dedup, packing, quality_rules, url_rules, web_archive
+from . import exact_dedup, grading, language, mixing, near_duplicates, packing, quality_rules, repeated_strings, url_rules, web_archive
 
 URL_RULES = [
     ("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -39,9 +39,9 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word and line counts of every document, and whether the quality rules keep it."""
-    judged = quality_rules.judge_quality(read(spark, folder, "documents", "doc_id", "text", "lang"),
-                                         read(spark, folder, "labels", "doc_id", "quality"))
-    return judged.select("doc.doc_id", *[f"stats.{c}" for c in (
+    _, judged = quality_rules.judge_quality(read(spark, folder, "documents", "doc_id", "text", "lang"),
+                                            read(spark, folder, "labels", "doc_id", "quality"))
+    return judged.select(F.col("id").alias("doc_id"), *[f"stats.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")], "base_failed", "kept")
 
 
@@ -55,3 +55,39 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut into sequences whose lengths are powers of two."""
     pieces = packing.pack(read(spark, folder, "documents", "doc_id", "text"), word_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by a model that learned from three quarters of them, split by a checksum of the id."""
+    docs = read(spark, folder, "documents", "doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language.fit(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling probability and draw of every document, for evener sources, languages and topics."""
+    _, drawn = mixing.mix_sources(read(spark, folder, "documents", "doc_id", "text", "source", "lang"))
+    return drawn.select(F.col("id").alias("doc_id"), "source", "lang", "topic", "tokens", "probability", "sampled")
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document: 0 toxic, 1 poor, 2 good; selected if it is more likely good than not."""
+    docs = read(spark, folder, "documents", "doc_id", "text")
+    rating = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    rated = docs.join(read(spark, folder, "labels", "doc_id", "quality", "toxic").select("doc_id", rating.alias("grade")), "doc_id")
+    return grading.grade(docs, grading.fit(rated, grades=3), wanted=2)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id it is linked to by near-duplicate texts."""
+    _, rows = near_duplicates.find_groups(read(spark, folder, "documents", "doc_id", "text"))
+    return rows.select(F.col("id").alias("doc_id"), F.col("n_shingles").cast("long"), F.col("first_id").alias("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without strings of 400 bytes that occur elsewhere."""
+    rows = repeated_strings.remove_repeats(read(spark, folder, "documents", "doc_id", "text"))
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return rows.select("doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

@@ -133,3 +133,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_output_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows of the stored table ``docs`` whose address is not in ``dropped.at``, with the columns of ``docs``."""
+    rows = docs.select(F.struct("*").alias("doc"), address().alias("at"))
+    return rows.join(dropped.select("at").hint("shuffle_hash"), "at", "left_anti").select("doc.*")

@@ -44,11 +44,12 @@ def test_cutoffs_hold_their_risk_and_are_off_without_labels(spark):
     docs = spark.createDataFrame(good + loud + few + [(None, None, None), (1, prose(1, 40), "en")], "doc_id long, text string, lang string")
     docs = docs.withColumn("stats", F.lit("clash"))
     labels = spark.createDataFrame([(i, 1) for i in range(3000)] + [(5000, 0), (None, 1), (6000, 1), (1, None)], "doc_id long, quality int")
-    judged = rules.judge_quality(docs, labels)
-    kept = {r[0]: r[1] for r in judged.select("doc.doc_id", "kept").collect()}
-    assert judged.count() == docs.count() and judged.select("doc.*").columns == docs.columns
+    _, judged = rules.judge_quality(docs, labels)
+    kept = {r.id: r.kept for r in judged.collect()}
+    good = rules.keep_good(docs, labels)
+    assert judged.count() == docs.count() and good.columns == docs.columns and good.count() == 3021
     assert all(kept[i] for i in range(3000)), "clean documents stay"
     assert not any(kept[5000 + i] for i in range(20)), "a language with enough labels gets a cutoff"
     assert all(kept[6000 + i] for i in range(20)), "one with too few keeps its documents"
     assert kept[None] is False
-    assert rules.judge_quality(docs.limit(0), labels.limit(0)).count() == 0
+    assert rules.keep_good(docs.limit(0), labels.limit(0)).count() == 0
