@@ -8,19 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 8-4-4-4-12 lower-case hexadecimal digits with hyphens.
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 # Date, 'T' or a space, time, optional fraction up to 6 digits, optional 'Z' or +-HH:MM.
 ISO_TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Optionally signed decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 NUMERIC_VARIANT_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-INTEGRAL_VARIANT_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 
 
 def parse_wall_clock(text: Column) -> Column:
@@ -43,6 +42,16 @@ def is_uuid(text: Column) -> Column:
     return F.lower(text).rlike(UUID_PATTERN)
 
 
+def parse_object(text: Column, fields: str) -> Column:
+    """``text`` as a struct of ``fields`` (DDL), or NULL unless it is exactly one JSON object.
+
+    Fields declared as strings keep numbers and nested values as they were written; of a repeated
+    field the last counts. Wrapped in brackets, text after the object no longer goes unnoticed.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>")
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def json_field(doc: Column, name: str) -> Column:
     """The raw value of top-level field ``name`` of a parsed JSON document, as a variant.
 
@@ -78,11 +87,10 @@ def is_js_falsy(value: Column) -> Column:
     )
 
 
-def json_count(value: Column) -> Column:
-    """A JSON integer, or a string of decimal digits, as bigint; anything else NULL."""
-    kind = variant_type(value)
-    text = variant_text(value)
-    return (
-        F.when(kind.rlike(INTEGRAL_VARIANT_TYPES), text.try_cast("bigint"))
-        .when((kind == "STRING") & text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
-    )
+def json_count(text: Column, value: Column) -> Column:
+    """A JSON integer, or a string of decimal digits, as bigint; anything else NULL.
+
+    ``text`` is the value as it was written, ``value`` the same as a variant, which tells its type.
+    """
+    digits = F.when(variant_type(value) == "STRING", text.rlike(r"^[0-9]+\z")).otherwise(text.rlike(r"^-?[0-9]+\z"))
+    return F.when(digits, text.try_cast("bigint"))

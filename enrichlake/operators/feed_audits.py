@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.parsing import parse_object
 from ..functions.exact import exact_percentage, micros_between, MICROS_PER_MINUTE
 from ..schemas import JOB_FIELDS, KEY
 from ..sources.feed import arrival_seq
@@ -60,7 +61,7 @@ def duplicate_feed_records(checked_valid: DataFrame, bronze: DataFrame) -> DataF
 
 def payload_field_drift(records: DataFrame) -> DataFrame:
     """Top-level field names of the object records, how often each occurs, and their kind."""
-    keys = F.json_object_keys("record")
+    keys = F.when(parse_object(F.col("record"), f"{JOB_FIELDS[0]} string").isNotNull(), F.json_object_keys("record"))
     objects = records.select(keys.alias("keys")).where(F.col("keys").isNotNull())
     total = objects.agg(F.count(F.lit(1)).alias("_objects"))
     fields = objects.select(F.explode(F.array_distinct("keys")).alias("field")).groupBy("field").agg(

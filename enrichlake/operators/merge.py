@@ -43,9 +43,9 @@ def _approx_bytes(df: DataFrame):
 def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
-    One job over at most ``max_rows + 1`` rows, so the check itself stays bounded.
+    One aggregate: every task sends its count and byte total, never rows.
     """
-    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_approx_bytes(df)).alias("b")).collect()[0]
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_approx_bytes(df)).alias("b")).collect()[0]
     return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 

@@ -87,7 +87,7 @@ def with_session_start(df: DataFrame, groups: list[str], ts: str, gap_seconds: i
     ).select(*groups, "_bucket", "_first_starts", "_carry")
     joined = b.join(per, [*groups, "_bucket"], "left")
     start = F.coalesce(F.col("_lstart"), F.when(F.col("_lprev").isNull() & F.col("_first_starts"), F.col(ts)))
-    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = local.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     joined = joined.withColumn("_start", start).withColumn("_running", F.max("_start").over(upto))
     return joined.withColumn(out, F.coalesce("_running", "_carry")).drop(
         "_bucket", "_lprev", "_lstart", "_first_starts", "_carry", "_start", "_running"

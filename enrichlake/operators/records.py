@@ -14,6 +14,7 @@ from ..functions.parsing import (
     is_js_falsy,
     is_uuid,
     json_field,
+    parse_object,
     parse_int32,
     parse_wall_clock,
     variant_text,
@@ -55,11 +56,8 @@ def _reason_checks() -> list[tuple[str, Column]]:
 
 
 def _with_doc(records: DataFrame) -> DataFrame:
-    # Valid JSON whose first non-blank character is '{' is an object.
-    doc = F.try_parse_json("record")
-    return records.withColumn("_doc", doc).withColumn(
-        "_obj", F.col("_doc").isNotNull() & F.col("record").rlike(r"^\s*\{")
-    )
+    one_object = parse_object(F.col("record"), f"{JOB_FIELDS[0]} string").isNotNull()
+    return records.withColumn("_doc", F.try_parse_json("record")).withColumn("_obj", F.col("_doc").isNotNull() & one_object)
 
 
 def _fields_once(df: DataFrame, fields: dict) -> DataFrame:
@@ -79,18 +77,15 @@ def extract_fields(records: DataFrame) -> DataFrame:
     Strings are taken unquoted, other JSON values as JSON text, explicit nulls as NULL. An absent
     ``total_contatos`` gives '0'. A record that is not a JSON object gives NULL in all eight.
     """
-    df = _with_doc(records)
-    fields = {}
-    for name in JOB_FIELDS:
-        if name == "total_contatos":
-            # Only the count tells an absent field ('0') from an explicit null (NULL).
-            value = json_field(F.col("_doc"), name)
-            text = F.when(value.isNull(), F.lit("0")).otherwise(variant_text(value))
-        else:
-            text = F.try_variant_get(F.col("_doc"), f"$.{name}", "string")
-        fields[name] = F.when(F.col("_obj"), text)
+    read = parse_object(F.col("record"), ", ".join(f"{name} string" for name in JOB_FIELDS))
+    df = _fields_once(records, {"_read": read})
+    fields = {name: F.col(f"_read.{name}") for name in JOB_FIELDS}
+    # Only the count tells an absent field ('0') from an explicit null (NULL).
+    absent = F.col("_read").isNotNull() & fields["total_contatos"].isNull() & ~F.array_contains(
+        F.json_object_keys("record"), "total_contatos")
+    fields["total_contatos"] = F.when(absent, F.lit("0")).otherwise(fields["total_contatos"])
     fields["payload_original"] = F.col("record")
-    return _fields_once(df, fields)
+    return _fields_once(df, fields).drop("_read")
 
 
 def resolve_aliases(records: DataFrame) -> DataFrame:

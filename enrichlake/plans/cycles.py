@@ -59,11 +59,11 @@ def write_with_actions(df: DataFrame, path: str, schema, name: str) -> tuple[Dat
 
 
 def quarantine(checked: DataFrame, path: str) -> int:
-    """Append the rejected records, with their reasons, to the quarantine table."""
+    """Write the rejected records, with their reasons, to the cycle's own quarantine folder; a replay replaces it."""
     obs = Observation("quarantine")
     rows = rejected(checked).select("fetch_id", "pos", "batch_id", "payload_original", "reasons")
-    write_table(rows.observe(obs, F.count(F.lit(1)).alias("n")), path, mode="append")
-    LOG.info("quarantine: %s rejected records appended to %s", obs.get["n"], path)
+    write_table(rows.observe(obs, F.count(F.lit(1)).alias("n")), path)
+    LOG.info("quarantine: %s rejected records written to %s", obs.get["n"], path)
     return int(obs.get["n"])
 
 
@@ -97,8 +97,10 @@ def refresh_serving_tables(gold: DataFrame, out: str, limit: int = 10) -> DataFr
 
 
 def append_log(logs_path: str, facts: DataFrame) -> DataFrame:
-    """Append one run-log row per fetch cycle in ``facts``."""
+    """Append one run-log row per fetch cycle in ``facts``; cycles that the log already has are left out."""
     rows = run_log_rows(facts).select(*RUN_LOG_COLUMNS, "batch_id")
+    logged = materialize(read_table(_spark(facts), logs_path, rows.schema).select("batch_id").distinct())
+    rows = materialize(rows.join(logged, "batch_id", "left_anti").select(rows.columns))
     write_table(rows, logs_path, mode="append")
     return rows
 

@@ -55,8 +55,8 @@ def land_pages(pages: DataFrame, path: str, mode: str = "append") -> None:
 #
 # Registered as a Python data source, ``paged_feed``. The driver asks for page 1 to learn
 # ``meta.total_pages``; each input partition then fetches a range of pages on an executor. Throttled
-# answers (429) are retried a bounded number of times after the server's hint; other errors are
-# landed as they are, so the fetch log keeps them.
+# answers (429) are retried a bounded number of times after the server's hint. Either every page is
+# read or the load fails.
 
 try:
     from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -66,45 +66,83 @@ except ImportError:  # pragma: no cover - only on Spark builds without Python da
     InputPartition = object
 
 
-def _fetch(url: str, token: str, page: int, limit: int, timeout: float, retries: int, wait: float):
+def _get(target: str, token: str, timeout: float) -> tuple[int, str]:
+    """(HTTP status, body) of one request; other addresses than http(s) are files in any shared store."""
     import urllib.error
     import urllib.request
 
+    if not target.startswith("http"):
+        from pyarrow import fs
+
+        store, path = fs.FileSystem.from_uri(target)
+        try:
+            with store.open_input_file(path) as file:
+                return 200, file.read().decode("utf-8")
+        except FileNotFoundError as err:
+            return 404, str(err)
+    request = urllib.request.Request(target, headers={"Authorization": f"Bearer {token}"})
+    try:
+        with urllib.request.urlopen(request, timeout=timeout) as resp:
+            return resp.status, resp.read().decode("utf-8")
+    except urllib.error.HTTPError as err:
+        return err.code, err.read().decode("utf-8", errors="replace")
+    except urllib.error.URLError as err:
+        return 0, str(err.reason)
+
+
+def _pause(body: str, default: float) -> float:
+    """Seconds a throttled answer asks to wait (``retry_after``), else ``default``."""
+    try:
+        return float(json.loads(body)["retry_after"])
+    except (ValueError, KeyError, TypeError):
+        return default
+
+
+def fetch_page(url: str, token: str, page: int, limit: int, timeout: float, retries: int, wait: float, get=_get) -> str:
+    """Body of one page. Throttling, server errors and lost connections are retried; a page that still
+    has no 200 answer fails the load, since a feed with a missing page must not look complete."""
     # A URL with a {page} placeholder (a mirrored or file-backed feed) names each page itself.
     target = url.format(page=page, limit=limit) if "{page}" in url else f"{url}?page={page}&limit={limit}"
-    request = urllib.request.Request(target, headers={"Authorization": f"Bearer {token}"})
     for attempt in range(retries + 1):
-        try:
-            with urllib.request.urlopen(request, timeout=timeout) as resp:
-                return resp.status or 200, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            body = err.read().decode("utf-8", errors="replace")
-            if err.code == 429 and attempt < retries:
-                time.sleep(wait)
-                continue
-            return err.code, body
-        except urllib.error.URLError as err:
-            if attempt < retries and not target.startswith("file:"):
-                time.sleep(wait)
-                continue
-            return 400, json.dumps({"error": str(err.reason)})
-    raise RuntimeError("unreachable")
-
-
-def _envelope_row(fetch_id, batch_id, page, limit, status, body):
-    meta, data, error = None, None, None
-    if status == 200:
-        doc = json.loads(body)
-        m = doc.get("meta") or {}
-        meta = (
-            m.get("page"), m.get("limit"), m.get("total_items"), m.get("total_pages"),
-            m.get("has_next"), m.get("has_previous"),
-        )
-        items = doc.get("data")
-        data = None if items is None else [json.dumps(x, ensure_ascii=False) for x in items]
-    else:
-        error = body
-    return (fetch_id, batch_id, "workflow", None, page, limit, status, meta, data, error)
+        status, body = get(target, token, timeout)
+        if status == 200:
+            return body
+        if attempt == retries or not (status in (0, 429) or status >= 500):
+            break
+        time.sleep(_pause(body, wait))
+    raise RuntimeError(f"page {page} of the feed has no answer: status {status}, {body[:200]}")
+
+
+def record_texts(body: str) -> list[str] | None:
+    """The elements of the envelope's ``data``, each exactly as it was received; None if it is null or absent."""
+    decoder, blanks = json.JSONDecoder(), " \t\r\n"
+
+    def skip(i: int, more: str = "") -> int:
+        while body[i] in blanks + more:
+            i += 1
+        return i
+
+    i, found = skip(0, "{"), None
+    while body[i] != "}":
+        name, i = decoder.raw_decode(body, i)
+        i = skip(i, ":")
+        if name == "data" and body[i] == "[":
+            found, i = [], skip(i + 1)
+            while body[i] != "]":
+                _, end = decoder.raw_decode(body, i)
+                found.append(body[i:end])
+                i = skip(end, ",")
+            i += 1
+        else:
+            _, i = decoder.raw_decode(body, i)
+        i = skip(i, ",")
+    return found
+
+
+def _envelope_row(fetch_id, batch_id, page, limit, body, fetched_at):
+    m = json.loads(body).get("meta") or {}
+    meta = tuple(m.get(k) for k in ("page", "limit", "total_items", "total_pages", "has_next", "has_previous"))
+    return (fetch_id, batch_id, "workflow", fetched_at, page, limit, 200, meta, record_texts(body), None)
 
 
 class _PageRange(InputPartition):
@@ -124,11 +162,11 @@ class PagedFeedReader(DataSourceReader):
         self.retries = int(options.get("retries", 3))
         self.wait = float(options.get("retry_wait", 5))
 
+    def _page(self, page: int) -> str:
+        return fetch_page(self.url, self.token, page, self.limit, self.timeout, self.retries, self.wait)
+
     def partitions(self):
-        status, body = _fetch(self.url, self.token, 1, self.limit, self.timeout, self.retries, self.wait)
-        total = 1
-        if status == 200:
-            total = (json.loads(body).get("meta") or {}).get("total_pages") or 1
+        total = (json.loads(self._page(1)).get("meta") or {}).get("total_pages") or 1
         if self.max_pages:
             total = min(total, self.max_pages)
         step = self.pages_per_partition
@@ -138,10 +176,8 @@ class PagedFeedReader(DataSourceReader):
         import datetime
 
         for page in range(partition.first, partition.last + 1):
-            status, body = _fetch(self.url, self.token, page, self.limit, self.timeout, self.retries, self.wait)
-            row = list(_envelope_row(self.batch_id * 1_000_000 + page, self.batch_id, page, self.limit, status, body))
-            row[3] = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-            yield tuple(row)
+            body, now = self._page(page), datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+            yield _envelope_row(self.batch_id * 1_000_000 + page, self.batch_id, page, self.limit, body, now)
 
 
 class PagedFeedDataSource(DataSource):
@@ -177,3 +213,13 @@ def read_paged_source(spark: SparkSession, url: str, token: str, limit: int = 10
     if max_pages:
         reader = reader.option("max_pages", str(max_pages))
     return reader.load()
+
+
+def land_feed(spark: SparkSession, url: str, token: str, landing: str, limit: int = 100, max_pages: int | None = None,
+              batch_id: int = 0) -> DataFrame:
+    """Fetch the whole feed once, store its pages under ``landing`` and return the landed table.
+
+    Streams and batch jobs then read ``landing``; nothing is stored unless every page was fetched.
+    """
+    land_pages(read_paged_source(spark, url, token, limit, max_pages, batch_id), landing)
+    return read_landed_pages(spark, landing)

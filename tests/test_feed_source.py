@@ -4,7 +4,10 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from enrichlake.operators.records import validate_records
+from enrichlake.sources import feed
 from enrichlake.sources.feed import read_paged_source
 
 
@@ -37,10 +40,28 @@ def test_reads_every_page(spark):
     assert first.count() == 1
 
 
-def test_missing_page_is_landed_as_an_error(spark):
+@pytest.mark.parametrize("missing", [1, 2])
+def test_a_feed_with_a_missing_page_fails(spark, missing):
     folder = tempfile.mkdtemp(prefix="feed-")
     _write_feed(folder, pages=3, per_page=4)
-    os.remove(os.path.join(folder, "page-2.json"))
-    rows = {r["request_page"]: r for r in read_paged_source(spark, f"file://{folder}/page-{{page}}.json", "t", 4).collect()}
-    assert rows[2]["http_status"] == 400 and rows[2]["data"] is None and rows[2]["error_body"]
-    assert rows[1]["http_status"] == 200 and len(rows[1]["data"]) == 4
+    os.remove(os.path.join(folder, f"page-{missing}.json"))
+    landing = os.path.join(folder, "landing")
+    with pytest.raises(Exception, match=f"page {missing} of the feed has no answer"):
+        feed.land_feed(spark, f"file://{folder}/page-{{page}}.json", "t", landing, 4)
+    assert feed.read_landed_pages(spark, landing).count() == 0
+
+
+def test_throttled_page_waits_as_told_then_fails(monkeypatch):
+    waits = []
+    monkeypatch.setattr(feed.time, "sleep", waits.append)
+    answers = iter([(429, '{"retry_after": 7}'), (429, "busy"), (200, "{}")])
+    ask = lambda get: feed.fetch_page("http://feed", "t", 3, 10, 1, 2, 5, get)
+    assert ask(lambda *a: next(answers)) == "{}" and waits == [7, 5]
+    with pytest.raises(RuntimeError, match="page 3 .* status 429"):
+        ask(lambda *a: (429, '{"retry_after": 1}'))
+
+
+def test_records_keep_their_text():
+    body = '{"meta": {"data": [1]}, "data": [ {"b": 1.0,  "a": "\\u00e9"} , null,{} ] , "x": "]"}'
+    assert feed.record_texts(body) == ['{"b": 1.0,  "a": "\\u00e9"}', "null", "{}"]
+    assert feed.record_texts('{"data":[]}') == [] and feed.record_texts('{"data": null}') is feed.record_texts("{}") is None
