@@ -129,7 +129,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         empty = pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
         return pa.Table.from_batches(out, empty) if out else empty.empty_table()
 
-    refined = count_keys(rows.select("slice", "content").groupBy("slice").cogroup(covers.groupBy("slice")).applyInArrow(refine, BLOCKS), False)
+    # Both passes group the same columns of the texts, so Spark shuffles them once.
+    refined = count_keys(rows.groupBy("slice").cogroup(covers.groupBy("slice")).applyInArrow(refine, BLOCKS), False)
     answered = covers.withColumn("whole", F.lit(True)).unionByName(refined.withColumn("whole", F.lit(False)))
 
     run = StructType([StructField("start", LongType()), StructField("end", LongType())])
