@@ -75,7 +75,8 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document: 0 toxic, 1 poor, 2 good; selected if it is more likely good than not."""
     docs = read(spark, folder, "documents", "doc_id", "text")
     rating = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    rated = docs.join(read(spark, folder, "labels", "doc_id", "quality", "toxic").select("doc_id", rating.alias("grade")), "doc_id")
+    ratings = read(spark, folder, "labels", "doc_id", "quality", "toxic").select("doc_id", rating.alias("grade"))
+    rated = grading.with_ratings(docs, ratings)
     return grading.grade(docs, grading.fit(rated, grades=3), wanted=2)
 
 
