@@ -96,13 +96,11 @@ def refresh_serving_tables(gold: DataFrame, out: str, limit: int = 10) -> DataFr
     return spark.createDataFrame(counts, "serving_table string, linhas bigint")
 
 
-def append_log(logs_path: str, facts: DataFrame) -> DataFrame:
+def append_log(logs_path: str, facts: DataFrame) -> None:
     """Append one run-log row per fetch cycle in ``facts``; cycles that the log already has are left out."""
     rows = run_log_rows(facts).select(*RUN_LOG_COLUMNS, "batch_id")
-    logged = materialize(read_table(_spark(facts), logs_path, rows.schema).select("batch_id").distinct())
-    rows = materialize(rows.join(logged, "batch_id", "left_anti").select(rows.columns))
-    write_table(rows, logs_path, mode="append")
-    return rows
+    logged = read_table(_spark(facts), logs_path, rows.schema).select("batch_id")
+    write_table(rows.join(logged, "batch_id", "left_anti").select(rows.columns), logs_path, mode="append")
 
 
 def ingest_feed_to_bronze(pages: DataFrame, bronze: DataFrame, now, out: str) -> CycleResult:
