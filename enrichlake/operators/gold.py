@@ -6,8 +6,8 @@
 * ``gold_force_complete`` - the polling script's: PROCESSING jobs become completed placeholders.
 * ``gold_repair`` and ``gold_backfill`` - the manual fix-up.
 
-Each is one keyed join of bronze and gold (bronze rows are unique per key), so the plan is one
-shuffle of each side on the key, or none on gold's side when the bronze side is small and broadcast.
+Bronze rows are unique per key. The two upserts find the changed keys from keys and times alone, then
+merge just those rows into gold: a small change set is broadcast and leaves gold unshuffled.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from ..functions.derive import (
 )
 from ..schemas import GOLD_COLUMNS, KEY
 from ..sources.tables import materialize
-from .merge import DEFAULT_BROADCAST_ROWS, has_at_most
+from .merge import CHANGE_PREFIX, DEFAULT_BROADCAST_ROWS, changed, has_at_most, upsert
 
 SOURCE_COLUMNS = [
     "id_enriquecimento",
@@ -98,49 +98,28 @@ def changed_by_load_time(bronze: DataFrame, gold: DataFrame) -> DataFrame:
     return joined.where(F.col("_in_gold").isNull() | newer).select(*bronze.columns)
 
 
-def _bronze_side(bronze: DataFrame) -> DataFrame:
-    cols = SOURCE_COLUMNS + ["dw_updated_at"]
-    return bronze.select(*[F.col(c).alias("b_" + c) if c != KEY else F.col(c) for c in cols]) \
-        .withColumn("_in_bronze", F.lit(True))
+def _changed(bronze: DataFrame, gold: DataFrame, bronze_time: str, gold_time: str, touched: DataFrame | None,
+             max_broadcast_rows: int) -> DataFrame:
+    """Bronze rows that gold lacks or holds in an older state.
 
+    Only keys and times of the two tables meet; full rows are read for the changed keys alone.
+    """
+    def small(keys: DataFrame) -> DataFrame:
+        keys = materialize(keys)
+        return F.broadcast(keys) if has_at_most(keys, max_broadcast_rows) else keys
 
-def _joined(bronze: DataFrame, gold: DataFrame, touched: DataFrame | None, max_broadcast_rows: int) -> DataFrame:
-    """Gold beside its bronze row: a full outer join, or, when only ``touched`` keys can change and
-    they are few, a map-side join of gold with those bronze rows broadcast."""
-    g = gold.withColumn("_in_gold", F.lit(True))
-    if touched is None:
-        return g.join(_bronze_side(bronze), KEY, "full")
-    keys = materialize(touched.select(KEY).distinct())
-    if not has_at_most(keys, max_broadcast_rows):
-        return g.join(_bronze_side(bronze.join(keys, KEY, "left_semi")), KEY, "full")
-    small = materialize(_bronze_side(bronze.join(F.broadcast(keys), KEY, "left_semi")))
-    matched = g.join(F.broadcast(small), KEY, "left")
-    existing = gold.select(KEY).join(F.broadcast(keys), KEY, "left_semi")
-    missing = small.join(existing, KEY, "left_anti")
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in gold.schema.fields if f.name != KEY]
-    added = missing.select(KEY, *nulls, F.lit(None).cast("boolean").alias("_in_gold"), *[c for c in small.columns if c != KEY])
-    return matched.unionByName(added)
-
+    times, held = bronze.select(KEY, bronze_time), gold.select(KEY, F.col(gold_time).alias("_held"), F.lit(True).alias("_in_gold"))
+    if touched is not None:
+        keys = small(touched.select(KEY).distinct())
+        times, held = times.join(keys, KEY, "left_semi"), held.join(keys, KEY, "left_semi")
+    newer = F.coalesce(F.col(bronze_time) > F.col("_held"), F.lit(False))
+    keys = times.join(held, KEY, "left").where(F.col("_in_gold").isNull() | newer).select(KEY)
+    return bronze.join(small(keys), KEY, "left_semi").select(*SOURCE_COLUMNS)
 
-def _full_merge(bronze: DataFrame, gold: DataFrame, take: Column, projection: dict[str, Column], now,
-                touched: DataFrame | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Bronze beside gold on the key; rows where ``take`` holds get ``projection``.
 
-    Returns gold's columns plus ``_action`` ('insert', 'update' or NULL).
-    """
-    joined = _joined(bronze, gold, touched, max_broadcast_rows)
-    in_gold, in_bronze = F.col("_in_gold").isNotNull(), F.col("_in_bronze").isNotNull()
-    write = in_bronze & (~in_gold | F.coalesce(take, F.lit(False)))
-    ts = _now(now)
-    cols = []
-    for c in GOLD_COLUMNS:
-        if c == KEY:
-            cols.append(F.col(KEY))
-            continue
-        new = ts if c == "data_atualizacao_dw" else projection[c]
-        cols.append(F.when(write, new).otherwise(F.col(c)).alias(c))
-    action = F.when(write & in_gold, F.lit("update")).when(write, F.lit("insert"))
-    return joined.select(*cols, action.alias("_action"))
+def _projected(rule: str, now) -> dict[str, Column]:
+    """The gold columns of a changed bronze row inside a merge."""
+    return {**gold_projection(CHANGE_PREFIX, rule), "data_atualizacao_dw": _now(now)}
 
 
 def gold_upsert_event_time(bronze: DataFrame, gold: DataFrame, now, touched: DataFrame | None = None,
@@ -151,57 +130,39 @@ def gold_upsert_event_time(bronze: DataFrame, gold: DataFrame, now, touched: Dat
     every other bronze row was already compared with this gold by an earlier merge, as in a
     continuous pipeline after its first cycle. Returns the new gold plus ``_action``.
     """
-    take = F.col("b_data_atualizacao") > F.col("data_atualizacao")
-    return _full_merge(bronze, gold, take, gold_projection("b_", "canonical"), now, touched, max_broadcast_rows)
+    changes = _changed(bronze, gold, "data_atualizacao", "data_atualizacao", touched, max_broadcast_rows)
+    new = _projected("canonical", now)
+    written = {c: v for c, v in new.items() if c != KEY}
+    return upsert(gold, changes, KEY, written, written, GOLD_COLUMNS, max_broadcast_rows)
 
 
-def gold_upsert_load_time(bronze: DataFrame, gold: DataFrame, now) -> DataFrame:
+def gold_upsert_load_time(bronze: DataFrame, gold: DataFrame, now, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Write gold rows of bronze jobs loaded after gold's copy; an update keeps gold's workspace."""
-    take = F.col("b_dw_updated_at") > F.col("data_atualizacao_dw")
-    projection = gold_projection("b_", "null_preserving")
-    keep_when_present = F.col("_in_gold").isNotNull()
-    for c in ("id_workspace", "nome_workspace"):
-        projection[c] = F.when(keep_when_present, F.col(c)).otherwise(projection[c])
-    return _full_merge(bronze, gold, take, projection, now)
+    changes = _changed(bronze, gold, "dw_updated_at", "data_atualizacao_dw", None, max_broadcast_rows)
+    new = _projected("null_preserving", now)
+    kept = (KEY, "id_workspace", "nome_workspace")
+    return upsert(gold, changes, KEY, {c: v for c, v in new.items() if c not in kept}, new, GOLD_COLUMNS, max_broadcast_rows)
 
 
-def gold_force_complete(bronze: DataFrame, gold: DataFrame, now) -> DataFrame:
+def gold_force_complete(bronze: DataFrame, gold: DataFrame, now, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """PROCESSING bronze jobs become CONCLUIDO placeholders; existing rows only change status.
 
     A new key gets the eight source columns with its type untranslated, zero metrics, success true,
     retry false and the half-open size bucket.
     """
-    processing = bronze.where(F.col("status_processamento") == "PROCESSING")
-    b = processing.select(*[F.col(c).alias("b_" + c) if c != KEY else F.col(c) for c in SOURCE_COLUMNS]) \
-        .withColumn("_in_bronze", F.lit(True))
-    g = gold.withColumn("_in_gold", F.lit(True))
-    joined = g.join(b, KEY, "full")
-    in_gold, in_bronze = F.col("_in_gold").isNotNull(), F.col("_in_bronze").isNotNull()
+    processing = bronze.where(F.col("status_processamento") == "PROCESSING").select(*SOURCE_COLUMNS)
     placeholder = {
-        "id_workspace": F.col("b_id_workspace"),
-        "nome_workspace": F.col("b_nome_workspace"),
-        "total_contatos": F.col("b_total_contatos"),
-        "tipo_contato": F.col("b_tipo_contato"),
+        **{c: changed(c) for c in SOURCE_COLUMNS if c != KEY},
         "status_processamento": F.lit("CONCLUIDO"),
-        "data_criacao": F.col("b_data_criacao"),
-        "data_atualizacao": F.col("b_data_atualizacao"),
         "duracao_processamento_minutos": F.lit(Decimal("0.00")).cast("decimal(10,2)"),
         "tempo_por_contato_minutos": F.lit(Decimal("0.0000")).cast("decimal(10,4)"),
         "processamento_sucesso": F.lit(True),
-        "categoria_tamanho_job": size_category(F.col("b_total_contatos"), "half_open"),
+        "categoria_tamanho_job": size_category(changed("total_contatos"), "half_open"),
         "necessita_reprocessamento": F.lit(False),
         "data_atualizacao_dw": _now(now),
     }
-    cols = []
-    for c in GOLD_COLUMNS:
-        if c == KEY:
-            cols.append(F.col(KEY))
-        elif c == "status_processamento":
-            cols.append(F.when(in_bronze, F.lit("CONCLUIDO")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.when(in_bronze & ~in_gold, placeholder[c]).otherwise(F.col(c)).alias(c))
-    action = F.when(in_bronze & in_gold, F.lit("update")).when(in_bronze, F.lit("insert"))
-    return joined.select(*cols, action.alias("_action"))
+    on_match = {"status_processamento": F.lit("CONCLUIDO")}
+    return upsert(gold, processing, KEY, on_match, placeholder, GOLD_COLUMNS, max_broadcast_rows)
 
 
 def needs_repair() -> Column:

@@ -141,13 +141,14 @@ def _facts_for(pages: DataFrame, checked: DataFrame, gold_rows: int) -> DataFram
 
 
 def canonical_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str,
-                    incremental: bool = False) -> CycleResult:
+                    incremental: bool = False, serving_path: str | None = None) -> CycleResult:
     """Default mode: extraction, last-arrival bronze upsert, event-time gold merge, flag, log, serve.
 
     The upserted bronze is not written on its own: the gold merge reads it from its lineage (its
     change set is already checkpointed), gold is written, and then bronze is written once, flagged.
     With ``incremental`` (bronze and gold left by an earlier cycle of the same pipeline) the gold
-    merge compares only the keys this cycle loaded.
+    merge compares only the keys this cycle loaded. The dashboard tables go to ``serving_path``, or
+    beside the cycle's other tables.
     """
     checked = checked_batch(pages)
     rejects = quarantine(checked, f"{out}/quarantine")
@@ -160,18 +161,19 @@ def canonical_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, o
     new_bronze, bcounts = write_with_actions(flagged, f"{out}/bronze_promoted", BRONZE, "bronze")
     written = gcounts["inserted"] + gcounts["updated"]
     append_log(f"{out}/run_log", _facts_for(pages, checked, written))
-    serving = refresh_serving_tables(new_gold, f"{out}/serving")
+    serving = refresh_serving_tables(new_gold, serving_path or f"{out}/serving")
     counts = {"rejected": rejects, "bronze_inserted": bcounts["inserted"], "bronze_updated": bcounts["updated"],
               "gold_inserted": gcounts["inserted"], "gold_updated": gcounts["updated"], "gold_written": written}
     return CycleResult(gold=new_gold, bronze=new_bronze, counts=counts, extras={"serving": serving})
 
 
 def workflow_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str) -> CycleResult:
-    """Workflow mode: alias-aware parsing, last-arrival bronze upsert, load-time gold merge, log."""
+    """Workflow mode: alias-aware parsing, last-arrival bronze upsert, bronze preview, load-time gold merge, log."""
     checked = checked_batch(pages, aliases=True)
     rejects = quarantine(checked, f"{out}/quarantine")
     new_bronze, bcounts = write_with_actions(bronze_upsert(bronze, typed_valid(checked), now), f"{out}/bronze", BRONZE, "bronze")
-    preview = recent_bronze_preview(new_bronze)
+    write_table(recent_bronze_preview(new_bronze), f"{out}/preview")
+    preview = _spark(bronze).read.parquet(f"{out}/preview")
     new_gold, gcounts = write_with_actions(gold_upsert_load_time(new_bronze, gold, now), f"{out}/gold", GOLD, "gold")
     written = gcounts["inserted"] + gcounts["updated"]
     append_log(f"{out}/run_log", _facts_for(pages, checked, written))
@@ -189,13 +191,17 @@ def script_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, out:
 
 
 def repair_and_backfill_gold(bronze: DataFrame, gold: DataFrame, now, out: str) -> CycleResult:
-    """The manual fix-up: repair incomplete rows, backfill missing ones, audit, sample."""
+    """The manual fix-up: repair incomplete rows, backfill missing ones, then write and log an audit and a sample."""
     repaired, rcounts = write_with_actions(gold_repair(bronze, gold, now), f"{out}/gold_repaired", GOLD, "repair")
     filled, fcounts = write_with_actions(gold_backfill(bronze, repaired, now), f"{out}/gold", GOLD, "backfill")
-    return CycleResult(
-        gold=filled, bronze=bronze, counts={"repaired": rcounts["updated"], "backfilled": fcounts["inserted"]},
-        extras={"completeness": gold_completeness(filled), "sample": latest_gold_sample(filled, 10)},
-    )
+    reports = {"completeness": gold_completeness(filled), "sample": latest_gold_sample(filled, 10)}
+    for name, report in reports.items():
+        write_table(report, f"{out}/{name}")
+        reports[name] = _spark(bronze).read.parquet(f"{out}/{name}")
+        for row in reports[name].collect():  # one row of counts; ten sampled rows
+            LOG.info("%s: %s", name, row.asDict())
+    return CycleResult(gold=filled, bronze=bronze, extras=reports,
+                       counts={"repaired": rcounts["updated"], "backfilled": fcounts["inserted"]})
 
 
 def rebuild_from_landing(pages: DataFrame, out: str) -> CycleResult:

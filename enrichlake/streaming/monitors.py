@@ -1,143 +1,115 @@
 """Streaming monitors of the feed: job counts per latest status, and hourly feed volumes.
 
-* Status counts keep each job's latest delivered record in the state store
-  (``applyInPandasWithState`` keyed by job), emit a move (old status -> new status) only when the
-  latest record changes, and fold the moves into a one-row-per-status table in ``foreachBatch``.
-  State is distributed by job key, so no status or workspace gathers in one task.
-* Feed windows add per-hour partial sums per micro-batch, and count distinct jobs per hour with a
-  streaming de-duplication of (hour, job), whose state is also distributed by key.
-
-Every sink writes per epoch (overwrite of ``epoch=N``), so a replayed micro-batch replaces its own
-output instead of adding to it. Results are read by summing the per-epoch tables.
+Each micro-batch writes a summary of its own pages: every job's latest record, the hourly sums, the distinct
+(hour, job) pairs. Summaries are such that two of them combine into the summary of both, so results are read by
+combining all of them, in any order and however late a page came.
+
+A summary replaces the folder ``epoch=N``, so a replayed micro-batch adds nothing twice. Every ``COMPACT_EVERY``
+micro-batches one takes in those before it, and a reader needs only the files from there on.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.records import parse_feed, typed_valid
 from ..schemas import FEED_PAGES, KEY
+from ..sources.tables import read_table, write_table
 
-LATEST_STATE = "fetched_at timestamp_ntz, fetch_id bigint, pos int, status string"
-MOVE = "id_enriquecimento string, old_status string, old_known boolean, new_status string"
-
-
-def _latest_record(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the job's latest record in arrival order; emit a move when it changes."""
-    best = None
-    if state.exists:
-        fetched_at, fetch_id, pos, status = state.get
-        best = (pd.Timestamp(fetched_at), fetch_id, pos, status)
-    old = best
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            seq = (pd.Timestamp(row.fetched_at), row.fetch_id, row.pos)
-            if best is None or seq > best[:3]:
-                best = (*seq, row.status_processamento)
-    if best is not old:
-        state.update((best[0].to_pydatetime(), int(best[1]), int(best[2]), best[3]))
-        yield pd.DataFrame(
-            {
-                "id_enriquecimento": [key[0]],
-                "old_status": [None if old is None else old[3]],
-                "old_known": [old is not None],
-                "new_status": [best[3]],
-            }
-        )
-
-
-def _fold_moves(moves: DataFrame, epoch: int, out: str) -> None:
-    minus = moves.where("old_known").select(F.col("old_status").alias("status_processamento"), F.lit(-1).alias("d"))
-    plus = moves.select(F.col("new_status").alias("status_processamento"), F.lit(1).alias("d"))
-    delta = minus.unionByName(plus).groupBy("status_processamento").agg(F.sum("d").cast("bigint").alias("delta"))
-    delta.write.mode("overwrite").parquet(f"{out}/deltas/epoch={epoch}")
+COMPACT_EVERY = 100
 
+Combine = Callable[[DataFrame], DataFrame]
 
-def start_status_counts(spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running job count per latest delivered status."""
-    # The state function runs in Python workers; ship it by value so they need no install of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    pages = spark.readStream.schema(FEED_PAGES).option("maxFilesPerTrigger", 1).parquet(landing)
-    valid = typed_valid(parse_feed(pages)).select(KEY, "fetched_at", "fetch_id", "pos", "status_processamento")
-    moves = valid.groupBy(KEY).applyInPandasWithState(
-        _latest_record, MOVE, LATEST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = moves.writeStream.outputMode("append").foreachBatch(lambda df, epoch: _fold_moves(df, epoch, out))
-    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "5 minutes"})).start()
+LATEST = f"{KEY} string, latest struct<fetched_at: timestamp_ntz, fetch_id: bigint, pos: int, status_processamento: string>"
+VOLUMES = ["pages_ok", "records", "valid_records", "rejected_records"]
+HOURLY = "window_start timestamp_ntz, " + ", ".join(f"{c} bigint" for c in VOLUMES)
+PAIRS = f"window_start timestamp_ntz, {KEY} string"
 
 
-def status_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Current job count per status: the sum of every epoch's moves."""
-    deltas = spark.read.schema("status_processamento string, delta bigint").parquet(f"{out}/deltas")
-    counts = deltas.groupBy("status_processamento").agg(F.sum("delta").cast("bigint").alias("jobs"))
-    return counts.where(F.col("jobs") != 0)
+def latest_records(rows: DataFrame) -> DataFrame:
+    """The last record of each job in arrival order."""
+    return rows.groupBy(KEY).agg(F.max("latest").alias("latest"))
 
 
-def _hour(ts: str):
-    return F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz")
+def hourly_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in VOLUMES])
 
 
-def _window_partials(pages: DataFrame, epoch: int, out: str) -> None:
-    ok = pages.where(F.col("http_status") == 200)
-    page_sums = pages.groupBy(_hour("fetched_at").alias("window_start")).agg(
-        F.count_if(F.col("http_status") == 200).alias("pages_ok"),
-        F.sum(F.when(F.col("http_status") == 200, F.coalesce(F.size("data"), F.lit(0))).otherwise(0)).cast("bigint").alias("records"),
-    )
-    checked = parse_feed(ok)
-    record_sums = checked.groupBy(_hour("fetched_at").alias("window_start")).agg(
-        F.count_if(F.size("reasons") == 0).alias("valid_records"),
-        F.count_if(F.size("reasons") > 0).alias("rejected_records"),
-    )
-    partial = page_sums.join(record_sums, "window_start", "left").na.fill(0, ["valid_records", "rejected_records"])
-    partial.write.mode("overwrite").parquet(f"{out}/partials/epoch={epoch}")
+def _summaries(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The summaries at ``path`` since the last one that took in all before it, up to epoch ``before``."""
+    kept = read_table(spark, path, spark.createDataFrame([], f"{schema}, epoch int").schema)
+    if before is not None:
+        kept = kept.where(F.col("epoch") < before)
+    last = kept.agg(F.max("epoch")).first()[0] or 0
+    return kept.where(F.col("epoch") >= last - last % COMPACT_EVERY).drop("epoch")
 
 
-def _new_pairs(pairs: DataFrame, epoch: int, out: str) -> None:
-    pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("distinct_keys")).write.mode("overwrite").parquet(
-        f"{out}/keys/epoch={epoch}"
-    )
+def write_summary(rows: DataFrame, epoch: int, path: str, schema: str, combine: Combine) -> None:
+    """Store what ``combine`` makes of ``rows``, and now and then of all earlier summaries as well."""
+    if epoch and epoch % COMPACT_EVERY == 0:
+        rows = rows.unionByName(_summaries(rows.sparkSession, path, schema, epoch))
+    write_table(combine(rows), f"{path}/epoch={epoch}")
 
 
-def start_feed_windows(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                       trigger: dict | None = None) -> list[StreamingQuery]:
-    """Hourly feed volumes: one stream of per-epoch partial sums, one of first-seen (hour, job) pairs."""
-    trig = trigger or {"processingTime": "5 minutes"}
+def _stream(spark: SparkSession, landing: str, checkpoint: str, trigger: dict | None, apply) -> StreamingQuery:
     pages = spark.readStream.schema(FEED_PAGES).option("maxFilesPerTrigger", 1).parquet(landing)
-    sums = (
-        pages.writeStream.foreachBatch(lambda df, epoch: _window_partials(df, epoch, out))
-        .option("checkpointLocation", f"{checkpoint}/partials").trigger(**trig).start()
-    )
-    valid = typed_valid(parse_feed(pages)).select(_hour("fetched_at").alias("window_start"), KEY)
-    firsts = valid.dropDuplicates(["window_start", KEY])
-    keys = (
-        firsts.writeStream.outputMode("append").foreachBatch(lambda df, epoch: _new_pairs(df, epoch, out))
-        .option("checkpointLocation", f"{checkpoint}/keys").trigger(**trig).start()
-    )
-    return [sums, keys]
+    writer = pages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "5 minutes"})).start()
+
+
+def _valid() -> Column:
+    return F.size("reasons") == 0
+
+
+def start_status_counts(spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep every job's latest delivered record."""
+    def apply(pages: DataFrame, epoch: int) -> None:
+        valid = typed_valid(parse_feed(pages))
+        latest = F.struct("fetched_at", "fetch_id", "pos", "status_processamento").alias("latest")
+        write_summary(valid.select(KEY, latest), epoch, f"{out}/latest", LATEST, latest_records)
+
+    return _stream(spark, landing, checkpoint, trigger, apply)
+
+
+def status_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Current job count per status, each job counted once at its latest record."""
+    latest = latest_records(_summaries(spark, f"{out}/latest", LATEST))
+    return latest.groupBy(F.col("latest.status_processamento").alias("status_processamento")).agg(F.count(F.lit(1)).alias("jobs"))
+
+
+def _hour() -> Column:
+    return F.date_trunc("hour", F.col("fetched_at")).cast("timestamp_ntz").alias("window_start")
+
+
+def start_feed_windows(spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep hourly feed volumes and the jobs seen in each hour."""
+    def apply(pages: DataFrame, epoch: int) -> None:
+        none, ok = F.lit(0).cast("bigint"), F.col("http_status") == 200
+        size = F.when(ok, F.coalesce(F.size("data"), F.lit(0))).otherwise(0)
+        of_pages = pages.select(_hour(), F.when(ok, 1).otherwise(0).alias("pages_ok"), size.alias("records"),
+                                none.alias("valid_records"), none.alias("rejected_records"))
+        checked = parse_feed(pages)
+        typed = typed_valid(checked).select(_hour(), KEY)
+        of_records = checked.select(_hour(), none.alias("pages_ok"), none.alias("records"),
+                                    F.when(_valid(), 1).otherwise(0).alias("valid_records"),
+                                    F.when(_valid(), 0).otherwise(1).alias("rejected_records"))
+        write_summary(of_pages.unionByName(of_records), epoch, f"{out}/volumes", HOURLY, hourly_sums)
+        write_summary(typed, epoch, f"{out}/jobs", PAIRS, DataFrame.distinct)
+
+    return _stream(spark, landing, checkpoint, trigger, apply)
 
 
 def feed_windows(spark: SparkSession, out: str) -> DataFrame:
-    """Hourly volumes: the per-epoch partial sums and first-seen pair counts added up."""
-    partials = spark.read.schema(
-        "window_start timestamp_ntz, pages_ok bigint, records bigint, valid_records bigint, rejected_records bigint"
-    ).parquet(f"{out}/partials")
-    sums = partials.groupBy("window_start").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ["pages_ok", "records", "valid_records", "rejected_records"]]
-    )
-    keys = spark.read.schema("window_start timestamp_ntz, distinct_keys bigint").parquet(f"{out}/keys")
-    distinct = keys.groupBy("window_start").agg(F.sum("distinct_keys").cast("bigint").alias("distinct_keys"))
-    joined = sums.join(distinct, "window_start", "left")
-    return joined.select(
+    """Hourly volumes with the exact number of distinct jobs."""
+    sums = hourly_sums(_summaries(spark, f"{out}/volumes", HOURLY))
+    jobs = _summaries(spark, f"{out}/jobs", PAIRS).distinct().groupBy("window_start").agg(F.count(F.lit(1)).alias("distinct_keys"))
+    return sums.join(jobs, "window_start", "left").select(
         "window_start",
         F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
-        "pages_ok", "records", "valid_records", "rejected_records",
+        *VOLUMES,
         F.coalesce("distinct_keys", F.lit(0).cast("bigint")).alias("distinct_keys"),
     )

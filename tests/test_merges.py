@@ -174,3 +174,24 @@ def test_size_check_counts_nested_text(spark):
     assert has_at_most(df, 10, max_bytes=100_000)
     assert not has_at_most(df, 10, max_bytes=1_000)
     assert not has_at_most(df.unionByName(df), 1)
+
+
+def test_few_changes_are_broadcast_to_gold(spark):
+    base = spark.createDataFrame([_bronze_row(k) for k in K[:6]], BRONZE)
+    gold = _gold_from(base)
+    bronze = base.unionByName(spark.createDataFrame([_bronze_row(K[7], "new")], BRONZE))
+    for merge in (gold_upsert_event_time, gold_upsert_load_time):
+        few, many = merge(bronze, gold, NOW), merge(bronze, gold, NOW, max_broadcast_rows=0)
+        assert few.exceptAll(many).count() == 0 and many.exceptAll(few).count() == 0
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (few, many)]
+        # Few changes meet gold in a broadcast join; only keys that occur in both are shuffled, to find the new ones.
+        assert "FullOuter" not in plans[0] and "BroadcastHashJoin" in plans[0] and "FullOuter" in plans[1]
+
+
+def test_repair_job_writes_its_reports(spark, tmp_path):
+    from enrichlake.plans.cycles import repair_and_backfill_gold
+
+    base = spark.createDataFrame([_bronze_row(k) for k in K[:3]], BRONZE)
+    out = repair_and_backfill_gold(base, _gold_from(base).limit(1), NOW, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/completeness").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/sample").count() == out.gold.count() == 3
