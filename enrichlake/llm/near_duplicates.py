@@ -5,7 +5,7 @@
 2. Each set orders its shingles from rare to common. Two similar sets share one of their first few shingles, and two
    of one more (the prefix principle). Small sets are entered under every pair of those, a fixed-size subset that few
    other sets have; large sets, whose pairs would be too many, under single shingles, whose lists are scanned. The size
-   that parts them minimises the keys written plus the list entries scanned.
+   that parts them minimises the keys of both kinds: by step 3, each is written once and costs one comparison.
 3. Sets under one key share that key's hub, its smallest set. Sets are compared with their hubs. Where a hub's sets are
    then not all connected, those outside its largest component are compared with all others, block by block.
 
@@ -111,17 +111,17 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _part_sizes(sets: DataFrame, percent: int) -> int:
-    """Largest size of a small set: the boundary with the least keys written and list entries scanned."""
+    """Largest size of a small set: the boundary with the least keys, each of which is written and scanned once."""
     level = F.floor(F.log(1.1, F.col("n")))
     cost = sets.groupBy(level.alias("level")).agg(
         F.max("n").alias("n"), F.sum(F.size("head") * (F.size("head") - 1) / 2).alias("pairs"),
-        F.sum("scan").alias("scan")).orderBy("level").collect()
+        F.sum("single").alias("singles")).orderBy("level").collect()
     options = [0, *[r.n for r in cost]]
-    return min(options, key=lambda x: sum(r.pairs for r in cost if r.n <= x) + sum(r.scan for r in cost if 100 * r.n > percent * x))
+    return min(options, key=lambda x: sum(r.pairs for r in cost if r.n <= x) + sum(r.singles for r in cost if 100 * r.n > percent * x))
 
 
 def link_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of all sets in ``sets`` (node, n, shared, head, single, scan, items) that have a link."""
+    """(node, component) of all sets in ``sets`` (node, n, shared, head, single, items) that have a link."""
     border = _part_sizes(sets, percent)
     head = F.col("head")
     singles = F.when(100 * F.col("n") > percent * border, F.slice(head, F.lit(1), F.col("single"))).otherwise(F.array().cast("array<bigint>"))
@@ -219,10 +219,10 @@ def find_groups(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text
         head = up[: length + 1]
         head = head[counts[head] > 1]
         single = int((counts[up[:length]] > 1).sum())
-        return len(s), shared, s[head].astype(np.int64).tolist(), single, int(counts[head[:single]].sum()), s.astype("<u8").tobytes()
+        return len(s), shared, s[head].astype(np.int64).tolist(), single, s.astype("<u8").tobytes()
 
     sets = written(_with_counts(distinct.select("node", "content"), F.octet_length("content"), 0.125, packed_sets, order,
-                                "n int, shared int, head array<bigint>, single int, scan bigint, items binary"), "ordered-sets")
+                                "n int, shared int, head array<bigint>, single int, items binary"), "ordered-sets")
     linked = written(link_sets(sets, percent), "components")
     placed = distinct.select("set_key", "node", "least").join(linked, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = placed.groupBy("group").agg(F.min("least").alias("first_id"))
