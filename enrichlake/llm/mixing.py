@@ -5,12 +5,13 @@ which gives every cell a weight; documents are then drawn with a probability set
 expected tokens meet the budget and no probability exceeds one. A document's draw depends only on its text and id, so a
 repeated run selects the same documents.
 
-Topics are clusters of hashed word counts, fitted on a bounded sample. Only cell sums reach the driver: each margin
-keeps its ``MOST_VALUES`` largest values by name and pools the rest, so their number is bounded.
+Topics are clusters of hashed word counts, fitted on a bounded sample. Every source and language has its own target.
+Up to ``MOST_CELLS`` cells are raked in memory; beyond that the cells and each margin's factors stay Spark tables.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,8 +25,8 @@ from .features import labelled_sample, word_buckets
 from .text import address, pieces, stored, without, written
 
 BUCKETS = 512
-MOST_VALUES = 200
-OTHER, MISSING = "(other)", "(none)"
+MOST_CELLS = 1 << 18
+MISSING = "(none)"
 MARGINS = ("source", "lang", "topic")
 
 
@@ -93,6 +94,64 @@ def probabilities(tokens: np.ndarray, fitted: np.ndarray, budget: float) -> np.n
     return np.minimum(1, high * ratio)
 
 
+def _raked_in_memory(cells: DataFrame, share: float, evenness: float) -> DataFrame:
+    sums = cells.toPandas()
+    axes = [pd.Index(sorted(sums[m].unique())) for m in MARGINS]
+    at = tuple(a.get_indexer(sums[m]) for a, m in zip(axes, MARGINS))
+    tokens = np.zeros([max(1, len(a)) for a in axes])
+    tokens[at] = sums["tokens"]
+    targets = [tokens.sum(tuple(b for b in range(3) if b != a)) ** (1 - evenness) for a in range(3)]
+    chance = probabilities(tokens, rake(tokens, targets), share * tokens.sum())[at]
+    table = list(zip(*[sums[m].tolist() for m in MARGINS], chance.tolist()))
+    return F.broadcast(cells.sparkSession.createDataFrame(table, "source string, lang string, topic int, probability double"))
+
+
+def _raked_as_tables(cells: DataFrame, share: float, evenness: float, rounds: int = 200, close: float = 1e-9) -> DataFrame:
+    """The same by grouped sums and joins. Factors are kept as logarithms: where targets conflict, single ones grow without end."""
+    filled = cells.where("tokens > 0")
+    total = filled.agg(F.sum("tokens")).first()[0] or 0
+    factors = {}
+    for m in MARGINS:
+        wanted = written(filled.groupBy(m).agg((F.sum("tokens") ** (1 - evenness)).alias("target")), "targets")
+        whole = wanted.agg(F.sum("target")).first()[0] or 1.0
+        factors[m] = wanted.select(m, (F.col("target") * (total / whole)).alias("target"), F.lit(0.0).alias(f"log_{m}"), F.lit(0.0).alias("step"))
+
+    def weighed() -> DataFrame:
+        out = filled
+        for m in MARGINS:
+            out = out.join(factors[m].select(m, f"log_{m}"), m)
+        return out.select(*MARGINS, "tokens", F.exp(sum(F.col(f"log_{m}") for m in MARGINS)).alias("ratio"))
+
+    for _ in range(rounds):
+        off = 0.0
+        for m in MARGINS:
+            now = weighed().groupBy(m).agg(F.sum(F.col("tokens") * F.col("ratio")).alias("now"))
+            step = F.coalesce(F.log("target") - F.log("now"), F.lit(0.0))
+            factors[m] = written(factors[m].join(now, m).select(m, "target", (F.col(f"log_{m}") + step).alias(f"log_{m}"), step.alias("step")), "factors")
+            off = max(off, factors[m].agg(F.max(F.abs("step"))).first()[0] or 0.0)
+        if off < close:
+            break
+
+    # The scale grows until the cells it fills up and the share of the others make the budget.
+    fitted, scale = written(weighed(), "fitted"), share
+    for _ in range(100):
+        full = F.col("ratio") * scale >= 1
+        sure, rest = fitted.agg(F.sum(F.when(full, F.col("tokens"))), F.sum(F.when(~full, F.col("tokens") * F.col("ratio")))).first()
+        larger = (share * total - (sure or 0)) / rest if rest else scale
+        if larger <= scale * (1 + 1e-12):
+            break
+        scale = larger
+    chance = F.least(F.lit(1.0), F.col("ratio") * scale) if rest else F.lit(1.0)
+    return cells.join(fitted.select(*MARGINS, chance.alias("chance")), list(MARGINS), "left").select(
+        *MARGINS, F.coalesce("chance", F.lit(0.0)).alias("probability"))
+
+
+def cell_chances(cells: DataFrame, share: float, evenness: float, most: int = MOST_CELLS) -> DataFrame:
+    """(source, lang, topic, probability) for ``cells`` (source, lang, topic, tokens), each of them once."""
+    values = cells.agg(*[F.count_distinct(m) for m in MARGINS]).first()
+    return (_raked_in_memory if math.prod(values) <= most else _raked_as_tables)(cells, share, evenness)
+
+
 def mix_sources(docs: DataFrame, share: float = 0.7, evenness: float = 0.5, topics: int = 8) -> tuple[DataFrame, DataFrame]:
     """(``docs`` as a stored scan, one row per document: at, id, source, lang, topic, tokens, probability, sampled).
 
@@ -103,22 +162,9 @@ def mix_sources(docs: DataFrame, share: float = 0.7, evenness: float = 0.5, topi
     docs = stored(docs)
     rows = docs.select(address().alias("at"), F.col("doc_id").alias("id"), *[F.coalesce(c, F.lit(MISSING)).alias(c) for c in MARGINS[:2]], "text")
     counted = written(with_topic(rows, fit_topics(docs.select("doc_id", "text"), topics)), "topics")
-    cell = {}
-    for m in MARGINS[:2]:
-        largest = counted.groupBy(m).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), m).limit(MOST_VALUES).collect()
-        cell[m] = F.when(F.col(m).isin([r[m] for r in largest]), F.col(m)).otherwise(F.lit(OTHER))
-    cell["topic"] = F.col("topic").cast("string")
-    sums = counted.groupBy(*[c.alias(m) for m, c in cell.items()]).agg(F.sum("tokens").alias("tokens")).toPandas()
-    axes = [pd.Index(sorted(sums[m].unique())) for m in MARGINS]
-    tokens = np.zeros([max(1, len(a)) for a in axes])
-    tokens[tuple(a.get_indexer(sums[m]) for a, m in zip(axes, MARGINS))] = sums["tokens"]
-    targets = [tokens.sum(tuple(b for b in range(3) if b != a)) ** (1 - evenness) for a in range(3)]
-    chance = probabilities(tokens, rake(tokens, targets), share * tokens.sum())
-    table = [(*map(str, key), float(chance[tuple(a.get_loc(k) for a, k in zip(axes, key))])) for key in sums[list(MARGINS)].itertuples(index=False)]
-    cells = docs.sparkSession.createDataFrame(table, "_source string, _lang string, _topic string, probability double")
-    on = [cell[m] == F.col(f"_{m}") for m in MARGINS]
+    cells = written(counted.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
     draw = (F.xxhash64("id", "at.row", F.lit("mix")).cast("double") / 2.0**64) + 0.5
-    joined = counted.join(F.broadcast(cells), on, "left")
+    joined = counted.join(cell_chances(cells, share, evenness), list(MARGINS), "left")
     return docs, joined.select("at", "id", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("sampled"))
 
 
