@@ -5,7 +5,7 @@ which gives every cell a weight; documents are then drawn with a probability set
 expected tokens meet the budget and no probability exceeds one. A document's draw depends only on its text and id, so a
 repeated run selects the same documents.
 
-Topics are clusters of hashed word counts, fitted on a bounded sample. Every source and language has its own target.
+Topics are clusters of hashed word counts, fitted on all documents. Every source and language has its own target.
 Up to ``MOST_CELLS`` cells are raked in memory; beyond that the cells and each margin's factors stay Spark tables.
 """
 
@@ -19,9 +19,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from .features import labelled_sample, word_buckets
+from .features import word_buckets
 from .text import address, pieces, stored, without, written
 
 BUCKETS = 512
@@ -30,38 +30,80 @@ MISSING = "(none)"
 MARGINS = ("source", "lang", "topic")
 
 
-def fit_topics(docs: DataFrame, topics: int, rows: int = 2000, rounds: int = 10, seed: int = 1) -> np.ndarray:
-    """Centres of ``topics`` clusters (unit vectors of square-rooted word counts) over about ``rows`` texts."""
-    _, features, counts, offsets = labelled_sample(docs.withColumn("_any", F.lit(1)), "_any", rows, BUCKETS, word_buckets)
-    x = np.zeros((max(1, len(offsets) - 1), BUCKETS))
-    x[np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), features] = np.sqrt(counts)
-    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-    centres = x[np.random.default_rng(seed).choice(len(x), topics)]
-    for _ in range(rounds):
-        nearest = (x @ centres.T).argmax(1)
-        centres = np.stack([x[nearest == k].sum(0) if (nearest == k).any() else centres[k] for k in range(topics)])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    return centres
-
-
-def with_topic(docs: DataFrame, centres: np.ndarray) -> DataFrame:
-    """All columns of ``docs`` but the last, text, which becomes topic and tokens (its number of words)."""
-    shared = docs.sparkSession.sparkContext.broadcast(centres)
-    schema = StructType([*docs.schema[:-1], StructField("topic", IntegerType()), StructField("tokens", LongType())])
+def with_words(docs: DataFrame) -> DataFrame:
+    """All columns of ``docs`` but the last, text, which becomes tokens (its number of words), buckets and counts (of its hashed words)."""
+    schema = StructType([*docs.schema[:-1], StructField("tokens", LongType()), StructField("buckets", BinaryType()), StructField("counts", BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in pieces(batch.column(batch.num_columns - 1), 1 << 20):
                 n = len(offsets) - 1
                 bucket, owner = word_buckets(data, offsets, BUCKETS)
-                x = np.sqrt(np.bincount(owner.astype(np.int64) * BUCKETS + bucket, minlength=n * BUCKETS).reshape(n, BUCKETS))
-                part = batch.slice(first, n)
+                table = np.bincount(owner.astype(np.int64) * BUCKETS + bucket, minlength=n * BUCKETS)
+                found = np.flatnonzero(table)
+                cuts = np.searchsorted(found, np.arange(n + 1) * BUCKETS)
+                packed = [pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+                          for x in ((found % BUCKETS).astype("<u2"), table[found].astype("<u4"))]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array((x @ shared.value.T).argmax(1), pa.int32()), pa.array(np.bincount(owner, minlength=n))], names=schema.names)
+                    [*batch.slice(first, n).columns[:-1], pa.array(np.bincount(owner, minlength=n)), *packed], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
 
+def unit_vectors(buckets: pa.Array, counts: pa.Array) -> np.ndarray:
+    """Square-rooted word counts of each text, scaled to length one; a text without words is all zeros."""
+    packed = buckets.to_pylist()
+    x = np.zeros((len(packed), BUCKETS))
+    owner = np.repeat(np.arange(len(packed)), [len(b) // 2 for b in packed])
+    x[owner, np.frombuffer(b"".join(packed), "<u2")] = np.sqrt(np.frombuffer(b"".join(counts.to_pylist()), "<u4"))
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+
+
+def fit_topics(words: DataFrame, topics: int, rounds: int = 10, seed: int = 1) -> np.ndarray:
+    """Centres (unit vectors) of up to ``topics`` clusters of all texts in ``words`` (buckets, counts), starting from distinct ones.
+
+    Sums are of whole numbers, so their order, which differs between runs, does not change the centres.
+    """
+    words = words.where(F.octet_length("buckets") > 0).select("buckets", "counts")
+    key = F.xxhash64("buckets", "counts", F.lit(seed))
+    keys = [r.key for r in words.select(key.alias("key")).distinct().orderBy("key").limit(topics).collect()]
+    if not keys:
+        return np.zeros((1, BUCKETS))
+    first = words.where(key.isin(keys)).groupBy(key.alias("key")).agg(F.min(F.struct("buckets", "counts")).alias("text")).orderBy("key").collect()
+    centres = unit_vectors(pa.array([bytes(r.text.buckets) for r in first]), pa.array([bytes(r.text.counts) for r in first]))
+    for _ in range(rounds):
+        def add(batches: Iterator[pa.RecordBatch], centres: np.ndarray = centres) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(centres.shape, np.int64)
+            for batch in batches:
+                x = unit_vectors(batch.column(0), batch.column(1))
+                nearest = (x @ centres.T).argmax(1)
+                total += ((nearest == np.arange(len(centres))[:, None]).astype(float) @ np.rint(x * 2**20)).astype(np.int64)
+            topic, bucket = np.nonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(topic, pa.int32()), pa.array(bucket, pa.int32()), pa.array(total[topic, bucket])],
+                                             names=["topic", "bucket", "total"])
+
+        got = words.mapInArrow(add, "topic int, bucket int, total bigint").groupBy("topic", "bucket").agg(F.sum("total").alias("total")).toPandas()
+        sums = np.zeros(centres.shape)
+        sums[got["topic"], got["bucket"]] = got["total"]
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.maximum(length, 1), centres)
+    return centres
+
+
+def with_topic(words: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``words`` with the topic of each text in place of its buckets and counts."""
+    shared = words.sparkSession.sparkContext.broadcast(centres)
+    schema = StructType([*words.schema[:-2], StructField("topic", IntegerType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *others, buckets, counts = batch.columns
+            topic = (unit_vectors(buckets, counts) @ shared.value.T).argmax(1)
+            yield pa.RecordBatch.from_arrays([*others, pa.array(topic, pa.int32())], names=schema.names)
+
+    return words.mapInArrow(run, schema)
+
+
 def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 200, close: float = 1e-9) -> np.ndarray:
     """Scale ``tokens`` until the sums along every axis have the shares in ``targets``; the total stays.
 
@@ -161,7 +203,8 @@ def mix_sources(docs: DataFrame, share: float = 0.7, evenness: float = 0.5, topi
     """
     docs = stored(docs)
     rows = docs.select(address().alias("at"), F.col("doc_id").alias("id"), *[F.coalesce(c, F.lit(MISSING)).alias(c) for c in MARGINS[:2]], "text")
-    counted = written(with_topic(rows, fit_topics(docs.select("doc_id", "text"), topics)), "topics")
+    words = written(with_words(rows), "words")
+    counted = written(with_topic(words, fit_topics(words, topics)), "topics")
     cells = written(counted.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
     draw = (F.xxhash64("id", "at.row", F.lit("mix")).cast("double") / 2.0**64) + 0.5
     joined = counted.join(cell_chances(cells, share, evenness), list(MARGINS), "left")
