@@ -38,14 +38,28 @@ def word_buckets(data: np.ndarray, offsets: np.ndarray, buckets: int) -> tuple[n
         np.arange(len(offsets) - 1, dtype=np.int32), np.diff(starts))
 
 
-def labelled_sample(docs: DataFrame, label: str, rows: int, buckets: int, kind: Callable, seed: int = 0):
+def even_shares(docs: DataFrame, label: str, rows: int, least: int = 20) -> dict:
+    """Share of each label's texts to draw for about ``rows`` in all: equally many of each, or all of a label with fewer.
+
+    However many labels there are, about ``least`` texts of each are drawn, if it has them.
+    """
+    sizes = sorted(map(tuple, docs.where(F.col(label).isNotNull()).groupBy(label).count().collect()), key=lambda x: x[::-1])
+    shares = {}
+    for i, (name, n) in enumerate(sizes):
+        each = max(least, rows / (len(sizes) - i))
+        shares[name] = min(1.0, each / n)
+        rows -= min(n, each)
+    return shares
+
+
+def labelled_sample(docs: DataFrame, label: str, rows: int, buckets: int, kind: Callable, seed: int = 0, shares: dict | None = None):
     """(labels, feature numbers, counts, row offsets) of about ``rows`` labelled texts, for the driver.
 
-    Every labelled row has the same chance, so repeated keys or texts cannot make the sample grow. Executors turn whole texts into counts of at
+    Every labelled row has the same chance, or that of its label in ``shares``, so repeated keys or texts cannot make the sample grow. Executors turn whole texts into counts of at
     most ``buckets`` features, which bounds what the driver gets, however long the texts are.
     """
     chosen = docs.where(F.col(label).isNotNull()).select(F.col(label).alias("label"), "text")
-    shares = chosen.sample(min(1.0, rows / max(1, chosen.count())), seed)
+    drawn = chosen.sample(min(1.0, rows / max(1, chosen.count())), seed) if shares is None else chosen.sampleBy("label", shares, seed)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow as pa
@@ -62,7 +76,7 @@ def labelled_sample(docs: DataFrame, label: str, rows: int, buckets: int, kind:
             yield pd.DataFrame(out, columns=["label", "features", "counts"])
 
     kind_of = chosen.schema["label"].dataType.simpleString()
-    got = sorted(map(tuple, shares.mapInPandas(count, f"label {kind_of}, features binary, counts binary").collect()), key=lambda r: r[1:] + r[:1])
+    got = sorted(map(tuple, drawn.mapInPandas(count, f"label {kind_of}, features binary, counts binary").collect()), key=lambda r: r[1:] + r[:1])
     features = [np.frombuffer(r[1], "<i4") for r in got]
     offsets = np.cumsum([0, *map(len, features)])
     none = np.zeros(0, np.int32)

@@ -1,6 +1,7 @@
 """Language identification: averaged embeddings of hashed subwords and a linear softmax.
 
-The model is fitted in numpy by stochastic gradient descent on a bounded sample of labelled texts. As the
+The model is fitted in numpy by stochastic gradient descent on a bounded sample of labelled texts, drawn evenly
+by language so that rare ones are learned too. As the
 average of embeddings meets a linear layer, both fold into one table of scores per subword, which the
 executors average over every whole text. A temperature fitted on texts kept from training makes the scores
 probabilities, and the level below which a prediction is rejected keeps the share of wrong answers there at
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .features import gram_buckets, labelled_sample, summed
+from .features import even_shares, gram_buckets, labelled_sample, summed
 from .text import pieces
 
 BUCKETS = 1 << 14
@@ -42,8 +43,12 @@ class LanguageModel:
 
 def fit(docs: DataFrame, rows: int = 4000, dims: int = 16, epochs: int = 8, rate: float = 20.0, max_error: float = 0.01,
         seed: int = 1) -> LanguageModel:
-    """Fit on about ``rows`` texts of ``docs`` (doc_id, text, lang) with a language; a fifth calibrates."""
-    labels, features, counts, offsets = labelled_sample(docs, "lang", rows, BUCKETS, gram_buckets)
+    """Fit on about ``rows`` texts of ``docs`` (doc_id, text, lang) with a language; a fifth calibrates.
+
+    In calibration each text stands for as many as it was drawn from, so errors are weighed by the languages' own shares.
+    """
+    shares = even_shares(docs, "lang", rows)
+    labels, features, counts, offsets = labelled_sample(docs, "lang", rows, BUCKETS, gram_buckets, shares=shares)
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros(1))
@@ -51,7 +56,9 @@ def fit(docs: DataFrame, rows: int = 4000, dims: int = 16, epochs: int = 8, rate
     rng = np.random.default_rng(seed)
     embed, out, bias = rng.normal(0, 0.1, (BUCKETS, dims)), rng.normal(0, 0.1, (dims, len(languages))), np.zeros(len(languages))
     order = rng.permutation(len(y))
-    held, train = order[: len(y) // 5], order[len(y) // 5 :]
+    first = np.unique(y[order], return_index=True)[1]  # one text of each language always trains
+    rest = np.delete(order, first)
+    held, train = rest[: len(y) // 5], np.concatenate((order[first], rest[len(y) // 5 :]))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in rng.permutation(train):
@@ -73,16 +80,17 @@ def fit(docs: DataFrame, rows: int = 4000, dims: int = 16, epochs: int = 8, rate
         owner = np.repeat(np.arange(len(y)), np.diff(offsets))
         sums = np.stack([np.bincount(owner, counts * model.scores[features, c], len(y)) for c in range(len(languages))], 1)[held]
         total = np.bincount(owner, counts, len(y))[held]
+        weight = np.array([1 / shares[labels[i]] for i in held])
 
         def loss(t: float) -> float:
             model.temperature = t
-            return -np.log(model.probabilities(sums, total)[np.arange(len(held)), y[held]] + 1e-12).mean()
+            return -np.average(np.log(model.probabilities(sums, total)[np.arange(len(held)), y[held]] + 1e-12), weights=weight)
 
         model.temperature = min(np.geomspace(0.1, 10, 41), key=loss)
         p = model.probabilities(sums, total)
         best, wrong = p.max(1), p.argmax(1) != y[held]
         down = np.argsort(-best)
-        fine = np.flatnonzero(np.cumsum(wrong[down]) <= max_error * np.arange(1, len(down) + 1))
+        fine = np.flatnonzero(np.cumsum((wrong * weight)[down]) <= max_error * np.cumsum(weight[down]))
         model.least = float(best[down][fine[-1]]) if len(fine) else 1.0
     return model
 
