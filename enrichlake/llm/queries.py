@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import exact_dedup, grading, language, mixing, near_duplicates, packing, quality_rules, repeated_strings, url_rules, web_archive
+from . import (
+    exact_dedup, grading, language, mixing, near_duplicates, near_vectors, packing, quality_rules, repeated_strings, url_rules, web_archive,
+    whitening,
+)
 
 URL_RULES = [
     ("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -92,3 +95,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return rows.select("doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four components with most variance, with how much they explain and how white the result is.
+
+    ``deviation`` is the squared distance from the mean, times the squared number of vectors; null if 64 bits can't hold it.
+    """
+    rows = whitening.in_steps(read(spark, folder, "embeddings", "vec_id", "embedding"), "embedding")
+    model, points = whitening.fit(rows, "embedding")
+    error = whitening.identity_error(points, model, 4)
+    sums = F.array(*[F.lit(s).cast("long") for s in model.sums]).cast("array<bigint>")
+    gaps = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.count).cast("long")), s))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, g: F.try_add(total, F.try_multiply(g, g)))
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances[:4]]).cast("array<double>")
+    return (whitening.whiten(rows.withColumn("deviation", deviation), "embedding", model, 4)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with the number of others whose cosine is 0.95 or more, and the smallest id that such links lead to."""
+    groups = near_vectors.find_groups(read(spark, folder, "embeddings", "vec_id", "embedding"), least=0.95)
+    return groups.select(F.col("id").alias("vec_id"), "n_links", F.col("first_id").alias("component_id"), "kept")
