@@ -19,8 +19,6 @@ ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # Optionally signed decimal digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-NUMERIC_VARIANT_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
-
 
 def parse_wall_clock(text: Column) -> Column:
     """An ISO-8601 string as its wall-clock ``timestamp_ntz``; a zone suffix is dropped, not applied.
@@ -52,39 +50,43 @@ def parse_object(text: Column, fields: str) -> Column:
     return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
 
 
-def json_field(doc: Column, name: str) -> Column:
-    """The raw value of top-level field ``name`` of a parsed JSON document, as a variant.
+def variant_type(value: Column) -> Column:
+    """The JSON type of a variant value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID,
+    OBJECT<...> or ARRAY<...>."""
+    return F.schema_of_variant(value)
 
-    SQL NULL when the field is absent; a variant null when it is present with value null.
-    """
-    return F.try_variant_get(doc, f"$.{name}", "variant")
+
+# A number or boolean outside any string, and what stands before it; strings are passed over whole.
+BARE_VALUE_PATTERN = (
+    r'\G((?:[^"0-9tf-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=[\s,\]}]|\z)|true|false)"
+)
+# Stands before the text of a value that was no string; no text in the feed begins with these control characters.
+BARE = "\u0001\u0002"
+BARE_NESTED_PATTERN = r'"\\u0001\\u0002([^"]*)"'
+BARE_ZERO_PATTERN = rf"^{BARE}(false|-?0(\.0+)?([eE][+-]?[0-9]+)?)\z"
 
 
-def variant_text(value: Column) -> Column:
-    """A JSON value as text: strings unquoted, numbers and booleans as JSON text, objects and arrays
-    as compact JSON; NULL for JSON null or an absent value."""
-    return F.variant_get(value, "$", "string")
+def raw_fields(text: Column, names: list[str]) -> Column:
+    """The fields ``names`` of a JSON object in one parse, for ``value_text`` and ``is_js_falsy``; NULL unless it is one object.
 
+    JSON readers turn ``1.50`` into 1.5 and forget whether a value was quoted. So numbers and booleans are quoted first,
+    with ``BARE`` before them, and come through as they were written.
+    """
+    quoted = F.regexp_replace(text, F.lit(BARE_VALUE_PATTERN), F.lit(r'$1"\\u0001\\u0002$2"'))
+    return parse_object(quoted, ", ".join(f"{name} string" for name in names))
 
-def variant_type(value: Column) -> Column:
-    """The JSON type of a variant value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID,
-    OBJECT<...> or ARRAY<...>."""
-    return F.schema_of_variant(value)
+
+def value_text(value: Column) -> Column:
+    """A field of ``raw_fields`` as text: strings unquoted, numbers and booleans as written, objects and arrays as compact JSON."""
+    nested = value.rlike(r"^[\[{]") & value.contains(r'"\u0001\u0002')
+    return F.when(value.startswith(BARE), F.substring(value, len(BARE) + 1, 2**31 - 1)).when(
+        nested, F.regexp_replace(value, BARE_NESTED_PATTERN, "$1")).otherwise(value)
 
 
 def is_js_falsy(value: Column) -> Column:
-    """Whether a JSON value is falsy in JavaScript: absent, null, false, numeric zero or ''."""
-    kind = variant_type(value)
-    text = variant_text(value)
-    numeric_zero = kind.rlike(NUMERIC_VARIANT_TYPES) & (F.try_variant_get(value, "$", "double") == 0)
-    return F.coalesce(
-        value.isNull()
-        | (kind == "VOID")
-        | ((kind == "BOOLEAN") & (text == "false"))
-        | ((kind == "STRING") & (text == ""))
-        | numeric_zero,
-        F.lit(False),
-    )
+    """Whether a field of ``raw_fields`` is falsy in JavaScript: absent, null, false, numeric zero or ''."""
+    return value.isNull() | (value == "") | value.rlike(BARE_ZERO_PATTERN)
 
 
 def json_count(text: Column, value: Column) -> Column:

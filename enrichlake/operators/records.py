@@ -1,7 +1,6 @@
 """Feed records: field extraction, alias resolution, validation, quarantine and bronze defaults.
 
-A record is parsed once into a variant, so telling an absent field from an explicit null, and a
-number from a string, costs no second parse. Validation computes every failed check at once; valid
+A record is parsed once, in a way that keeps each value's text and tells a number from a string. Validation computes every failed check at once; valid
 and rejected rows are two filters over the same column, and together they are all records.
 """
 
@@ -13,11 +12,10 @@ from pyspark.sql import functions as F
 from ..functions.parsing import (
     is_js_falsy,
     is_uuid,
-    json_field,
-    parse_object,
     parse_int32,
     parse_wall_clock,
-    variant_text,
+    raw_fields,
+    value_text,
 )
 from ..schemas import JOB_FIELDS
 from ..sources.feed import unnest_feed_pages
@@ -55,18 +53,13 @@ def _reason_checks() -> list[tuple[str, Column]]:
     ]
 
 
-def _with_doc(records: DataFrame) -> DataFrame:
-    one_object = parse_object(F.col("record"), f"{JOB_FIELDS[0]} string").isNotNull()
-    return records.withColumn("_doc", F.try_parse_json("record")).withColumn("_obj", F.col("_doc").isNotNull() & one_object)
-
-
 def _fields_once(df: DataFrame, fields: dict) -> DataFrame:
     """Add computed fields through a one-row generator.
 
     Filters on the fields (valid or rejected) cannot be pushed beneath a generator, so the record
     is parsed once per row instead of once per reference in the filter.
     """
-    keep = [c for c in df.columns if c not in ("_doc", "_obj", *fields)]
+    keep = [c for c in df.columns if c not in fields]
     packed = F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in fields.items()])))
     return df.select(*keep, packed)
 
@@ -77,9 +70,8 @@ def extract_fields(records: DataFrame) -> DataFrame:
     Strings are taken unquoted, other JSON values as JSON text, explicit nulls as NULL. An absent
     ``total_contatos`` gives '0'. A record that is not a JSON object gives NULL in all eight.
     """
-    read = parse_object(F.col("record"), ", ".join(f"{name} string" for name in JOB_FIELDS))
-    df = _fields_once(records, {"_read": read})
-    fields = {name: F.col(f"_read.{name}") for name in JOB_FIELDS}
+    df = _fields_once(records, {"_read": raw_fields(F.col("record"), JOB_FIELDS)})
+    fields = {name: value_text(F.col(f"_read.{name}")) for name in JOB_FIELDS}
     # Only the count tells an absent field ('0') from an explicit null (NULL).
     absent = F.col("_read").isNotNull() & fields["total_contatos"].isNull() & ~F.array_contains(
         F.json_object_keys("record"), "total_contatos")
@@ -94,17 +86,14 @@ def resolve_aliases(records: DataFrame) -> DataFrame:
     When the Portuguese field is absent, null, false, numeric zero or '', its alias is taken as is
     (even if falsy); with no alias the field is NULL. id_workspace has no alias.
     """
-    df = _with_doc(records)
+    df = _fields_once(records, {"_read": raw_fields(F.col("record"), [*JOB_FIELDS, *FIELD_ALIASES.values()])})
     fields = {}
     for name in JOB_FIELDS:
-        primary = json_field(F.col("_doc"), name)
+        value = F.col(f"_read.{name}")
         if name in FIELD_ALIASES:
-            alias = json_field(F.col("_doc"), FIELD_ALIASES[name])
-            text = F.when(is_js_falsy(primary), variant_text(alias)).otherwise(variant_text(primary))
-        else:
-            text = variant_text(primary)
-        fields[name] = F.when(F.col("_obj"), text)
-    return _fields_once(df, fields)
+            value = F.when(is_js_falsy(value), F.col(f"_read.{FIELD_ALIASES[name]}")).otherwise(value)
+        fields[name] = value_text(value)
+    return _fields_once(df, fields).drop("_read")
 
 
 def with_reasons(extracted: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.analytics import gold_completeness, serving_measures, serving_tables
@@ -21,7 +21,7 @@ from ..operators.listing import latest_gold_sample, recent_bronze_preview
 from ..operators.records import parse_feed, rejected, typed_valid
 from ..operators.replay import cycle_facts, replay_cycles
 from ..operators.runlog import run_log_rows
-from ..schemas import BRONZE, GOLD, RUN_LOG_COLUMNS
+from ..schemas import BRONZE, GOLD, KEY, RUN_LOG_COLUMNS
 from ..sources.tables import materialize, read_table, write_table
 
 
@@ -42,20 +42,31 @@ def _spark(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-def write_with_actions(df: DataFrame, path: str, schema, name: str) -> tuple[DataFrame, dict]:
-    """Write a merge result without its ``_action`` column and count inserts and updates."""
+def key_bucket(buckets: int) -> Column:
+    """Partition of a job's key in a table that is stored by key."""
+    return F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int")
+
+
+def write_with_actions(df: DataFrame, path: str, schema, name: str, buckets: int | None = None) -> tuple[DataFrame, dict]:
+    """Write a merge result without its ``_action`` column and count inserts and updates.
+
+    With ``buckets`` the table is partitioned by ``key_bucket``, and the counts name the partitions written.
+    """
+    if buckets:
+        df = df.withColumn("bucket", key_bucket(buckets)).hint("rebalance", "bucket")
     obs = Observation(name)
     observed = df.observe(
         obs,
         F.count_if(F.col("_action") == "insert").alias("inserted"),
         F.count_if(F.col("_action") == "update").alias("updated"),
         F.count(F.lit(1)).alias("rows"),
+        *([F.collect_set("bucket").alias("buckets")] if buckets else []),
     )
-    write_table(observed.drop("_action"), path)
+    write_table(observed.drop("_action"), path, partition_by=["bucket"] if buckets else None)
     counts = dict(obs.get)
     LOG.info("%s: wrote %s rows to %s (%s inserted, %s updated)", name, counts["rows"], path,
              counts["inserted"], counts["updated"])
-    return read_table(_spark(df), path, schema), counts
+    return read_table(_spark(df), path, schema).select(*schema.fieldNames()), counts
 
 
 def quarantine(checked: DataFrame, path: str) -> int:
@@ -125,8 +136,8 @@ def promote_bronze_to_gold(bronze: DataFrame, gold: DataFrame, now, out: str, to
     return CycleResult(gold=new_gold, bronze=new_bronze, counts={"gold_written": counts["inserted"] + counts["updated"], **counts})
 
 
-def _facts_for(pages: DataFrame, checked: DataFrame, gold_rows: int) -> DataFrame:
-    """One run's facts when all given pages form one cycle, named after its latest fetch cycle."""
+def log_cycle(pages: DataFrame, checked: DataFrame, gold_rows: int, out: str) -> None:
+    """Log all given pages as one run, named after its latest fetch cycle."""
     facts = cycle_facts(pages, checked)
     run = facts.agg(
         F.max("batch_id").alias("batch_id"),
@@ -137,34 +148,41 @@ def _facts_for(pages: DataFrame, checked: DataFrame, gold_rows: int) -> DataFram
         F.sum("valid_records").alias("valid_records"),
         F.sum("rejected_records").alias("rejected_records"),
     )
-    return run.withColumn("gold_rows", F.lit(gold_rows).cast("bigint")).where(F.col("batch_id").isNotNull())
+    run = run.withColumn("gold_rows", F.lit(gold_rows).cast("bigint")).where(F.col("batch_id").isNotNull())
+    append_log(f"{out}/run_log", run)
 
 
-def canonical_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str,
-                    incremental: bool = False, serving_path: str | None = None) -> CycleResult:
-    """Default mode: extraction, last-arrival bronze upsert, event-time gold merge, flag, log, serve.
+def load_and_promote(checked: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str,
+                     incremental: bool = False, buckets: int | None = None) -> CycleResult:
+    """Quarantine rejects, upsert the valid records into bronze, merge gold by event time, flag bronze.
 
     The upserted bronze is not written on its own: the gold merge reads it from its lineage (its
     change set is already checkpointed), gold is written, and then bronze is written once, flagged.
     With ``incremental`` (bronze and gold left by an earlier cycle of the same pipeline) the gold
-    merge compares only the keys this cycle loaded. The dashboard tables go to ``serving_path``, or
-    beside the cycle's other tables.
+    merge compares only the keys this cycle loaded.
     """
-    checked = checked_batch(pages)
     rejects = quarantine(checked, f"{out}/quarantine")
     valid = typed_valid(checked)
     upserted = bronze_upsert(bronze, valid, now)
-    touched = valid.select("id_enriquecimento") if incremental else None
+    touched = valid.select(KEY) if incremental else None
     merged = gold_upsert_event_time(upserted.drop("_action"), gold, now, touched)
-    new_gold, gcounts = write_with_actions(merged, f"{out}/gold", GOLD, "gold")
+    new_gold, gcounts = write_with_actions(merged, f"{out}/gold", GOLD, "gold", buckets)
     flagged = bronze_mark_processed(upserted, now)
-    new_bronze, bcounts = write_with_actions(flagged, f"{out}/bronze_promoted", BRONZE, "bronze")
-    written = gcounts["inserted"] + gcounts["updated"]
-    append_log(f"{out}/run_log", _facts_for(pages, checked, written))
-    serving = refresh_serving_tables(new_gold, serving_path or f"{out}/serving")
+    new_bronze, bcounts = write_with_actions(flagged, f"{out}/bronze_promoted", BRONZE, "bronze", buckets)
     counts = {"rejected": rejects, "bronze_inserted": bcounts["inserted"], "bronze_updated": bcounts["updated"],
-              "gold_inserted": gcounts["inserted"], "gold_updated": gcounts["updated"], "gold_written": written}
-    return CycleResult(gold=new_gold, bronze=new_bronze, counts=counts, extras={"serving": serving})
+              "gold_inserted": gcounts["inserted"], "gold_updated": gcounts["updated"],
+              "gold_written": gcounts["inserted"] + gcounts["updated"]}
+    return CycleResult(gold=new_gold, bronze=new_bronze, counts=counts,
+                       extras={"gold_buckets": gcounts.get("buckets"), "bronze_buckets": bcounts.get("buckets")})
+
+
+def canonical_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str) -> CycleResult:
+    """Default mode: extraction, last-arrival bronze upsert, event-time gold merge, flag, log, serve."""
+    checked = checked_batch(pages)
+    result = load_and_promote(checked, bronze, gold, now, out)
+    log_cycle(pages, checked, result.counts["gold_written"], out)
+    result.extras["serving"] = refresh_serving_tables(result.gold, f"{out}/serving")
+    return result
 
 
 def workflow_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str) -> CycleResult:
@@ -176,7 +194,7 @@ def workflow_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, ou
     preview = _spark(bronze).read.parquet(f"{out}/preview")
     new_gold, gcounts = write_with_actions(gold_upsert_load_time(new_bronze, gold, now), f"{out}/gold", GOLD, "gold")
     written = gcounts["inserted"] + gcounts["updated"]
-    append_log(f"{out}/run_log", _facts_for(pages, checked, written))
+    log_cycle(pages, checked, written, out)
     return CycleResult(gold=new_gold, bronze=new_bronze, counts={"rejected": rejects, "gold_written": written, **bcounts},
                        extras={"preview": preview})
 
@@ -235,6 +253,7 @@ def persist_layer_tables(tables: dict[str, DataFrame], out: str) -> dict[str, Da
 __all__ = [
     "CycleResult",
     "canonical_cycle",
+    "load_and_promote",
     "workflow_cycle",
     "script_cycle",
     "ingest_feed_to_bronze",

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..schemas import FEED_PAGES, FEED_PAGES_DDL
 from .tables import read_table
@@ -19,6 +21,8 @@ from .tables import read_table
 # Arrival order of feed records: fetch time, then fetch id, then position inside the page.
 ARRIVAL_ORDER = ["fetched_at", "fetch_id", "pos"]
 
+ANNOUNCED = StructType([StructField("fetch_id", LongType()), StructField("batch_id", LongType())])
+
 
 def arrival_seq():
     """A struct that sorts feed records in arrival order."""
@@ -46,9 +50,39 @@ def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, FEED_PAGES)
 
 
+def announced_path(landing: str) -> str:
+    """Where a landing keeps the ids of its complete fetch cycles; readers of the pages never see that folder."""
+    return f"{landing}/_cycles"
+
+
 def land_pages(pages: DataFrame, path: str, mode: str = "append") -> None:
-    """Store fetched pages, partitioned by fetch cycle, so a stream can take one cycle at a time."""
-    (pages.repartition("batch_id").write.mode(mode).partitionBy("batch_id").parquet(path))
+    """Store fetched pages, partitioned by fetch cycle; a large cycle gets several files, written in parallel."""
+    pages.hint("rebalance", "batch_id").write.mode(mode).partitionBy("batch_id").parquet(path)
+
+
+def announce_cycle(spark: SparkSession, landing: str, batch_id: int) -> None:
+    """Tell streams that a fetch cycle has landed: one small file names its pages, however many files hold them.
+
+    Only pages not announced before are named, so a repeated call adds nothing and late pages are told apart.
+    """
+    landed = read_landed_pages(spark, landing).where(F.col("batch_id") == batch_id).select("fetch_id", "batch_id")
+    known = read_table(spark, announced_path(landing), ANNOUNCED).where(F.col("batch_id") == batch_id)
+    new = landed.join(known, ["fetch_id", "batch_id"], "left_anti").coalesce(1)
+    new.write.mode("append").partitionBy("batch_id").parquet(announced_path(landing))
+
+
+def stream_cycles(spark: SparkSession, landing: str, checkpoint: str, apply: Callable[[DataFrame, int], None],
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Call ``apply(pages, epoch)`` for every fetch cycle as it is announced, with all its pages; default: look every 5 minutes."""
+    def run(announced: DataFrame, epoch: int) -> None:
+        ids = announced.distinct()
+        cycles = [r["batch_id"] for r in ids.select("batch_id").distinct().collect()]  # one
+        pages = read_landed_pages(announced.sparkSession, landing).where(F.col("batch_id").isin(cycles))
+        apply(pages.join(ids, ["fetch_id", "batch_id"], "left_semi").select(*FEED_PAGES.fieldNames()), epoch)
+
+    announced = spark.readStream.schema(ANNOUNCED).option("maxFilesPerTrigger", 1).parquet(announced_path(landing))
+    writer = announced.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "5 minutes"})).start()
 
 
 # --- Parallel HTTP reader -------------------------------------------------------------------------
@@ -222,4 +256,5 @@ def land_feed(spark: SparkSession, url: str, token: str, landing: str, limit: in
     Streams and batch jobs then read ``landing``; nothing is stored unless every page was fetched.
     """
     land_pages(read_paged_source(spark, url, token, limit, max_pages, batch_id), landing)
+    announce_cycle(spark, landing, batch_id)
     return read_landed_pages(spark, landing)

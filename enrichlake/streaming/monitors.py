@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.records import parse_feed, typed_valid
-from ..schemas import FEED_PAGES, KEY
+from ..schemas import KEY
+from ..sources.feed import stream_cycles
 from ..sources.tables import read_table, write_table
 
 COMPACT_EVERY = 100
@@ -55,12 +56,6 @@ def write_summary(rows: DataFrame, epoch: int, path: str, schema: str, combine:
     write_table(combine(rows), f"{path}/epoch={epoch}")
 
 
-def _stream(spark: SparkSession, landing: str, checkpoint: str, trigger: dict | None, apply) -> StreamingQuery:
-    pages = spark.readStream.schema(FEED_PAGES).option("maxFilesPerTrigger", 1).parquet(landing)
-    writer = pages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": "5 minutes"})).start()
-
-
 def _valid() -> Column:
     return F.size("reasons") == 0
 
@@ -72,7 +67,7 @@ def start_status_counts(spark: SparkSession, landing: str, out: str, checkpoint:
         latest = F.struct("fetched_at", "fetch_id", "pos", "status_processamento").alias("latest")
         write_summary(valid.select(KEY, latest), epoch, f"{out}/latest", LATEST, latest_records)
 
-    return _stream(spark, landing, checkpoint, trigger, apply)
+    return stream_cycles(spark, landing, checkpoint, apply, trigger)
 
 
 def status_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -100,7 +95,7 @@ def start_feed_windows(spark: SparkSession, landing: str, out: str, checkpoint:
         write_summary(of_pages.unionByName(of_records), epoch, f"{out}/volumes", HOURLY, hourly_sums)
         write_summary(typed, epoch, f"{out}/jobs", PAIRS, DataFrame.distinct)
 
-    return _stream(spark, landing, checkpoint, trigger, apply)
+    return stream_cycles(spark, landing, checkpoint, apply, trigger)
 
 
 def feed_windows(spark: SparkSession, out: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from enrichlake.operators.feed_audits import payload_field_drift
 from enrichlake.operators.merge import has_at_most
-from enrichlake.operators.records import extract_fields, with_reasons
+from enrichlake.operators.records import extract_fields, resolve_aliases, with_reasons
 from enrichlake.operators.runlog import run_summary
 
 KEY = "00000000-0000-0000-0000-000000000001"
@@ -20,6 +20,31 @@ def test_record_fields_keep_their_text(spark):
     assert {r.field: r.records for r in payload_field_drift(rows).collect()} == {"total_contatos": 3, "tipo_contato": 1}
 
 
+def test_every_value_keeps_its_text(spark):
+    values = {"1e1": "1e1", "10.00": "10.00", "-0.50": "-0.50", "123456789012345678901234.5": "123456789012345678901234.5", "true": "true",
+              '"1e1"': "1e1", '"a \\" 5, true"': 'a " 5, true', '"\\\\"': "\\", '"\\u00e9 7"': "é 7", '{"z": 1.50, "a": [1e2 ,"x 3"], "z": false}':
+              '{"z":1.50,"a":[1e2,"x 3"],"z":false}', '[ 1.0, {"b":-2}]': '[1.0,{"b":-2}]', '"' + "long 1 " * 20_000 + '"': "long 1 " * 20_000,
+              "01": None, "1.": None, "tru": None, "-": None, ".5": None}
+    texts = ['{"id_workspace": "7", "total_contatos" :%s, "observacao": 1.5}' % v for v in values]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, record string")
+    for read in (extract_fields, resolve_aliases):
+        assert [r.total_contatos for r in read(rows).orderBy("i").collect()] == list(values.values())
+
+
+def test_aliases_stand_in_for_falsy_values_only(spark):
+    falsy, truthy = ["0", "-0", "0.0", "0e7", "false", "null", '""'], ['"0"', '"false"', '" "', "[]", "{}", "1", "0.1", "true", '"null"']
+    texts = ['{"total_contatos": %s, "total_contacts": 2.50}' % v for v in falsy + truthy]
+    texts += ['{"total_contacts": 0}', '{"total_contatos": 0}', '{"id_workspace": 0, "id": "x"}', '{"status": "a", "status": "b"}', '{"id": {"b": 1.0, "a": 2}}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, record string")
+    got = resolve_aliases(rows).orderBy("i").collect()
+    counts = [r.total_contatos for r in got]
+    assert counts[: len(falsy)] == ["2.50"] * len(falsy) and counts[len(falsy) : len(falsy + truthy)] == [v.strip('"') for v in truthy]
+    last = got[len(falsy + truthy) :]
+    assert [r.total_contatos for r in last] == ["0", None, None, None, None]
+    assert (last[2].id_workspace, last[2].id_enriquecimento, last[3].status_processamento) == ("0", "x", "b")
+    assert last[4].id_enriquecimento == '{"b":1.0,"a":2}'
+
+
 def test_values_ending_in_a_newline_are_rejected(spark):
     good = {"id_enriquecimento": KEY, "id_workspace": "WS1", "total_contatos": "5", "data_criacao": "2026-12-01T10:00:00Z"}
     import json

@@ -1,27 +1,110 @@
-"""Applying fetch cycles inside a stream's micro-batch: replays are skipped, late pages are applied."""
+"""The stream's cycles: replays are skipped, late pages applied, few partitions written, and readers see whole cycles."""
 
 import tempfile
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 
+from enrichlake.operators.analytics import kpi_summary, stats_by_status
+from enrichlake.sources import feed
 from enrichlake.sources.tables import read_layer
 from enrichlake.streaming import ingest
 
 from .conftest import scale_folder
 
 
-def test_replayed_micro_batch_applies_nothing_twice(spark):
-    pages = read_layer(spark, scale_folder("sf0.01"), "feed_pages")
-    first_two = [r[0] for r in pages.select("batch_id").distinct().orderBy("batch_id").limit(2).collect()]
+@pytest.fixture(scope="module")
+def pages(spark):
+    return read_layer(spark, scale_folder("sf0.01"), "feed_pages")
+
+
+def cycle_ids(pages, n: int) -> list[int]:
+    return [r[0] for r in pages.select("batch_id").distinct().orderBy("batch_id").limit(n).collect()]
+
+
+def rows(df) -> set:
+    return {tuple(r) for r in df.collect()}
+
+
+def test_replayed_micro_batch_applies_nothing_twice(spark, pages):
+    first_two = cycle_ids(pages, 2)
     batch = pages.where(F.col("batch_id").isin(*first_two))
     warehouse = tempfile.mkdtemp(prefix="stream-cycles-")
     ingest.apply_cycles(batch, 0, warehouse)
-    gold_once = ingest.stream_gold(spark, warehouse)
-    rows_once = {tuple(r) for r in gold_once.collect()}
+    rows_once = rows(ingest.stream_gold(spark, warehouse))
     ingest.apply_cycles(batch, 0, warehouse)  # the same micro-batch again, as after a failure
     commits = spark.read.parquet(f"{warehouse}/commits")
     assert commits.count() == 2
-    assert {tuple(r) for r in ingest.stream_gold(spark, warehouse).collect()} == rows_once
+    assert rows(ingest.stream_gold(spark, warehouse)) == rows_once
     # The same cycle's pages arriving in a later micro-batch are applied on top.
     ingest.apply_cycles(pages.where(F.col("batch_id") == first_two[0]), 1, warehouse)
     assert spark.read.parquet(f"{warehouse}/commits").count() == 3
+
+
+def test_a_small_cycle_writes_few_partitions(spark, pages):
+    folder, warehouse = scale_folder("sf0.01"), tempfile.mkdtemp(prefix="stream-few-")
+    start = f"{folder}/bronze_jobs.parquet", f"{folder}/gold_jobs.parquet"
+    first, second = cycle_ids(pages, 2)
+    ingest.apply_cycles(pages.where(F.col("batch_id") == first), 0, warehouse, *start, buckets=40)
+    before = ingest.current_state(spark, warehouse)
+    full = pages.where((F.col("batch_id") > second) & (F.col("http_status") == 200) & (F.size("data") > 20)).agg(F.min("fetch_id")).first()[0]
+    small = pages.where(F.col("fetch_id") == full).withColumn("data", F.slice("data", 1, 3))
+    ingest.apply_cycles(small, 1, warehouse, *start)
+    after = ingest.current_state(spark, warehouse)
+    assert len(after.gold) == 40 and 0 < sum(a != b for a, b in zip(before.bronze, after.bronze)) <= 3
+    assert sum(a != b for a, b in zip(before.gold, after.gold)) <= 3
+    bronze = ingest.stream_bronze(spark, warehouse)
+    stamps = bronze.select("processado_gold", "dw_updated_at").distinct().collect()
+    assert [tuple(r) for r in stamps] == [(True, after.promoted_at)] and after.promoted_at > before.promoted_at
+    # A cycle without any record changes no partition, yet all bronze rows count as promoted at its time.
+    ingest.apply_cycles(small.withColumn("data", F.lit(None).cast("array<string>")).withColumn("fetched_at", F.expr("fetched_at + interval 1 hour")), 2, warehouse)
+    last = ingest.current_state(spark, warehouse)
+    assert (last.bronze, last.gold, last.dashboard) == (after.bronze, after.gold, after.dashboard) and last.promoted_at > after.promoted_at
+
+
+def test_a_polling_reader_finds_all_tables_of_one_cycle(spark, pages):
+    warehouse = tempfile.mkdtemp(prefix="stream-dashboard-")
+    assert ingest.dashboard_tables(spark, warehouse) == {}
+    ids, seen, faults, over = cycle_ids(pages, 5), [], [], threading.Event()
+
+    def poll():
+        while not over.is_set():
+            try:
+                tables = ingest.dashboard_tables(spark, warehouse)
+                if tables or seen:
+                    jobs = tables["kpis"].first()["total_jobs"]
+                    assert jobs == tables["status"].agg(F.sum("quantidade")).first()[0] == tables["categoria"].agg(F.sum("quantidade")).first()[0]
+                    assert tables["workspaces"].count() == 10
+                    seen.append(jobs)
+            except Exception as err:  # told to the test's own thread
+                faults.append(err)
+                return
+
+    reader = threading.Thread(target=poll)
+    reader.start()
+    for epoch, batch_id in enumerate(ids):
+        ingest.apply_cycles(pages.where(F.col("batch_id") == batch_id), epoch, warehouse)
+    over.set()
+    reader.join()
+    assert not faults and seen == sorted(seen) and len(set(seen)) > 1
+    gold, tables = ingest.stream_gold(spark, warehouse), ingest.dashboard_tables(spark, warehouse)
+    assert rows(tables["status"]) == rows(stats_by_status(gold)) and rows(tables["kpis"]) == rows(kpi_summary(gold))
+
+
+def test_a_cycle_in_several_files_is_one_micro_batch(spark, pages):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    first, second = cycle_ids(pages, 2)
+    for part in range(3):
+        feed.land_pages(pages.where((F.col("batch_id") == first) & (F.pmod("fetch_id", F.lit(3)) == part)), folder)
+    feed.land_pages(pages.where(F.col("batch_id") == second), folder)
+    feed.announce_cycle(spark, folder, first)
+    feed.announce_cycle(spark, folder, first)  # announced already: names no page
+    feed.announce_cycle(spark, folder, second)
+    got = []
+    query = feed.stream_cycles(spark, folder, f"{folder}-checkpoint", lambda df, epoch: got.append(
+        sorted(r[0] for r in df.select("fetch_id").collect())), {"availableNow": True})
+    query.awaitTermination()
+    want = [sorted(r[0] for r in pages.where(F.col("batch_id") == b).select("fetch_id").collect()) for b in (first, second)]
+    assert [g for g in got if g] == want
+    assert feed.read_landed_pages(spark, folder).count() == len(want[0]) + len(want[1])
