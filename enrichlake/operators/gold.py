@@ -136,6 +136,34 @@ def gold_upsert_event_time(bronze: DataFrame, gold: DataFrame, now, touched: Dat
     return upsert(gold, changes, KEY, written, written, GOLD_COLUMNS, max_broadcast_rows)
 
 
+def gold_changes(bronze: DataFrame, gold: DataFrame, now, touched: DataFrame | None = None,
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """What ``gold_upsert_event_time`` does to gold, one row per key it inserts or rewrites.
+
+    Gold's columns after the merge, ``operacao`` (insert or update), ``status_anterior`` (NULL for an insert) and
+    ``colunas_alteradas``: the columns whose values differ, load time aside. ``apply_changes`` puts the rows into gold.
+    """
+    changes = materialize(_changed(bronze, gold, "data_atualizacao", "data_atualizacao", touched, max_broadcast_rows))
+    few = has_at_most(changes, max_broadcast_rows)
+    held = gold.join(F.broadcast(changes.select(KEY)), KEY, "left_semi") if few else gold
+    compared = [c for c in GOLD_COLUMNS if c not in (KEY, "data_atualizacao_dw")]
+    old = held.select(KEY, F.struct(*compared).alias("old"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in compared]))
+    new_key = F.col("old").isNull()
+    return bronze_to_gold(changes, now).join(old, KEY, "left").select(
+        *GOLD_COLUMNS,
+        F.when(new_key, F.lit("insert")).otherwise(F.lit("update")).alias("operacao"),
+        F.col("old.status_processamento").alias("status_anterior"),
+        F.when(new_key, F.array().cast("array<string>")).otherwise(differing).alias("colunas_alteradas"),
+    )
+
+
+def apply_changes(gold: DataFrame, changes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Gold with the rows of ``gold_changes`` put in place of those with the same key, plus ``_action``."""
+    values = {c: changed(c) for c in GOLD_COLUMNS if c != KEY}
+    return upsert(gold, changes.select(*GOLD_COLUMNS), KEY, values, values, GOLD_COLUMNS, max_broadcast_rows)
+
+
 def gold_upsert_load_time(bronze: DataFrame, gold: DataFrame, now, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Write gold rows of bronze jobs loaded after gold's copy; an update keeps gold's workspace."""
     changes = _changed(bronze, gold, "dw_updated_at", "data_atualizacao_dw", None, max_broadcast_rows)

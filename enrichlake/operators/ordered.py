@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
+
 
 def time_bucket(ts: Column, seconds: int) -> Column:
     """Bucket number of a timestamp in buckets of ``seconds`` (NULL stays NULL)."""
@@ -54,6 +56,16 @@ def with_position(df: DataFrame, groups: list[str], order: list[Column], bucket:
     )
 
 
+def with_total_position(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Add ``out``: the 1-based position of each row of the whole table under ``order``, which must be total.
+
+    Range partitions follow the order and are balanced by sampling the full sort key, so rows that tie on
+    its first column spread over many tasks.
+    """
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return with_position(ranged, [], order, F.col("_range"), out).withColumn(out, F.col(out).cast("bigint")).drop("_range")
+
+
 def with_session_start(df: DataFrame, groups: list[str], ts: str, gap_seconds: int, bucket_seconds: int,
                        out: str = "session_start") -> DataFrame:
     """Add ``out``: the first time of the session of each row.

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from ..operators.analytics import gold_completeness, serving_measures, serving_tables
 from ..operators.bronze import bronze_insert_new, bronze_mark_processed, bronze_upsert
-from ..operators.gold import gold_backfill, gold_force_complete, gold_repair, gold_upsert_event_time, gold_upsert_load_time
+from ..operators.gold import (
+    apply_changes, gold_backfill, gold_changes, gold_force_complete, gold_repair, gold_upsert_event_time, gold_upsert_load_time,
+)
 from ..operators.listing import latest_gold_sample, recent_bronze_preview
 from ..operators.records import parse_feed, rejected, typed_valid
 from ..operators.replay import cycle_facts, replay_cycles
 from ..operators.runlog import run_log_rows
 from ..schemas import BRONZE, GOLD, KEY, RUN_LOG_COLUMNS
+from ..sources.feed import land_feed
 from ..sources.tables import materialize, read_table, write_table
 
 
@@ -123,6 +126,17 @@ def ingest_feed_to_bronze(pages: DataFrame, bronze: DataFrame, now, out: str) ->
     return CycleResult(gold=None, bronze=new_bronze, counts=counts, extras={"checked": checked})
 
 
+def load_feed_to_bronze(spark: SparkSession, url: str, token: str, bronze: DataFrame, now, out: str, limit: int = 100,
+                        batch_id: int = 0) -> CycleResult:
+    """Fetch every page of the live feed, land them under ``out``, and merge their records into bronze.
+
+    All pages form one batch that arrived at one time, in page order. A page that can't be fetched fails
+    the job before anything is landed or merged, so bronze stays as it was.
+    """
+    landed = land_feed(spark, url, token, f"{out}/landing", limit, batch_id=batch_id)
+    return ingest_feed_to_bronze(landed, bronze, now, out)
+
+
 def promote_bronze_to_gold(bronze: DataFrame, gold: DataFrame, now, out: str, touched: DataFrame | None = None) -> CycleResult:
     """Event-time gold merge, then every bronze row flagged promoted; gold is written first.
 
@@ -153,19 +167,26 @@ def log_cycle(pages: DataFrame, checked: DataFrame, gold_rows: int, out: str) ->
 
 
 def load_and_promote(checked: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str,
-                     incremental: bool = False, buckets: int | None = None) -> CycleResult:
+                     incremental: bool = False, buckets: int | None = None, publish_changes: bool = False) -> CycleResult:
     """Quarantine rejects, upsert the valid records into bronze, merge gold by event time, flag bronze.
 
     The upserted bronze is not written on its own: the gold merge reads it from its lineage (its
     change set is already checkpointed), gold is written, and then bronze is written once, flagged.
     With ``incremental`` (bronze and gold left by an earlier cycle of the same pipeline) the gold
-    merge compares only the keys this cycle loaded.
+    merge compares only the keys this cycle loaded. With ``publish_changes`` what changes in gold is
+    written first, as a table for copies of gold to follow, and gold is merged from that table.
     """
     rejects = quarantine(checked, f"{out}/quarantine")
     valid = typed_valid(checked)
     upserted = bronze_upsert(bronze, valid, now)
     touched = valid.select(KEY) if incremental else None
-    merged = gold_upsert_event_time(upserted.drop("_action"), gold, now, touched)
+    changes = None
+    if publish_changes:
+        write_table(gold_changes(upserted.drop("_action"), gold, now, touched), f"{out}/gold_changes")
+        changes = _spark(gold).read.parquet(f"{out}/gold_changes")
+        merged = apply_changes(gold, changes)
+    else:
+        merged = gold_upsert_event_time(upserted.drop("_action"), gold, now, touched)
     new_gold, gcounts = write_with_actions(merged, f"{out}/gold", GOLD, "gold", buckets)
     flagged = bronze_mark_processed(upserted, now)
     new_bronze, bcounts = write_with_actions(flagged, f"{out}/bronze_promoted", BRONZE, "bronze", buckets)
@@ -173,13 +194,13 @@ def load_and_promote(checked: DataFrame, bronze: DataFrame, gold: DataFrame, now
               "gold_inserted": gcounts["inserted"], "gold_updated": gcounts["updated"],
               "gold_written": gcounts["inserted"] + gcounts["updated"]}
     return CycleResult(gold=new_gold, bronze=new_bronze, counts=counts,
-                       extras={"gold_buckets": gcounts.get("buckets"), "bronze_buckets": bcounts.get("buckets")})
+                       extras={"changes": changes, "gold_buckets": gcounts.get("buckets"), "bronze_buckets": bcounts.get("buckets")})
 
 
-def canonical_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str) -> CycleResult:
+def canonical_cycle(pages: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str, publish_changes: bool = False) -> CycleResult:
     """Default mode: extraction, last-arrival bronze upsert, event-time gold merge, flag, log, serve."""
     checked = checked_batch(pages)
-    result = load_and_promote(checked, bronze, gold, now, out)
+    result = load_and_promote(checked, bronze, gold, now, out, publish_changes=publish_changes)
     log_cycle(pages, checked, result.counts["gold_written"], out)
     result.extras["serving"] = refresh_serving_tables(result.gold, f"{out}/serving")
     return result
@@ -257,6 +278,7 @@ __all__ = [
     "workflow_cycle",
     "script_cycle",
     "ingest_feed_to_bronze",
+    "load_feed_to_bronze",
     "promote_bronze_to_gold",
     "repair_and_backfill_gold",
     "rebuild_from_landing",

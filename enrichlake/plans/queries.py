@@ -21,12 +21,13 @@ from ..functions.derive import (
     PER_CONTACT_SQL_EXPR,
     gold_projection_sql,
 )
-from ..operators import analytics, audits, bronze as bronze_ops, feed_audits, gold as gold_ops, listing, records, runlog
+from ..operators import analytics, audits, bronze as bronze_ops, feed_audits, gold as gold_ops, history, listing, records, runlog
 from ..operators.replay import cycle_facts, replay_cycles
 from ..schemas import BRONZE, GOLD, RUN_LOG_COLUMNS
+from ..sources import export
 from ..sources.feed import unnest_feed_pages as _unnest
 from ..sources.tables import materialize, new_output_folder, read_layer, read_table, write_table
-from . import cycles
+from . import cycles, recovery
 
 NOW = dt.datetime(2026, 12, 8, 0, 0, 0)
 CASCADE_WORKSPACE = "WS550024"
@@ -92,6 +93,11 @@ def top_workspaces(spark, folder):
     return analytics.top_workspaces(_gold(spark, folder), 10)
 
 
+def workspace_rankings(spark, folder):
+    """Every workspace with its place by contacts, jobs, success rate and mean duration."""
+    return analytics.workspace_rankings(_gold(spark, folder))
+
+
 def gold_completeness(spark, folder):
     """How many gold rows carry a size category and a per-contact time."""
     return analytics.gold_completeness(_gold(spark, folder))
@@ -162,6 +168,13 @@ def filter_jobs(spark, folder):
     return listing.filter_jobs(_gold(spark, folder), status="CONCLUIDO", start="2026-11-01", end="2026-12-01")
 
 
+def export_jobs(spark, folder):
+    """All gold jobs exported as CSV files, read back from them."""
+    out = new_output_folder(spark, "export_jobs")
+    export.write_csv(listing.filter_jobs(_gold(spark, folder)), f"{out}/csv")
+    return export.read_csv(spark, f"{out}/csv", GOLD)
+
+
 def page_meta(spark, folder):
     """Paging metadata for page 2 of the completed-jobs listing, 20 per page."""
     return listing.page_meta(listing.filter_jobs(_gold(spark, folder), status="CONCLUIDO"), page=2, limit=20)
@@ -468,6 +481,11 @@ def append_run_log(spark, folder):
     return spark.read.parquet(f"{out}/run_log").select("batch_id", *RUN_LOG_COLUMNS)
 
 
+def kpi_history_daily(spark, folder):
+    """Per day with landed pages: the headline KPIs over all jobs as known at its end."""
+    return history.kpi_history(_bronze(spark, folder), _valid(spark, folder), _pages(spark, folder))
+
+
 # --- Cycles -------------------------------------------------------------------------------------
 
 def ingest_feed_to_bronze(spark, folder):
@@ -482,6 +500,20 @@ def canonical_cycle(spark, folder):
     return cycles.canonical_cycle(_pages(spark, folder), _bronze(spark, folder), _gold(spark, folder), NOW, out).gold
 
 
+def gold_change_feed(spark, folder):
+    """What one canonical cycle over all landed pages changes in gold, as a table that copies of gold can apply."""
+    out = new_output_folder(spark, "gold_change_feed")
+    result = cycles.canonical_cycle(_pages(spark, folder), _bronze(spark, folder), _gold(spark, folder), NOW, out, publish_changes=True)
+    return result.extras["changes"]
+
+
+def recover_rejected_records(spark, folder):
+    """What became of each quarantined feed record when read again with the English field aliases; writes bronze."""
+    out = new_output_folder(spark, "recover_rejected_records")
+    loaded = cycles.ingest_feed_to_bronze(_pages(spark, folder), _bronze(spark, folder), NOW, f"{out}/first")
+    return recovery.recover_rejected_records(loaded.extras["checked"], loaded.bronze, NOW, out).outcomes
+
+
 def workflow_cycle(spark, folder):
     """One cycle as the orchestrated workflow runs it."""
     out = new_output_folder(spark, "workflow_cycle")

@@ -180,8 +180,8 @@ def _envelope_row(fetch_id, batch_id, page, limit, body, fetched_at):
 
 
 class _PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
-        self.first, self.last = first, last
+    def __init__(self, first: int, last: int, fetched_at):
+        self.first, self.last, self.fetched_at = first, last, fetched_at
 
 
 class PagedFeedReader(DataSourceReader):
@@ -200,18 +200,19 @@ class PagedFeedReader(DataSourceReader):
         return fetch_page(self.url, self.token, page, self.limit, self.timeout, self.retries, self.wait)
 
     def partitions(self):
+        import datetime
+
+        # One arrival time for the whole fetch, so its records are ordered by page however tasks are timed.
+        now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
         total = (json.loads(self._page(1)).get("meta") or {}).get("total_pages") or 1
         if self.max_pages:
             total = min(total, self.max_pages)
         step = self.pages_per_partition
-        return [_PageRange(p, min(p + step - 1, total)) for p in range(1, total + 1, step)]
+        return [_PageRange(p, min(p + step - 1, total), now) for p in range(1, total + 1, step)]
 
     def read(self, partition: _PageRange) -> Iterator[tuple]:
-        import datetime
-
         for page in range(partition.first, partition.last + 1):
-            body, now = self._page(page), datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-            yield _envelope_row(self.batch_id * 1_000_000 + page, self.batch_id, page, self.limit, body, now)
+            yield _envelope_row(self.batch_id * 1_000_000 + page, self.batch_id, page, self.limit, self._page(page), partition.fetched_at)
 
 
 class PagedFeedDataSource(DataSource):
