@@ -150,8 +150,8 @@ def promote_bronze_to_gold(bronze: DataFrame, gold: DataFrame, now, out: str, to
     return CycleResult(gold=new_gold, bronze=new_bronze, counts={"gold_written": counts["inserted"] + counts["updated"], **counts})
 
 
-def log_cycle(pages: DataFrame, checked: DataFrame, gold_rows: int, out: str) -> None:
-    """Log all given pages as one run, named after its latest fetch cycle."""
+def log_cycle(pages: DataFrame, checked: DataFrame, gold_rows: int, out: str, replace: bool = False) -> None:
+    """Log all given pages as one run, named after its latest fetch cycle; ``replace`` a log that holds this run alone."""
     facts = cycle_facts(pages, checked)
     run = facts.agg(
         F.max("batch_id").alias("batch_id"),
@@ -163,7 +163,10 @@ def log_cycle(pages: DataFrame, checked: DataFrame, gold_rows: int, out: str) ->
         F.sum("rejected_records").alias("rejected_records"),
     )
     run = run.withColumn("gold_rows", F.lit(gold_rows).cast("bigint")).where(F.col("batch_id").isNotNull())
-    append_log(f"{out}/run_log", run)
+    if replace:
+        write_table(run_log_rows(run).select(*RUN_LOG_COLUMNS, "batch_id"), f"{out}/run_log")
+    else:
+        append_log(f"{out}/run_log", run)
 
 
 def load_and_promote(checked: DataFrame, bronze: DataFrame, gold: DataFrame, now, out: str,
