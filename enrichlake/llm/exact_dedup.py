@@ -23,6 +23,8 @@ BLANK = r"[\x20\x09-\x0D]+"
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition claims megabytes up front
+    # The state is read from its checkpoint, so no store need stay open, with its native memory, beside later stages.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 

@@ -70,10 +70,10 @@ def fit(rated: DataFrame, grades: int, rows: int = 12_000, epochs: int = 12, rat
 def with_ratings(docs: DataFrame, ratings: DataFrame, rows: int = 12_000) -> DataFrame:
     """``docs`` that have one of about ``rows`` ratings drawn from ``ratings`` (doc_id, grade).
 
-    The draw bounds what is broadcast, so texts stay where they are.
+    The draw bounds what is broadcast, so texts stay where they are. Other columns of ``docs`` are left out.
     """
     known = ratings.where(F.col("grade").isNotNull())
-    return docs.join(F.broadcast(known.sample(min(1.0, rows / max(1, known.count())), 0)), "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(known.sample(min(1.0, rows / max(1, known.count())), 0)), "doc_id")
 
 
 def grade(docs: DataFrame, model: GradeModel, wanted: int, least: float = 0.5, id_col: str = "doc_id") -> DataFrame:

@@ -136,25 +136,42 @@ def probabilities(tokens: np.ndarray, fitted: np.ndarray, budget: float) -> np.n
     return np.minimum(1, high * ratio)
 
 
-def _raked_in_memory(cells: DataFrame, share: float, evenness: float) -> DataFrame:
+def margin_target(values: pd.Index, tokens: np.ndarray, evenness: float, given: dict) -> np.ndarray:
+    """Weights wanted for the values of one margin: the shares in ``given``; the others divide what is left by their evened tokens."""
+    even = np.where(tokens > 0, tokens.astype(float) ** (1 - evenness), 0)
+    named = values.isin(list(given))
+    others = np.where(named, 0, even)
+    left = max(0.0, 1 - sum(given.values())) if given else 1.0
+    return np.where(named, [given.get(v, 0.0) for v in values], left * others / max(others.sum(), 1e-300))
+
+
+def _raked_in_memory(cells: DataFrame, share: float, evenness: float, given: dict) -> DataFrame:
     sums = cells.toPandas()
     axes = [pd.Index(sorted(sums[m].unique())) for m in MARGINS]
     at = tuple(a.get_indexer(sums[m]) for a, m in zip(axes, MARGINS))
     tokens = np.zeros([max(1, len(a)) for a in axes])
     tokens[at] = sums["tokens"]
-    targets = [tokens.sum(tuple(b for b in range(3) if b != a)) ** (1 - evenness) for a in range(3)]
+    targets = [margin_target(axes[a], tokens.sum(tuple(b for b in range(3) if b != a)), evenness, given.get(m, {})) if len(axes[a]) else np.zeros(1)
+               for a, m in enumerate(MARGINS)]
     chance = probabilities(tokens, rake(tokens, targets), share * tokens.sum())[at]
-    table = list(zip(*[sums[m].tolist() for m in MARGINS], chance.tolist()))
-    return F.broadcast(cells.sparkSession.createDataFrame(table, "source string, lang string, topic int, probability double"))
+    table = pa.table({**{m: pa.array(sums[m]) for m in MARGINS}, "probability": chance})  # unlike a list, it needs no Python workers
+    return F.broadcast(cells.sparkSession.createDataFrame(table))
 
 
-def _raked_as_tables(cells: DataFrame, share: float, evenness: float, rounds: int = 200, close: float = 1e-9) -> DataFrame:
+def _raked_as_tables(cells: DataFrame, share: float, evenness: float, given: dict, rounds: int = 200, close: float = 1e-9) -> DataFrame:
     """The same by grouped sums and joins. Factors are kept as logarithms: where targets conflict, single ones grow without end."""
     filled = cells.where("tokens > 0")
     total = filled.agg(F.sum("tokens")).first()[0] or 0
     factors = {}
     for m in MARGINS:
-        wanted = written(filled.groupBy(m).agg((F.sum("tokens") ** (1 - evenness)).alias("target")), "targets")
+        wanted = filled.groupBy(m).agg((F.sum("tokens") ** (1 - evenness)).alias("target"))
+        if given.get(m):
+            named = cells.sparkSession.createDataFrame(pa.table({m: list(given[m]), "named": list(map(float, given[m].values()))}))
+            wanted = written(wanted.join(named, m, "left"), "targets")
+            others = wanted.where("named is null").agg(F.sum("target")).first()[0] or 1.0
+            left = max(0.0, 1 - sum(given[m].values()))
+            wanted = wanted.select(m, F.coalesce("named", F.col("target") * (left / others)).alias("target"))
+        wanted = written(wanted, "targets")
         whole = wanted.agg(F.sum("target")).first()[0] or 1.0
         factors[m] = wanted.select(m, (F.col("target") * (total / whole)).alias("target"), F.lit(0.0).alias(f"log_{m}"), F.lit(0.0).alias("step"))
 
@@ -168,7 +185,7 @@ def _raked_as_tables(cells: DataFrame, share: float, evenness: float, rounds: in
         off = 0.0
         for m in MARGINS:
             now = weighed().groupBy(m).agg(F.sum(F.col("tokens") * F.col("ratio")).alias("now"))
-            step = F.coalesce(F.log("target") - F.log("now"), F.lit(0.0))
+            step = F.coalesce(F.log(F.greatest("target", F.lit(1e-290))) - F.log("now"), F.lit(0.0))
             factors[m] = written(factors[m].join(now, m).select(m, "target", (F.col(f"log_{m}") + step).alias(f"log_{m}"), step.alias("step")), "factors")
             off = max(off, factors[m].agg(F.max(F.abs("step"))).first()[0] or 0.0)
         if off < close:
@@ -188,26 +205,34 @@ def _raked_as_tables(cells: DataFrame, share: float, evenness: float, rounds: in
         *MARGINS, F.coalesce("chance", F.lit(0.0)).alias("probability"))
 
 
-def cell_chances(cells: DataFrame, share: float, evenness: float, most: int = MOST_CELLS) -> DataFrame:
+def cell_chances(cells: DataFrame, share: float, evenness: float, most: int = MOST_CELLS, targets: dict | None = None) -> DataFrame:
     """(source, lang, topic, probability) for ``cells`` (source, lang, topic, tokens), each of them once."""
     values = cells.agg(*[F.count_distinct(m) for m in MARGINS]).first()
-    return (_raked_in_memory if math.prod(values) <= most else _raked_as_tables)(cells, share, evenness)
+    return (_raked_in_memory if math.prod(values) <= most else _raked_as_tables)(cells, share, evenness, targets or {})
 
 
-def mix_sources(docs: DataFrame, share: float = 0.7, evenness: float = 0.5, topics: int = 8) -> tuple[DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, share: float = 0.7, evenness: float = 0.5, topics: int = 8,
+                targets: dict[str, dict] | None = None) -> tuple[DataFrame, DataFrame]:
     """(``docs`` as a stored scan, one row per document: at, id, source, lang, topic, tokens, probability, sampled).
 
-    Each margin's target is its share of tokens to the power ``1 - evenness``, normalised: 0 keeps the corpus's own mix,
-    1 gives every value the same weight. About ``share`` of all tokens is drawn. A null source or language is a value
-    of its own; a document without words has no tokens to weigh and the probability of its cell.
+    ``targets`` gives shares of the drawn tokens by margin and value, such as ``{"source": {"web": 0.4}, "lang": {"en": 0.6}}``;
+    the values it doesn't name divide the rest. They do so in proportion to their tokens to the power ``1 - evenness``: 0
+    keeps the corpus's own mix, 1 gives every value the same weight. About ``share`` of all tokens is drawn; where a target
+    asks for more than there is, all of it is taken and the others make up the budget. A null source or language is the
+    value ``(none)``; a document without words has no tokens to weigh and the probability of its cell. The draw depends on
+    id and text alone, so repeated rows are drawn alike, in whatever order rows are stored.
     """
+    for m, shares in (targets or {}).items():
+        if m not in MARGINS or min(shares.values(), default=1) < 0 or sum(shares.values()) > 1 + 1e-9:
+            raise ValueError(f"targets of {m!r}: expected shares of {', '.join(MARGINS)} that add up to 1 at most")
     docs = stored(docs)
-    rows = docs.select(address().alias("at"), F.col("doc_id").alias("id"), *[F.coalesce(c, F.lit(MISSING)).alias(c) for c in MARGINS[:2]], "text")
+    rows = docs.select(address().alias("at"), F.col("doc_id").alias("id"), F.xxhash64("doc_id", "text", F.lit("mix")).alias("lot"),
+                       *[F.coalesce(c, F.lit(MISSING)).alias(c) for c in MARGINS[:2]], "text")
     words = written(with_words(rows), "words")
     counted = written(with_topic(words, fit_topics(words, topics)), "topics")
     cells = written(counted.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
-    draw = (F.xxhash64("id", "at.row", F.lit("mix")).cast("double") / 2.0**64) + 0.5
-    joined = counted.join(cell_chances(cells, share, evenness), list(MARGINS), "left")
+    draw = (F.col("lot").cast("double") / 2.0**64) + 0.5
+    joined = counted.join(cell_chances(cells, share, evenness, targets=targets), list(MARGINS), "left")
     return docs, joined.select("at", "id", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("sampled"))
 
 

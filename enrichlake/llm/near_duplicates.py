@@ -31,6 +31,7 @@ from .text import address, mix, pieces, stored, without, word_hashes, written
 
 WORDS = 5
 BLOCK = 200
+BLOCK_BYTES = 2 << 20
 STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -150,17 +151,23 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     groups = written(components(first), "groups")
 
     # Where a hub's sets are in several components, compare those outside the largest with all.
-    placed = under.join(groups, "node", "left").select("hub", "node", F.coalesce("component", "node").alias("component"))
-    sizes = placed.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("k"))
-    split = sizes.groupBy("hub").agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.sum("k").alias("size"),
+    placed = under.join(groups, "node", "left").join(own.select("node", "n"), "node").select("hub", "node", "n", F.coalesce("component", "node").alias("component"))
+    sizes = placed.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("n"))
+    many = F.greatest(F.sum("k") / BLOCK, 8 * F.sum("n") / BLOCK_BYTES)
+    split = sizes.groupBy("hub").agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.ceil(many).alias("blocks"),
                                      F.count(F.lit(1)).alias("parts")).where("parts > 1")
     member = F.struct("node", "component", "shared", "items")
-    packs = written(placed.join(split, "hub").join(own, "node")
-                    .groupBy("hub", (F.col("component") == F.col("main")).alias("inner"),
-                             F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)).alias("block"))
+    packs = written(placed.drop("n").join(split, "hub").join(own, "node")
+                    .groupBy("hub", (F.col("component") == F.col("main")).alias("inner"), F.pmod(F.xxhash64("node"), "blocks").alias("block"))
                     .agg(F.collect_list(member).alias("sets")), "blocks")
-    left = packs.where(~F.col("inner")).select("hub", F.col("block").alias("at"), F.col("sets").alias("x"))
-    facing = left.join(packs, "hub").where(F.col("inner") | (F.col("at") <= F.col("block"))).select("x", F.col("sets").alias("y"))
+    # Blocks are paired by name first, so the pairs of a large hub spread over many tasks before any set follows.
+    name = F.xxhash64("hub", "inner", "block")
+    names = packs.select("hub", "inner", "block", name.alias("name"))
+    left = names.where(~F.col("inner")).select("hub", F.col("block").alias("at"), F.col("name").alias("left"))
+    pairs = left.join(names, "hub").where(F.col("inner") | (F.col("at") <= F.col("block"))).select("left", F.col("name").alias("right"))
+    sets_of = packs.select(name.alias("name"), "sets")
+    facing = (pairs.join(sets_of.select(F.col("name").alias("left"), F.col("sets").alias("x")), "left")
+              .join(sets_of.select(F.col("name").alias("right"), F.col("sets").alias("y")), "right").select("x", "y"))
 
     def compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -90,11 +90,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What stays of every document without strings of 400 bytes that occur elsewhere."""
+    """What stays of every document without strings of 400 bytes that occur elsewhere; ``text`` marks a character cut in two."""
     rows = repeated_strings.remove_repeats(read(spark, folder, "documents", "doc_id", "text"))
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return rows.select("doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                       F.sha2("kept", 256).alias("kept_sha256"))
+                       F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,3 +34,13 @@ def test_equals_counting_every_string(spark, odd_texts, monkeypatch):
         got = {r.doc_id: (r.n_bytes, bytes(r.kept), len(r.removed)) for r in repeated_strings.remove_repeats(docs, length).collect()}
         assert [got[i] for i in range(len(texts))] == plain(texts, length)
     assert repeated_strings.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_remaining_text_of_every_document(spark, tmp_path):
+    from enrichlake.llm.queries import repeated_passages
+
+    passage = "é" + prose(9, 90)
+    texts = [prose(1, 20) + passage, passage + "é tail", "x" + passage[:150], None, "", passage[:-1] + "ü"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_bytes, r.text, r.n_spans) for r in repeated_passages(spark, str(tmp_path)).collect()}
+    assert [got[i] for i in range(len(texts))] == [(n, kept.decode(errors="replace"), spans) for n, kept, spans in plain(texts, 400)]
