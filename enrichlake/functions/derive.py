@@ -118,15 +118,15 @@ STATUS_SQL_EXPR = (
     "CASE status_processamento WHEN 'PROCESSING' THEN 'EM_PROCESSAMENTO' WHEN 'COMPLETED' THEN 'CONCLUIDO' "
     "WHEN 'FAILED' THEN 'FALHOU' WHEN 'CANCELED' THEN 'CANCELADO' ELSE status_processamento END"
 )
-CANONICAL_SIZE_SQL_EXPR = (
-    "CASE WHEN total_contatos < 100 THEN 'PEQUENO' WHEN total_contatos BETWEEN 100 AND 500 THEN 'MEDIO' "
-    "WHEN total_contatos BETWEEN 501 AND 1000 THEN 'GRANDE' ELSE 'MUITO_GRANDE' END"
-)
-NULL_PRESERVING_SIZE_SQL_EXPR = f"CASE WHEN total_contatos IS NULL THEN NULL ELSE {CANONICAL_SIZE_SQL_EXPR} END"
-HALF_OPEN_SIZE_SQL_EXPR = (
-    "CASE WHEN total_contatos < 100 THEN 'PEQUENO' WHEN total_contatos BETWEEN 100 AND 499 THEN 'MEDIO' "
-    "WHEN total_contatos BETWEEN 500 AND 999 THEN 'GRANDE' ELSE 'MUITO_GRANDE' END"
-)
+
+
+def size_sql(rule: str) -> str:
+    """``size_category`` of total_contatos in SQL, built from the same ``SIZE_RULES``."""
+    bounds, null_bucket = SIZE_RULES[rule]
+    passed = " + ".join(f"CAST(total_contatos > {n} AS INTEGER)" for n in bounds)
+    missing = f"'{null_bucket}'" if null_bucket else "NULL"
+    return f"if(total_contatos IS NULL, {missing}, ({SIZE_BUCKETS!r})[1 + {passed}])"
+
 
 TRANSLATE_CONTACT_TYPE_SQL = f"SELECT id_enriquecimento, tipo_contato, {CONTACT_TYPE_SQL_EXPR} AS tipo_traduzido FROM bronze_jobs"
 TRANSLATE_STATUS_SQL = f"SELECT id_enriquecimento, status_processamento, {STATUS_SQL_EXPR} AS status_traduzido FROM bronze_jobs"
@@ -137,12 +137,12 @@ REPROCESS_FLAG_SQL = (
     "SELECT id_enriquecimento, status_processamento IN ('FAILED', 'CANCELED') AS necessita_reprocessamento FROM bronze_jobs"
 )
 SIZE_CATEGORIES_SQL = (
-    f"SELECT id_enriquecimento, total_contatos, {CANONICAL_SIZE_SQL_EXPR} AS canonical, "
-    f"{NULL_PRESERVING_SIZE_SQL_EXPR} AS null_preserving, {HALF_OPEN_SIZE_SQL_EXPR} AS half_open FROM bronze_jobs"
+    f"SELECT id_enriquecimento, total_contatos, {size_sql('canonical')} AS canonical, "
+    f"{size_sql('null_preserving')} AS null_preserving, {size_sql('half_open')} AS half_open FROM bronze_jobs"
 )
 
 
-def gold_projection_sql(now_literal: str, size_expr: str = CANONICAL_SIZE_SQL_EXPR) -> str:
+def gold_projection_sql(now_literal: str, rule: str = "canonical") -> str:
     """SELECT list of the gold projection of bronze columns, for expected-result SQL."""
     return (
         "id_enriquecimento, id_workspace, nome_workspace, total_contatos, "
@@ -150,7 +150,7 @@ def gold_projection_sql(now_literal: str, size_expr: str = CANONICAL_SIZE_SQL_EX
         "data_criacao, data_atualizacao, "
         f"{DURATION_SQL_EXPR} AS duracao_processamento_minutos, {PER_CONTACT_SQL_EXPR} AS tempo_por_contato_minutos, "
         "status_processamento = 'COMPLETED' AS processamento_sucesso, "
-        f"{size_expr} AS categoria_tamanho_job, "
+        f"{size_sql(rule)} AS categoria_tamanho_job, "
         "status_processamento IN ('FAILED', 'CANCELED') AS necessita_reprocessamento, "
         f"{now_literal} AS data_atualizacao_dw"
     )

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from ..functions.derive import (
     DURATION_SQL_EXPR,
-    HALF_OPEN_SIZE_SQL_EXPR,
-    NULL_PRESERVING_SIZE_SQL_EXPR,
     PER_CONTACT_SQL_EXPR,
     gold_projection_sql,
+    size_sql,
 )
 from ..operators import analytics, audits, bronze as bronze_ops, feed_audits, gold as gold_ops, history, listing, records, runlog
 from ..operators.replay import cycle_facts, replay_cycles
@@ -584,7 +583,7 @@ SELECT {gold_projection_sql(NOW_SQL)} FROM changes
 
 GOLD_UPSERT_LOAD_TIME_SQL = f"""
 WITH changes AS ({CHANGED_BY_LOAD_TIME_SQL}),
-proj AS (SELECT {gold_projection_sql(NOW_SQL, NULL_PRESERVING_SIZE_SQL_EXPR)} FROM changes)
+proj AS (SELECT {gold_projection_sql(NOW_SQL, 'null_preserving')} FROM changes)
 SELECT {GOLD_COLS_SQL} FROM gold_jobs WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM changes)
 UNION ALL
 SELECT p.id_enriquecimento, coalesce(g.id_workspace, p.id_workspace),
@@ -605,7 +604,7 @@ FROM gold_jobs g LEFT JOIN p USING (id_enriquecimento)
 UNION ALL
 SELECT id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_contato, 'CONCLUIDO',
        data_criacao, data_atualizacao, CAST(0 AS DECIMAL(10,2)), CAST(0 AS DECIMAL(10,4)), true,
-       {HALF_OPEN_SIZE_SQL_EXPR}, false, {NOW_SQL}
+       {size_sql('half_open')}, false, {NOW_SQL}
 FROM p WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM gold_jobs)
 """
 
@@ -615,7 +614,7 @@ _NEEDS_REPAIR_SQL = (
 )
 
 GOLD_REPAIR_SQL = f"""
-WITH fresh AS (SELECT {gold_projection_sql(NOW_SQL, NULL_PRESERVING_SIZE_SQL_EXPR)} FROM bronze_jobs)
+WITH fresh AS (SELECT {gold_projection_sql(NOW_SQL, 'null_preserving')} FROM bronze_jobs)
 SELECT g.id_enriquecimento, g.id_workspace, g.nome_workspace, g.total_contatos,
        CASE WHEN r THEN f.tipo_contato ELSE g.tipo_contato END,
        CASE WHEN r THEN f.status_processamento ELSE g.status_processamento END,
@@ -634,7 +633,7 @@ LEFT JOIN fresh f USING (id_enriquecimento)
 GOLD_BACKFILL_SQL = f"""
 SELECT {GOLD_COLS_SQL} FROM gold_jobs
 UNION ALL
-SELECT {gold_projection_sql(NOW_SQL, NULL_PRESERVING_SIZE_SQL_EXPR)} FROM bronze_jobs
+SELECT {gold_projection_sql(NOW_SQL, 'null_preserving')} FROM bronze_jobs
 WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM gold_jobs)
 """
 
@@ -696,7 +695,7 @@ _DRIFT_COLUMNS = [
 
 GOLD_DRIFT_AUDIT_SQL = f"""
 WITH fresh AS (
-  SELECT {gold_projection_sql(NOW_SQL)}, {NULL_PRESERVING_SIZE_SQL_EXPR} AS categoria_nula FROM bronze_jobs
+  SELECT {gold_projection_sql(NOW_SQL)}, {size_sql('null_preserving')} AS categoria_nula FROM bronze_jobs
 ), d AS (
   SELECT g.id_enriquecimento, list_filter([
     {", ".join(
@@ -715,7 +714,7 @@ REPAIR_AND_BACKFILL_GOLD_SQL = f"""
 WITH repaired AS ({GOLD_REPAIR_SQL})
 SELECT * FROM repaired
 UNION ALL
-SELECT {gold_projection_sql(NOW_SQL, NULL_PRESERVING_SIZE_SQL_EXPR)} FROM bronze_jobs
+SELECT {gold_projection_sql(NOW_SQL, 'null_preserving')} FROM bronze_jobs
 WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM repaired)
 """
 
@@ -742,7 +741,7 @@ UNION ALL SELECT 'workspaces', least(10, count(*)) FROM (SELECT DISTINCT id_work
 RECENT_BRONZE_PREVIEW_SQL = f"""
 SELECT id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_contato, status_processamento,
        data_criacao, data_atualizacao, {DURATION_SQL_EXPR} AS "Duração (min)",
-       {PER_CONTACT_SQL_EXPR} AS "Tempo por Contato (min)", {NULL_PRESERVING_SIZE_SQL_EXPR} AS "Categoria"
+       {PER_CONTACT_SQL_EXPR} AS "Tempo por Contato (min)", {size_sql('null_preserving')} AS "Categoria"
 FROM bronze_jobs ORDER BY dw_updated_at DESC, id_enriquecimento LIMIT 1000
 """
 
@@ -753,7 +752,7 @@ def _load_time_merge_sql(bronze: str) -> str:
     return f"""changes AS (
   SELECT b.* FROM {bronze} b LEFT JOIN gold_jobs g USING (id_enriquecimento)
   WHERE g.id_enriquecimento IS NULL OR b.dw_updated_at > g.data_atualizacao_dw
-), proj AS (SELECT {gold_projection_sql(NOW_SQL, NULL_PRESERVING_SIZE_SQL_EXPR)} FROM changes)
+), proj AS (SELECT {gold_projection_sql(NOW_SQL, 'null_preserving')} FROM changes)
 SELECT {GOLD_COLS_SQL} FROM gold_jobs WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM changes)
 UNION ALL
 SELECT p.id_enriquecimento, coalesce(g.id_workspace, p.id_workspace),
@@ -775,7 +774,7 @@ FROM gold_jobs g LEFT JOIN processing p USING (id_enriquecimento)
 UNION ALL
 SELECT id_enriquecimento, id_workspace, nome_workspace, total_contatos, tipo_contato, 'CONCLUIDO',
        data_criacao, data_atualizacao, CAST(0 AS DECIMAL(10,2)), CAST(0 AS DECIMAL(10,4)), true,
-       {HALF_OPEN_SIZE_SQL_EXPR}, false, {NOW_SQL}
+       {size_sql('half_open')}, false, {NOW_SQL}
 FROM processing WHERE id_enriquecimento NOT IN (SELECT id_enriquecimento FROM gold_jobs)"""
 
 
