@@ -32,9 +32,12 @@ def edited(rng, text, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("block", [200, 3])
-def test_groups_equal_all_pairs(spark, odd_texts, monkeypatch, block):
+# The last two make small sets, of up to 30 shingles or all, enter under pairs of shingles, whatever the cost says.
+@pytest.mark.parametrize("block, border", [(200, None), (3, None), (200, 30), (200, 10**9)])
+def test_groups_equal_all_pairs(spark, odd_texts, monkeypatch, block, border):
     monkeypatch.setattr(near, "BLOCK", block)
+    if border:
+        monkeypatch.setattr(near, "_part_sizes", lambda sets, percent: border)
     rng = random.Random(3)
     texts = list(odd_texts)
     for size in (6, 12, 25, 60, 200):
