@@ -46,7 +46,7 @@ def duplicate_feed_records(checked_valid: DataFrame, bronze: DataFrame) -> DataF
     state = F.struct("status_processamento", "data_atualizacao")
     per_key = checked_valid.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("payload_original").alias("distinct_texts"),
+        F.count_distinct(F.xxhash64("payload_original")).alias("distinct_texts"),  # a hash, so that no text is shuffled
         F.count_distinct(state).alias("distinct_states"),
         F.min("fetched_at").alias("first_arrival"),
         F.max("fetched_at").alias("last_arrival"),

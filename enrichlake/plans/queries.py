@@ -20,11 +20,13 @@ from ..functions.derive import (
     gold_projection_sql,
     size_sql,
 )
-from ..operators import analytics, audits, bronze as bronze_ops, feed_audits, gold as gold_ops, history, listing, records, runlog
+from ..operators import (
+    analytics, audits, bronze as bronze_ops, concurrency, feed_audits, gold as gold_ops, history, listing, records, runlog, workspaces,
+)
 from ..operators.replay import cycle_facts, replay_cycles
 from ..schemas import BRONZE, GOLD, RUN_LOG_COLUMNS
 from ..sources import export
-from ..sources.feed import unnest_feed_pages as _unnest
+from ..sources.feed import land_pages, read_landed_pages, unnest_feed_pages as _unnest
 from ..sources.tables import materialize, new_output_folder, read_layer, read_table, write_table
 from . import cycles, recovery
 
@@ -53,14 +55,18 @@ def _logs(spark, folder):
 
 
 def _checked(spark, folder):
-    # Parsed once and checkpointed: several branches of a plan read the checked records.
-    return materialize(records.parse_feed(_pages(spark, folder)))
+    return records.parse_feed(_pages(spark, folder))
 
 
 def _valid(spark, folder):
     return records.typed_valid(_checked(spark, folder))
 
 
+def _stored_valid(spark, folder):
+    # Parsed once and checkpointed, for jobs that read the records in several branches of their plan.
+    return records.typed_valid(materialize(_checked(spark, folder)))
+
+
 def _drop_action(df: DataFrame) -> DataFrame:
     return df.drop("_action")
 
@@ -152,6 +158,11 @@ def heavy_workspaces_approx(spark, folder):
     return analytics.heavy_workspaces(_bronze(spark, folder), 1.0)
 
 
+def peak_running_jobs(spark, folder):
+    """Per day: jobs started, the most jobs running at once and when that was first reached."""
+    return concurrency.peak_running_jobs(_gold(spark, folder))
+
+
 def stuck_jobs(spark, folder):
     """Gold jobs still in processing six hours or more after creation, as of NOW."""
     return audits.stuck_jobs(_gold(spark, folder), NOW, 6)
@@ -174,6 +185,11 @@ def export_jobs(spark, folder):
     return export.read_csv(spark, f"{out}/csv", GOLD)
 
 
+def search_jobs(spark, folder):
+    """Gold jobs found by the search text 'clinica', whatever its case and accents."""
+    return listing.search_jobs(_gold(spark, folder), "clinica")
+
+
 def page_meta(spark, folder):
     """Paging metadata for page 2 of the completed-jobs listing, 20 per page."""
     return listing.page_meta(listing.filter_jobs(_gold(spark, folder), status="CONCLUIDO"), page=2, limit=20)
@@ -340,6 +356,26 @@ def cascade_delete(spark, folder):
     return read_table(spark, f"{out}/gold", GOLD)
 
 
+def apply_workspace_renames(spark, folder):
+    """Gold with each workspace's current name in all its rows; writes bronze and gold."""
+    out = new_output_folder(spark, "apply_workspace_renames")
+    bronze, gold = workspaces.apply_workspace_renames(_bronze(spark, folder), _gold(spark, folder))
+    write_table(bronze, f"{out}/bronze")
+    write_table(gold, f"{out}/gold")
+    return read_table(spark, f"{out}/gold", GOLD)
+
+
+def purge_workspace(spark, folder):
+    """Landed pages without the elements of the largest workspace, and how many each lost; writes pages, bronze and gold."""
+    out, bronze = new_output_folder(spark, "purge_workspace"), _bronze(spark, folder)
+    pages, bronze, gold = workspaces.purge_workspace(
+        _pages(spark, folder), bronze, _gold(spark, folder), workspaces.largest_workspace(bronze))
+    land_pages(pages.drop("removed"), f"{out}/landing")
+    write_table(bronze, f"{out}/bronze")
+    write_table(gold, f"{out}/gold")
+    return read_landed_pages(spark, f"{out}/landing").select("fetch_id", "data").join(pages.select("fetch_id", "removed"), "fetch_id")
+
+
 # --- Audits -----------------------------------------------------------------------------------
 
 def key_violations(spark, folder):
@@ -364,7 +400,7 @@ def gold_drift_audit(spark, folder):
 
 def workspace_renames(spark, folder):
     """Workspace ids seen under two or more names across bronze, gold and the feed."""
-    return audits.workspace_renames(_bronze(spark, folder), _gold(spark, folder), _valid(spark, folder))
+    return audits.workspace_renames(_bronze(spark, folder), _gold(spark, folder), _stored_valid(spark, folder))
 
 
 def job_status_history(spark, folder):
@@ -379,7 +415,7 @@ def status_transitions(spark, folder):
 
 def late_updates(spark, folder):
     """Feed records older than the state bronze already holds."""
-    return bronze_ops.late_updates(_bronze(spark, folder), _valid(spark, folder))
+    return bronze_ops.late_updates(_bronze(spark, folder), _stored_valid(spark, folder))
 
 
 # --- Feed records and monitoring ----------------------------------------------------------------
@@ -440,12 +476,12 @@ def latest_feed_state(spark, folder):
 
 def workspace_activity_sessions(spark, folder):
     """Per workspace, runs of feed activity with no 30-minute gap."""
-    return feed_audits.workspace_activity_sessions(_valid(spark, folder))
+    return feed_audits.workspace_activity_sessions(_stored_valid(spark, folder))
 
 
 def reject_reason_summary(spark, folder):
     """Per fetch cycle and reason, rejected records and their share."""
-    return feed_audits.reject_reason_summary(_checked(spark, folder))
+    return feed_audits.reject_reason_summary(materialize(_checked(spark, folder)))
 
 
 def ingest_lag_quantiles(spark, folder):
