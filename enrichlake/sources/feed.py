@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..schemas import FEED_PAGES, FEED_PAGES_DDL
+from .compaction import read_current_files
 from .tables import read_table
 
 # Arrival order of feed records: fetch time, then fetch id, then position inside the page.
@@ -46,8 +47,8 @@ def unnest_feed_pages(pages: DataFrame) -> DataFrame:
 
 
 def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed pages under their fixed schema; an absent landing folder reads as empty."""
-    return read_table(spark, path, FEED_PAGES)
+    """Landed pages under their fixed schema, whether their files were merged or not; an absent landing folder reads as empty."""
+    return read_current_files(spark, path)
 
 
 def announced_path(landing: str) -> str:
