@@ -1,8 +1,9 @@
 """Removal of long strings that occur more than once anywhere in a corpus.
 
-The suffixes that start with a repeated string are found by refining buckets. Initially a suffix is in the bucket of a
-q-gram (half as long as the strings sought); buckets with one member are done. The others are refined by sorting on the
-pair of bucket identifiers at the suffix itself and at the offset one q-gram later, which together name the whole string.
+The suffixes that start with a repeated string are found by refining buckets. Initially a suffix is in the bucket of its
+q-gram. Each round refines the buckets by the pair of bucket identifiers at the suffix itself and at the offset where its known
+part ends, which doubles that part; the identifiers of one round are what the next one pairs. A suffix that is alone in its
+bucket is done and leaves. The last round names the whole strings sought.
 
 Not every suffix needs an entry at first. Each string stands under the smallest q-gram identifier inside it, so equal
 strings meet, and neighbours that share it form a segment with one entry. If the text that a whole segment covers has
@@ -50,7 +51,7 @@ class Segments:
     cover: np.ndarray
     twice: np.ndarray  # the q-gram occurs again within the segment's own text
     sums: np.ndarray
-    length: int
+    size: int  # of a q-gram
 
     def starts(self, chosen: np.ndarray) -> np.ndarray:
         """Every string start in the chosen segments."""
@@ -58,24 +59,23 @@ class Segments:
         before = np.cumsum(sizes) - sizes
         return np.repeat(self.first[chosen] - before, sizes) + np.arange(sizes.sum())
 
-    def names(self, starts: np.ndarray) -> np.ndarray:
-        """Identity of the string at each start: its bucket and the bucket one q-gram later."""
-        half = self.length // 2
-        here = run_hashes(self.sums, starts, starts + half)
-        return mix(here * LATER + run_hashes(self.sums, starts + half, starts + self.length))
+    def buckets(self, starts: np.ndarray, known: int) -> np.ndarray:
+        """Identifiers of the buckets in which the suffixes at ``starts`` are once their first ``known`` bytes are told apart."""
+        if known == self.size:
+            return run_hashes(self.sums, starts, starts + known)
+        return mix(self.buckets(starts, known // 2) * LATER + self.buckets(starts + known // 2, known // 2))
 
 
-def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[Segments]:
+def segments(data: np.ndarray, offsets: np.ndarray, length: int, size: int) -> Iterator[Segments]:
     """Segments of all strings of ``length`` bytes that lie inside one text; long texts come in parts."""
-    half = length // 2
-    width = length - half + 1
+    width = length - size + 1
     text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
     for base in range(0, len(data) - length + 1, 2 * PIECE):
         part = data[base : base + 2 * PIECE + length - 1]
         owner = text[base : base + len(part)]
         sums, n = prefix_sums(part), len(part) - length + 1
-        at = np.arange(len(part) - half + 1)
-        grams = run_hashes(sums, at, at + half)
+        at = np.arange(len(part) - size + 1)
+        grams = run_hashes(sums, at, at + size)
         least = _least(grams, width)
         inside = owner[:n] == owner[length - 1 :]
         new = np.ones(n, dtype=bool)
@@ -90,7 +90,7 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[Seg
             left = a + (grams[a[:, None] + step] == gram).argmax(1)
             right = b + width - 1 - (grams[(b + width - 1)[:, None] - step] == gram).argmax(1)
             twice[i : i + 4096] = left != right
-        yield Segments(base, first, last, least[first], run_hashes(sums, first, last + length) ^ COVER, twice, sums, length)
+        yield Segments(base, first, last, least[first], run_hashes(sums, first, last + length) ^ COVER, twice, sums, size)
 
 
 def _mixed(s: Segments, answers: Answers) -> np.ndarray:
@@ -98,15 +98,16 @@ def _mixed(s: Segments, answers: Answers) -> np.ndarray:
     return answers.of(s.gram) > answers.of(s.cover)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, rounds: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: the id column, n_bytes, removed (start and end of each maximal run) and kept (bytes).
 
     A byte goes if any string of ``length`` UTF-8 bytes that covers it also starts anywhere else, in the same document
     included. Strings are judged on the input and never span two documents. A null text is empty; a repeated row loses
-    every string, as its copy has the same.
+    every string, as its copy has the same. The buckets are refined in ``rounds``, from q-grams of ``length / 2 ** rounds`` bytes.
     """
-    if length < 4 or length % 2:
-        raise ValueError("length must be even and at least 4")
+    size = length >> rounds
+    if rounds < 1 or size < 2 or size << rounds != length:
+        raise ValueError("length must be at least 2 and a whole number of bytes after halving it once a round")
     docs = stored(docs)
     text = F.coalesce(F.col(text_col), F.lit(""))
     in_slice, bits = slicing(docs, F.octet_length(text), 0.05)
@@ -114,38 +115,56 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     def entries(column: pa.Array) -> Iterator[np.ndarray]:
         for _, data, offsets in pieces(column, 2 * PIECE):
-            for s in segments(data, offsets, length):
+            for s in segments(data, offsets, length, size):
                 yield np.concatenate((s.gram, s.gram[s.twice], s.cover))
 
     covers = count_keys(send_keys(rows.select("slice", "content"), entries, bits, False), False)
 
-    def refine(left: pa.Table, right: pa.Table) -> pa.Table:
-        answers, out = Answers(right, bits, False), []
-        for _, data, offsets in pieces(left["content"], 2 * PIECE):
-            for s in segments(data, offsets, length):
-                names = s.names(s.starts(_mixed(s, answers)))
-                if len(names):
-                    out.append(blocks(left["slice"][0].as_py(), names, bits, False))
-        empty = pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-        return pa.Table.from_batches(out, empty) if out else empty.empty_table()
-
-    # Both passes group the same columns of the texts, so Spark shuffles them once.
-    refined = count_keys(rows.groupBy("slice").cogroup(covers.groupBy("slice")).applyInArrow(refine, BLOCKS), False)
-    answered = covers.withColumn("whole", F.lit(True)).unionByName(refined.withColumn("whole", F.lit(False)))
+    # Every pass groups the same columns of the texts, so Spark shuffles them once.
+    def answered(buckets: DataFrame | None) -> DataFrame:
+        every = covers.withColumn("refined", F.lit(False))
+        return every.unionByName(buckets.withColumn("refined", F.lit(True))) if buckets else every
+
+    def parted(right: pa.Table, short: bool) -> tuple[Answers, Answers]:
+        """Counts of q-grams and covers, and of the buckets that the round before refined."""
+        return (Answers(right.filter(pc.invert(right["refined"])).select(NAMES), bits, False),
+                Answers(right.filter(right["refined"]).select(NAMES), bits, short))
+
+    def refined(earlier: DataFrame | None, known: int) -> DataFrame:
+        """Counts of the buckets by ``known`` bytes of all suffixes that were not alone in the round before."""
+        # Before the last round a few shared identifiers only keep a suffix longer, so half of their bits do.
+        first, short = earlier is None, known < length
+
+        def refine(left: pa.Table, right: pa.Table) -> pa.Table:
+            (of_covers, of_buckets), out = parted(right, True), []
+            for _, data, offsets in pieces(left["content"], 2 * PIECE):
+                for s in segments(data, offsets, length, size):
+                    starts = s.starts(_mixed(s, of_covers))
+                    if not first:
+                        starts = starts[of_buckets.of(s.buckets(starts, known // 2)) > 1]
+                    if len(starts):
+                        out.append(blocks(left["slice"][0].as_py(), s.buckets(starts, known), bits, short))
+            empty = pa.schema([("slice", pa.int64()), ("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+            return pa.Table.from_batches(out, empty) if out else empty.empty_table()
+
+        return count_keys(rows.groupBy("slice").cogroup(answered(earlier).groupBy("slice")).applyInArrow(refine, BLOCKS), short)
+
+    strings = None
+    for k in range(1, rounds + 1):
+        strings = refined(strings, size << k)
 
     run = StructType([StructField("start", LongType()), StructField("end", LongType())])
     schema = StructType([rows.schema[2], StructField("n_bytes", LongType()), StructField("removed", ArrayType(run)), StructField("kept", BinaryType())])
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        of_covers = Answers(right.filter(right["whole"]).select(NAMES), bits, False)
-        of_names = Answers(right.filter(pc.invert(right["whole"])).select(NAMES), bits, False)
+        of_covers, of_strings = parted(right, False)
         sizes, removed, kept = [], [], []
         for _, data, offsets in pieces(left["content"], 2 * PIECE):
             change = np.zeros(len(data) + 1, np.int32)
-            for s in segments(data, offsets, length):
+            for s in segments(data, offsets, length, size):
                 whole = of_covers.of(s.cover) > 1
                 single = s.starts(_mixed(s, of_covers) & ~whole)
-                single = single[of_names.of(s.names(single)) > 1]
+                single = single[of_strings.of(s.buckets(single, length)) > 1]
                 np.add.at(change, s.base + np.concatenate((s.first[whole], single)), 1)
                 np.add.at(change, s.base + length + np.concatenate((s.last[whole], single)), -1)
             gone = np.cumsum(change[:-1]) > 0
@@ -157,4 +176,4 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         return pa.Table.from_arrays([left[id_col], pa.array(sizes, pa.int64()), pa.array(removed, kind), pa.array(kept, pa.binary())], names=schema.names)
 
-    return rows.groupBy("slice").cogroup(answered.groupBy("slice")).applyInArrow(cut, schema)
+    return rows.groupBy("slice").cogroup(answered(strings).groupBy("slice")).applyInArrow(cut, schema)

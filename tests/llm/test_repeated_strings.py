@@ -29,9 +29,9 @@ def test_equals_counting_every_string(spark, odd_texts, monkeypatch):
         texts.append(prose(100 + i, rng.randrange(1, 30)) + passage[a:b] + prose(200 + i, rng.randrange(1, 30)))
     texts += ["ab" * 40, "abc" * 22 + "x", "é" * 33, passage + passage, "q" * 40, "r" * 41]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, slice int").repartition(3)
-    for length, piece in ((40, 1 << 20), (64, 500)):
+    for length, piece, rounds in ((40, 1 << 20, 1), (40, 1 << 20, 2), (64, 500, 4)):
         monkeypatch.setattr(repeated_strings, "PIECE", piece)
-        got = {r.doc_id: (r.n_bytes, bytes(r.kept), len(r.removed)) for r in repeated_strings.remove_repeats(docs, length).collect()}
+        got = {r.doc_id: (r.n_bytes, bytes(r.kept), len(r.removed)) for r in repeated_strings.remove_repeats(docs, length, rounds).collect()}
         assert [got[i] for i in range(len(texts))] == plain(texts, length)
     assert repeated_strings.remove_repeats(docs.limit(0)).count() == 0
 
