@@ -98,12 +98,13 @@ def _mixed(s: Segments, answers: Answers) -> np.ndarray:
     return answers.of(s.gram) > answers.of(s.cover)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, rounds: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, rounds: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: the id column, n_bytes, removed (start and end of each maximal run) and kept (bytes).
 
     A byte goes if any string of ``length`` UTF-8 bytes that covers it also starts anywhere else, in the same document
     included. Strings are judged on the input and never span two documents. A null text is empty; a repeated row loses
-    every string, as its copy has the same. The buckets are refined in ``rounds``, from q-grams of ``length / 2 ** rounds`` bytes.
+    every string, as its copy has the same. The buckets are refined in ``rounds``, from q-grams of ``length / 2 ** rounds`` bytes:
+    each round costs a shuffle of the identifiers, which pays where many suffixes agree for a while but not for ``length`` bytes.
     """
     size = length >> rounds
     if rounds < 1 or size < 2 or size << rounds != length:
