@@ -70,8 +70,8 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int, size: int) -> I
     """Segments of all strings of ``length`` bytes that lie inside one text; long texts come in parts."""
     width = length - size + 1
     text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
-    for base in range(0, len(data) - length + 1, 2 * PIECE):
-        part = data[base : base + 2 * PIECE + length - 1]
+    for base in range(0, len(data) - length + 1, PIECE):
+        part = data[base : base + PIECE + length - 1]
         owner = text[base : base + len(part)]
         sums, n = prefix_sums(part), len(part) - length + 1
         at = np.arange(len(part) - size + 1)
@@ -115,7 +115,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, rounds: int = 1, id_col:
     rows = docs.select(in_slice.alias("slice"), text.alias("content"), F.col(id_col))
 
     def entries(column: pa.Array) -> Iterator[np.ndarray]:
-        for _, data, offsets in pieces(column, 2 * PIECE):
+        for _, data, offsets in pieces(column, PIECE):
             for s in segments(data, offsets, length, size):
                 yield np.concatenate((s.gram, s.gram[s.twice], s.cover))
 
@@ -138,7 +138,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, rounds: int = 1, id_col:
 
         def refine(left: pa.Table, right: pa.Table) -> pa.Table:
             (of_covers, of_buckets), out = parted(right, True), []
-            for _, data, offsets in pieces(left["content"], 2 * PIECE):
+            for _, data, offsets in pieces(left["content"], PIECE):
                 for s in segments(data, offsets, length, size):
                     starts = s.starts(_mixed(s, of_covers))
                     if not first:
@@ -160,7 +160,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, rounds: int = 1, id_col:
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         of_covers, of_strings = parted(right, False)
         sizes, removed, kept = [], [], []
-        for _, data, offsets in pieces(left["content"], 2 * PIECE):
+        for _, data, offsets in pieces(left["content"], PIECE):
             change = np.zeros(len(data) + 1, np.int32)
             for s in segments(data, offsets, length, size):
                 whole = of_covers.of(s.cover) > 1
