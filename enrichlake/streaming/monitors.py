@@ -22,6 +22,8 @@ from ..sources.feed import stream_cycles
 from ..sources.tables import read_table, write_table
 
 COMPACT_EVERY = 100
+# Most fetch cycles in one micro-batch: a day of them. Summaries don't depend on how cycles are grouped.
+CYCLES = 288
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -95,7 +97,7 @@ def start_feed_windows(spark: SparkSession, landing: str, out: str, checkpoint:
         write_summary(of_pages.unionByName(of_records), epoch, f"{out}/volumes", HOURLY, hourly_sums)
         write_summary(typed, epoch, f"{out}/jobs", PAIRS, DataFrame.distinct)
 
-    return stream_cycles(spark, landing, checkpoint, apply, trigger)
+    return stream_cycles(spark, landing, checkpoint, apply, trigger, CYCLES)
 
 
 def feed_windows(spark: SparkSession, out: str) -> DataFrame:

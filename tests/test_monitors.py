@@ -2,7 +2,10 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
+from enrichlake.schemas import FEED_PAGES
+from enrichlake.sources import feed
 from enrichlake.streaming import monitors
 
 T = dt.datetime(2025, 1, 1)
@@ -26,3 +29,26 @@ def test_latest_status_counts_survive_compaction_and_replay(spark, monkeypatch):
 
 def test_no_summaries_give_no_rows(spark):
     assert monitors.status_counts(spark, tempfile.mkdtemp(prefix="monitors-") + "/none").count() == 0
+
+
+def _page(batch_id):
+    record = f'{{"id_enriquecimento": "job-{batch_id}"}}'  # made up for the test
+    return batch_id, batch_id, "workflow", T + dt.timedelta(hours=batch_id), 1, 100, 200, None, [record], None
+
+
+def _stream(spark, root, start, cycles):
+    """Land and announce ``cycles``, then run the monitor over all that is new to it."""
+    feed.land_pages(spark.createDataFrame([_page(b) for b in cycles], FEED_PAGES), f"{root}/landing")
+    for _ in range(2):  # the second time no page is new
+        feed.announce_landed(spark, f"{root}/landing")
+    start(spark, f"{root}/landing", f"{root}/out", f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
+
+
+def test_feed_windows_catch_up_on_many_cycles_at_once(spark):
+    root = tempfile.mkdtemp(prefix="monitors-")
+    _stream(spark, root, monitors.start_feed_windows, range(4))
+    assert sorted(p.name for p in Path(f"{root}/out/volumes").iterdir()) == ["epoch=0"]
+    _stream(spark, root, monitors.start_feed_windows, range(4, 7))
+    assert sorted(p.name for p in Path(f"{root}/out/volumes").iterdir()) == ["epoch=0", "epoch=1"]
+    windows = monitors.feed_windows(spark, f"{root}/out").collect()
+    assert len(windows) == 7 and {(r["pages_ok"], r["records"]) for r in windows} == {(1, 1)}
