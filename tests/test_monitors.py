@@ -52,3 +52,9 @@ def test_feed_windows_catch_up_on_many_cycles_at_once(spark):
     assert sorted(p.name for p in Path(f"{root}/out/volumes").iterdir()) == ["epoch=0", "epoch=1"]
     windows = monitors.feed_windows(spark, f"{root}/out").collect()
     assert len(windows) == 7 and {(r["pages_ok"], r["records"]) for r in windows} == {(1, 1)}
+
+
+def test_status_counts_catch_up_on_many_cycles_at_once(spark):
+    root = tempfile.mkdtemp(prefix="monitors-")
+    _stream(spark, root, monitors.start_status_counts, range(4))
+    assert sorted(p.name for p in Path(f"{root}/out/latest").iterdir()) == ["epoch=0"]
