@@ -65,3 +65,10 @@ def test_records_keep_their_text():
     body = '{"meta": {"data": [1]}, "data": [ {"b": 1.0,  "a": "\\u00e9"} , null,{} ] , "x": "]"}'
     assert feed.record_texts(body) == ['{"b": 1.0,  "a": "\\u00e9"}', "null", "{}"]
     assert feed.record_texts('{"data":[]}') == [] and feed.record_texts('{"data": null}') is feed.record_texts("{}") is None
+
+
+def test_a_large_feed_is_read_in_a_bounded_number_of_tasks(monkeypatch):
+    monkeypatch.setattr(feed.PagedFeedReader, "_page", lambda self, page: '{"meta": {"total_pages": 350001}}')
+    ranges = feed.PagedFeedReader({"url": "none"}).partitions()
+    assert len(ranges) <= 1000
+    assert [r.first for r in ranges] == [1] + [r.last + 1 for r in ranges[:-1]] and ranges[-1].last == 350001
