@@ -1,12 +1,15 @@
 """The stream's cycles: replays are skipped, late pages applied, few partitions written, and readers see whole cycles."""
 
+import json
 import tempfile
 import threading
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from enrichlake.operators.analytics import kpi_summary, stats_by_status
+from enrichlake.schemas import FEED_PAGES
 from enrichlake.sources import feed
 from enrichlake.sources.tables import read_layer
 from enrichlake.streaming import ingest
@@ -108,3 +111,37 @@ def test_a_cycle_in_several_files_is_one_micro_batch(spark, pages):
     want = [sorted(r[0] for r in pages.where(F.col("batch_id") == b).select("fetch_id").collect()) for b in (first, second)]
     assert [g for g in got if g] == want
     assert feed.read_landed_pages(spark, folder).count() == len(want[0]) + len(want[1])
+
+
+def job(i: int, status: str, minute: int) -> str:
+    return json.dumps({
+        "id_enriquecimento": f"00000000-0000-4000-8000-{i:012d}", "id_workspace": f"10000000-0000-4000-8000-{i % 12:012d}",
+        "nome_workspace": f"w{i % 12}", "total_contatos": i, "tipo_contato": "PERSON", "status_processamento": status,
+        "data_criacao": "2026-01-01T00:00:00.000Z", "data_atualizacao": f"2026-01-01T00:{minute:02d}:00.000Z"})
+
+
+def test_a_cycle_writes_only_the_rows_that_it_changes(spark, monkeypatch):
+    """Made-up jobs: 300 in the first cycle, then five of them (one in an older state) and a new one in each."""
+    cycles = [[job(i, "PROCESSING", 10) for i in range(300)]]
+    for n in range(1, 6):
+        cycles.append([job(i, "COMPLETED", 10 + n) for i in range(n, n + 4)] + [job(100, "FAILED", 9 - n), job(1000 + n, "PENDING", 1), "{}"])
+    rows_in = [(n, n, "workflow", datetime(2026, 1, 2, n), 1, 500, 200, None, data, None) for n, data in enumerate(cycles)]
+    made = spark.createDataFrame(rows_in, FEED_PAGES)
+
+    def run(most_recent: int):
+        monkeypatch.setattr(ingest, "MOST_RECENT", most_recent)
+        warehouse, state, written = tempfile.mkdtemp(prefix="stream-changes-"), None, []
+        for n in range(len(cycles)):
+            # The third micro-batch starts without the state, as after a restart.
+            state = ingest.apply_cycles(made.where(F.col("batch_id") == n), n, warehouse, buckets=4, state=None if n == 3 else state)
+            written.append(len(state.recent) and spark.read.parquet(f"{state.recent[-1]}/bronze").count())
+        return warehouse, written
+
+    one, written = run(3)
+    assert written == [0, 6, 6, 6, 0, 6]  # 0: the tables were written as a whole
+    whole, _ = run(0)
+    for read in (ingest.stream_bronze, ingest.stream_gold, lambda s, w: ingest.dashboard_tables(s, w)["status"]):
+        got, want = read(spark, one).collect(), read(spark, whole).collect()
+        assert sorted(map(str, got)) == sorted(map(str, want)) and len(got) > 2
+    gold = {r["total_contatos"]: r["status_processamento"] for r in ingest.stream_gold(spark, one).collect()}
+    assert len(gold) == 305 and gold[5] == gold[8] != gold[100] == gold[200]
